@@ -15,11 +15,15 @@ from clickmart.sources.folders import Scratch
 # How many links and unknowns one task takes on.
 BLOCK_SIZE = 1_000_000
 
+# The iteration over blocks.
 _TOLERANCE = 1e-11
 _MAX_PASSES = 1_000
-_BLOCK_TOLERANCE = 1e-14
+
+# The iteration within a block. A mix of steps is used if it leaves less than `_WORTHWHILE` of their misfit.
+_BLOCK_TOLERANCE = 1e-13
 _STEPS_PER_CYCLE = 20
 _MAX_CYCLES = 10_000
+_WORTHWHILE = 0.98
 
 
 def solve_walk(links: DataFrame, constants: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -89,19 +93,26 @@ def _solve_block(links: pa.Table, constants: pa.Table) -> pa.Table:
 
 
 def _fixed_point(state: np.ndarray, following: np.ndarray, weight: np.ndarray, constant: np.ndarray) -> np.ndarray:
-    """Iterate the equations, and after each cycle of steps jump to the mix of them that fits best.
+    """Iterate the equations in cycles of steps, and take the best-fitting mix of a cycle's steps if that is better.
 
-    The jump (reduced rank extrapolation) settles loops that a walk hardly ever leaves, such as a robot's, on which
-    plain steps would take millions of turns.
+    Plain steps carry values down long chains. The mix (reduced rank extrapolation) settles loops that a walk
+    hardly ever leaves, such as a robot's, on which they would take millions of turns.
     """
-    values = constant
+
+    def passed_on(values: np.ndarray) -> np.ndarray:
+        return np.bincount(state, weight * values[following], len(values))
+
+    values = np.zeros_like(constant)
     for _ in range(_MAX_CYCLES):
-        steps = [values]
+        misfit = constant + passed_on(values) - values
+        if np.abs(misfit).max() <= _BLOCK_TOLERANCE * values.max():
+            return values
+        steps = [misfit]
         for _ in range(_STEPS_PER_CYCLE):
-            steps.append(constant + np.bincount(state, weight * steps[-1][following], len(constant)))
-        changes = np.diff(steps, axis=0)
-        if np.abs(changes[-1]).max() <= _BLOCK_TOLERANCE * steps[-1].max():
-            return steps[-1]
-        mix = np.linalg.lstsq(np.diff(changes, axis=0).T, changes[-1])[0]
-        values = steps[-1] - mix @ changes[1:]
+            steps.append(passed_on(steps[-1]))
+        effects = np.diff(steps, axis=0)
+        mix = np.linalg.lstsq(-effects.T, misfit)[0]
+        if np.linalg.norm(misfit + mix @ effects) >= _WORTHWHILE * np.linalg.norm(steps[-1]):
+            mix = np.ones_like(mix)
+        values = values + mix @ steps[:-1]
     raise ArithmeticError(f"The walk did not settle in {_MAX_CYCLES * _STEPS_PER_CYCLE} steps.")

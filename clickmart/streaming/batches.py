@@ -106,11 +106,11 @@ class LiveTable:
 
 
 def summed(*counts: str) -> Fold:
-    """The fold that adds up signed `counts` over the other columns, and drops groups whose first count is 0."""
+    """The fold that adds up signed `counts` over the other columns, and drops groups in which all are 0."""
 
     def fold(rows: DataFrame) -> DataFrame:
         keys = [name for name in rows.columns if name not in counts]
-        return rows.groupBy(*keys).agg(*sums(*counts)).where(F.col(counts[0]) != 0)
+        return rows.groupBy(*keys).agg(*sums(*counts)).where(" OR ".join(f"{name} != 0" for name in counts))
 
     return fold
 
