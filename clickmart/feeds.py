@@ -31,7 +31,8 @@ class Kind(Enum):
     @property
     def default(self) -> str:
         """The SQL literal that stands in for a missing value."""
-        return {Kind.UUID: f"'{ZERO_UUID}'", Kind.TIME: "TIMESTAMP_NTZ '1970-01-01'", Kind.FLAG: "false"}.get(self, "''")
+        defaults = {Kind.UUID: f"'{ZERO_UUID}'", Kind.TIME: "TIMESTAMP_NTZ '1970-01-01'", Kind.FLAG: "false"}
+        return defaults.get(self, "''")
 
 
 @dataclass(frozen=True, eq=False)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.feeds import FEED_NAMES, FEEDS
+from clickmart.feeds import FEEDS, FEED_NAMES
 from clickmart.ingest.parsing import routed_lines, with_json_object
 from clickmart.session import materialize
 

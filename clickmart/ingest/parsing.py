@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.feeds import FEED_NAMES, FEEDS, Feed, Kind
+from clickmart.feeds import FEEDS, FEED_NAMES, Feed, Kind
 from clickmart.functions.text import matches_whole
 from clickmart.functions.times import from_epoch_seconds
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import lookup
 from clickmart.session import materialize
 from clickmart.sources.archives import BLANK, FEED_SUFFIX, LINE, MEMBER, feed_name
 

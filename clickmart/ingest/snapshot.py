@@ -6,10 +6,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.feeds import FEED_NAMES, FEEDS, Feed
+from clickmart.feeds import FEEDS, FEED_NAMES, Feed
 from clickmart.ingest.loads import register_load
 from clickmart.ingest.parsing import check_lines
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import lookup
 from clickmart.operators.sequences import with_sum_before
 from clickmart.session import concurrently
 from clickmart.sources.archives import LINE, MEMBER, is_heading, unpack_bucket
@@ -82,12 +82,13 @@ def load_raw_snapshot(
     finishes what is missing and changes nothing else. Returns the stored report, one row per member.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    with Scratch.temporary(spark) as scratch:
+    with Scratch(spark) as scratch:
         checked = stage_entries(unpack_bucket(spark, Bucket.at(source)), scratch)
         members = scratch.stage(with_sum_before(judge_members(checked), MEMBER, "lines_before", F.col("last_line_no")))
 
         is_loaded = F.col("status") == LOADED
-        rejected_cnt, digest = members.agg(F.count_if(~is_loaded), F.bit_xor(F.when(is_loaded, F.col("digest")))).first()
+        loaded_digest = F.bit_xor(F.when(is_loaded, F.col("digest")))
+        rejected_cnt, digest = members.agg(F.count_if(~is_loaded), loaded_digest).first()
         if rejected_cnt and strict:
             example = members.where(~is_loaded).orderBy(*MEMBER).select(*MEMBER, "status", "detail").first()
             raise RejectedMembersError(f"{rejected_cnt} members cannot be loaded. The first is {example.asDict()}.")

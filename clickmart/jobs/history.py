@@ -6,8 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.feeds import ARRIVAL, FEED_NAMES, FEEDS, Feed
-from clickmart.functions.numbers import sums
+from clickmart.feeds import ARRIVAL, FEEDS, FEED_NAMES, Feed
 from clickmart.functions.times import insert_time
 from clickmart.plans.marts import MARTS, Mart
 from clickmart.plans.quality import keyed_rows
@@ -83,47 +82,49 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
 
 
 def stored_loads(warehouse: Warehouse) -> DataFrame:
-    """Per feed and load in history: `insert_time`, `row_cnt` and `key_cnt`.
-
-    Of its keys, `new_cnt` occur in no earlier load and `current_cnt` in no later one.
-    """
-    rows = keyed_rows(lambda feed: feed.normalize(warehouse.history(feed).read()), "load_id", "insert_time")
-    stamp = F.max("insert_time").alias("insert_time")
-    load_id, loads_of_key = F.col("load_id"), Window.partitionBy("feed", "record_key")
-    return (
-        rows.groupBy("feed", "record_key", "load_id")
-        .agg(stamp, F.count("*").alias("row_cnt"))
-        .withColumns({"first": F.min(load_id).over(loads_of_key), "last": F.max(load_id).over(loads_of_key)})
+    """Per feed and load in history: `row_cnt`, `key_cnt`, and the `current_cnt` of keys that no later load holds."""
+    rows = _stored_rows(warehouse)
+    keys = (
+        rows.groupBy("feed", "record_key")
+        .agg(F.collect_set("load_id").alias("load_ids"))  # at most one value per load
+        .withColumn("load_id", F.explode("load_ids"))
         .groupBy("feed", "load_id")
-        .agg(
-            stamp,
-            *sums("row_cnt"),
-            F.count("*").alias("key_cnt"),
-            F.count_if(load_id == F.col("first")).alias("new_cnt"),
-            F.count_if(load_id == F.col("last")).alias("current_cnt"),
-        )
+        .agg(F.count("*").alias("key_cnt"), F.expr("count_if(load_id = array_max(load_ids))").alias("current_cnt"))
     )
+    return rows.groupBy("feed", "load_id").agg(F.count("*").alias("row_cnt")).join(keys, ["feed", "load_id"])
 
 
 def history_growth(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
     """Per feed and given load, even one without rows: what it appended, and the rows and keys stored after it."""
+    rows = _stored_rows(warehouse)
+    appended = rows.groupBy("feed", "load_id").agg(F.max("insert_time").alias("stamp"), F.count("*").alias("row_cnt"))
+    first_loads = rows.groupBy("feed", "record_key").agg(F.min("load_id").alias("load_id"))
+    new_keys = first_loads.groupBy("feed", "load_id").agg(F.count("*").alias("new_cnt"))
+
     runs = pa.table({"load_id": [load.load_id for load in loads], "planned": [load.insert_time for load in loads]})
-    expected = warehouse.spark.createDataFrame(runs, "load_id bigint, planned timestamp_ntz")
     so_far = Window.partitionBy("feed").orderBy("load_id")
     return (
-        expected.withColumn("feed", F.explode(F.lit(list(FEED_NAMES))))
-        .join(stored_loads(warehouse), ["feed", "load_id"], "left")
+        warehouse.spark.createDataFrame(runs, "load_id bigint, planned timestamp_ntz")
+        .withColumn("feed", F.explode(F.lit(list(FEED_NAMES))))
+        .join(appended.join(new_keys, ["feed", "load_id"], "left"), ["feed", "load_id"], "full")
         .fillna(0)
+        .withColumn("history_row_cnt", F.sum("row_cnt").over(so_far))
+        .withColumn("history_key_cnt", F.sum("new_cnt").over(so_far))
+        .where(F.col("planned").isNotNull())
         .select(
             "feed",
             "load_id",
-            F.coalesce("insert_time", "planned").alias("insert_time"),
+            F.coalesce("stamp", "planned").alias("insert_time"),
             F.col("row_cnt").alias("appended_cnt"),
-            F.sum("row_cnt").over(so_far).alias("history_row_cnt"),
-            F.sum("new_cnt").over(so_far).alias("history_key_cnt"),
+            "history_row_cnt",
+            "history_key_cnt",
         )
     )
 
 
+def _stored_rows(warehouse: Warehouse) -> DataFrame:
+    return keyed_rows(lambda feed: feed.normalize(warehouse.history(feed).read()), "load_id", "insert_time")
+
+
 def _rows_of(rows: DataFrame, load: Load) -> DataFrame:
     return rows.where(F.col("load_id") == load.load_id)

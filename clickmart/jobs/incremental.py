@@ -47,6 +47,7 @@ def apply_new_loads(warehouse: Warehouse, shop: Clickstream | None = None) -> li
             changes.where(F.col("load_id") == load_id)
             .select(*_GROUP, F.col("weight").alias("user_buy_cnt"))
             .unionByName(mart.read(dates))
+            .repartition(warehouse.spark.sparkContext.defaultParallelism, "event_date")
             .groupBy(*_GROUP)
             .agg(*sums("user_buy_cnt"))
             .where(F.col("user_buy_cnt") != 0)

@@ -5,7 +5,6 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmart.ingest.loads import load_in_raw
 from clickmart.ingest.snapshot import load_raw_snapshot
@@ -14,6 +13,7 @@ from clickmart.operators.relational import union_all
 from clickmart.plans.clickstream import Clickstream
 from clickmart.plans.flat import FlatClickstream
 from clickmart.plans.marts import MARTS, Mart
+from clickmart.session import concurrently
 from clickmart.sources.bucket import Bucket
 from clickmart.sources.folders import Scratch
 from clickmart.sources.warehouse import Warehouse
@@ -24,15 +24,16 @@ log = logging.getLogger(__name__)
 def refresh_marts(warehouse: Warehouse, shop: Clickstream | None = None, names: Iterable[str] = tuple(MARTS)) -> None:
     """Recompute the named marts from all of `shop`, by default the warehouse's own history.
 
-    Marts are published one by one. The first failure stops the run, and leaves that mart and the following
-    ones as they were.
+    All are written before readers are switched to any, so the dashboard never mixes old and new for long. A mart
+    that fails to compute stops the run, and leaves every mart as it was.
     """
-    marts = [MARTS[name] for name in names]
-    with Scratch.temporary(warehouse.spark) as scratch:
+    marts = [MARTS[name] for name in dict.fromkeys(names)]
+    with Scratch(warehouse.spark) as scratch:
         flat = FlatClickstream(shop or Clickstream(warehouse.read_history), scratch)
-        for mart in marts:
-            mart.publish(flat, warehouse)
-            log.info("Published %s.", mart.name)
+        switches = concurrently(warehouse.spark, lambda mart: mart.prepare(flat, warehouse), marts)
+    for mart, switch_over in zip(marts, switches):
+        switch_over()
+        log.info("Published %s.", mart.name)
 
 
 def published_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -44,9 +45,8 @@ def mart_totals(warehouse: Warehouse) -> DataFrame:
     """One row per published mart: its `row_cnt`, and the `total` of its counts."""
 
     def totals(mart: Mart) -> DataFrame:
-        total = F.zeroifnull(F.sum(sum(map(F.col, mart.measures))))
-        rows = mart.table(warehouse).read()
-        return rows.agg(F.lit(mart.name).alias("mart"), F.count("*").alias("row_cnt"), total.alias("total"))
+        total = f"coalesce(sum({' + '.join(mart.measures)}), 0) AS total"
+        return mart.table(warehouse).read().selectExpr(f"'{mart.name}' AS mart", "count(*) AS row_cnt", total)
 
     return union_all(map(totals, MARTS.values()))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.feeds import ARRIVAL, DEVICE, FEEDS, Feed
-from clickmart.operators.relational import latest_by_key, lookup
+from clickmart.operators.joins import lookup
+from clickmart.operators.relational import latest_by_key
 from clickmart.plans.clickstream import Clickstream
 from clickmart.session import concurrently
 from clickmart.sources.tables import StoredTable

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmart.feeds import DEVICE, ZERO_UUID
 from clickmart.operators.components import connected_components
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import salted_lookup
 from clickmart.plans.clickstream import Clickstream
 from clickmart.session import materialize
 
@@ -19,7 +19,7 @@ def visitor_identity_groups(shop: Clickstream) -> DataFrame:
     user, owner = F.col("user_custom_id"), F.col("owner")
     uses = materialize(shop.current(DEVICE).where(user != "").select(user, "user_domain_id").distinct())
     owners = uses.where(F.col("user_domain_id") != ZERO_UUID).groupBy("user_domain_id").agg(F.min(user).alias("owner"))
-    owned = materialize(lookup(uses, owners, "user_domain_id", "left").select(user, owner))
+    owned = materialize(salted_lookup(uses, owners, "user_domain_id", ["user_custom_id"], "left").select(user, owner))
 
     links = owned.where(user != owner).toDF("a", "b")
     members = materialize(
@@ -31,4 +31,5 @@ def visitor_identity_groups(shop: Clickstream) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min(user).alias("group_id"), F.count("*").alias("user_cnt"), F.sum("owned_cnt").alias("cookie_cnt")
     )
-    return lookup(members, groups, "component").select(user, "group_id", "user_cnt", "cookie_cnt")
+    grouped = salted_lookup(members, groups, "component", ["user_custom_id"])
+    return grouped.select(user, "group_id", "user_cnt", "cookie_cnt")

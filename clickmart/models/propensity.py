@@ -2,8 +2,9 @@
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from clickmart.session import materialize
 LANDING_FEATURES = ("utm_source", "utm_campaign", "browser_name")
 FEATURES = (*LANDING_FEATURES, "device_type", "os_name")
 
-# Hashing fixes the model's size whatever values turn up, and gives unseen ones a neutral weight.
-_HASH_SLOTS = 2**15
+# The most feature values that get a weight of their own. Any others count as neutral, like unseen ones.
+_MAX_WEIGHTS = 2**18
 
 # The pull of each weight towards zero. It does not grow with the data, so it holds back only rare values.
 _PRIOR_PRECISION = 10.0
@@ -33,7 +34,6 @@ def purchase_propensity(shop: Clickstream, train_before: datetime) -> DataFrame:
 
 def _with_score(clicks: DataFrame) -> DataFrame:
     # Equal clicks become one weighted example, so the optimizer's many passes do not grow with the traffic.
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASH_SLOTS)
     label = F.col("converted").cast("double").alias("label")
     examples = materialize(clicks.where("is_train").groupBy(*FEATURES, label).count())
 
@@ -41,8 +41,10 @@ def _with_score(clicks: DataFrame) -> DataFrame:
     if rate in (None, 0, 1):
         return clicks.withColumn("score", F.lit(rate or 0.0))
 
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_WEIGHTS)
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / click_cnt, standardization=False, maxIter=50, tol=1e-4
     )
-    scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(clicks))
-    return scored.withColumn("score", vector_to_array("probability")[1])
+    tokens = F.array(*[F.concat(F.lit(f"{name}="), name) for name in FEATURES])
+    model = Pipeline(stages=[encoder, regression]).fit(examples.withColumn("tokens", tokens))
+    return model.transform(clicks.withColumn("tokens", tokens)).withColumn("score", vector_to_array("probability")[1])

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.pages import is_product
 from clickmart.functions.times import moment
-from clickmart.operators.relational import lookup, top_per_group
+from clickmart.operators.joins import lookup
+from clickmart.operators.relational import top_per_group
 from clickmart.plans.clickstream import Clickstream
 from clickmart.session import materialize
 
 # The part of each view that is spread over all tastes, so that each ranks the whole catalogue.
 _SMOOTHING = 0.1
 
-# A user's starting pull towards a taste whose seed product they have not seen, against 1 if they have.
-_UNSEEN_SEED = 1e-3
+# A user's starting pull towards every taste. Having seen the product that it grows out of adds 1.
+_BASE_PULL = 1e-3
 
 
 def product_recommendations(
@@ -37,7 +38,7 @@ def product_recommendations(
 
     popular = seen.groupBy("page_url_path").count().orderBy(F.desc("count"), "page_url_path")
     seeds = [row.page_url_path for row in popular.head(tastes)] or [""]
-    pull = F.transform(F.lit(seeds), lambda seed: F.when(F.array_contains("products", seed), 1.0).otherwise(_UNSEEN_SEED))
+    pull = F.transform(F.lit(seeds), lambda seed: F.array_contains("products", seed).cast("double") + _BASE_PULL)
     users = seen.groupBy("user_custom_id").agg(_products()).withColumn("pull", pull)
     for _ in range(steps):
         chances = _fit_tastes(users, len(seeds))
@@ -57,7 +58,8 @@ def _sum_by_taste(term: str, tastes: int) -> Column:
 
 def _fit_tastes(users: DataFrame, tastes: int) -> DataFrame:
     """Each product's `chance` under each taste. A user weighs only the root of their products, to tame robots."""
-    weighed = users.withColumns({"weight": 1 / F.sqrt(F.size("products")), "total": F.expr("aggregate(pull, 0D, (a, b) -> a + b)")})
+    total_pull = F.aggregate("pull", F.lit(0.0), lambda total, pull: total + pull)
+    weighed = users.withColumns({"weight": 1 / F.sqrt(F.size("products")), "total": total_pull})
     masses = materialize(
         weighed.withColumn("page_url_path", F.explode("products"))
         .groupBy("page_url_path")

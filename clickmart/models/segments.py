@@ -76,12 +76,9 @@ def _settle(points: DataFrame) -> Column:
 
 def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[Centres, float]:
     """The mean of each `new` segment, and the share of users for whom it is also their `old` one."""
-    users = F.col("count")
-    segments = points.withColumns({"old": old, "new": new}).groupBy("new").agg(
-        F.sum(users).alias("user_cnt"),
-        F.sum(F.when(F.col("old") == F.col("new"), users).otherwise(0)).alias("settled_cnt"),
-        F.array(*[F.sum(users * F.col(axis)) / F.sum(users) for axis in _AXES]).alias("centre"),
-    )
+    mean = ", ".join(f"sum(count * {axis}) / sum(count)" for axis in _AXES)
+    totals = ["sum(count)", "sum(if(old = new, count, 0))", f"array({mean})"]
+    segments = points.withColumns({"old": old, "new": new}).groupBy("new").agg(*map(F.expr, totals))
     _, user_cnts, settled_cnts, centres = zip(*sorted(segments.collect()))  # at most k rows
     return centres, sum(settled_cnts) / sum(user_cnts)
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.numbers import ratio
 from clickmart.functions.pages import CONFIRMATION
+from clickmart.operators.joins import lookup
 from clickmart.operators.linear import solve_walk
-from clickmart.operators.relational import lookup
 from clickmart.operators.sequences import Ordering, with_next
 from clickmart.plans.clickstream import Clickstream
 from clickmart.plans.sessions import page_moves
@@ -46,8 +46,9 @@ def page_conversion_chance(shop: Clickstream) -> DataFrame:
         F.col("from_path").alias("state"), F.col("to_path").alias("next"), ratio("move_cnt", "view_cnt").alias("weight")
     )
     chances = solve_walk(links, _ones(pages.where(is_goal), "from_path"))
+    chance = F.when(is_goal, 1.0).otherwise(F.least(F.zeroifnull("value"), F.lit(1.0)))
     return pages.join(chances.withColumnRenamed("state", "from_path"), "from_path", "left").select(
-        F.col("from_path").alias("page_url_path"), "view_cnt", F.least(F.zeroifnull("value"), F.lit(1.0)).alias("chance")
+        F.col("from_path").alias("page_url_path"), "view_cnt", chance.alias("chance")
     )
 
 

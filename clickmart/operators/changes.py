@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import salted_lookup
 
 
 def state_changes(states: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -30,13 +30,13 @@ def state_changes(states: DataFrame, key: str, columns: Sequence[str]) -> DataFr
     )
 
 
-def join_changes(left: DataFrame, right: DataFrame, on: str, skewed: bool = False) -> DataFrame:
+def join_changes(left: DataFrame, right: DataFrame, on: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """The changes of the inner join: each pair takes effect with the later of its two loads.
 
-    `skewed` says that `left` may have very many rows of one key.
+    If `left` may have very many rows of one key, `spread_by` names the columns to salt them by.
     """
     right = right.withColumnsRenamed({"load_id": "_load_id", "weight": "_weight"})
-    pairs = lookup(left, right, on) if skewed else left.join(right, on)
+    pairs = salted_lookup(left, right, on, spread_by) if spread_by else left.join(right, on)
     effect = {"load_id": F.greatest("load_id", "_load_id"), "weight": F.col("weight") * F.col("_weight")}
     return pairs.withColumns(effect).drop("_load_id", "_weight")
 

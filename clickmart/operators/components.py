@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import lookup
+from clickmart.session import materialize
 from clickmart.sources.folders import Scratch
 
 # A graph that has shrunk to this many edges is finished by one task.
@@ -22,17 +23,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     neighbour with the lowest hash, itself included. That shrinks any graph by a steady factor, so even a chain
     takes a number of passes that grows only with the logarithm of its length.
     """
-    scratch = Scratch(edges.sparkSession)
-    edges, moves = scratch.stage(edges.select("a", "b")), []
-    while edges.count() > edges_per_task:
-        moves.append(scratch.stage(_lowest_neighbours(edges, seed=len(moves))))
-        edges = scratch.stage(_contract(edges, moves[-1]))
+    with Scratch(edges.sparkSession) as scratch:
+        edges, moves = scratch.stage(edges.select("a", "b")), []
+        while edges.count() > edges_per_task:
+            moves.append(scratch.stage(_lowest_neighbours(edges, seed=len(moves))))
+            edges = scratch.stage(_contract(edges, moves[-1]))
 
-    labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node string, component string")
-    for move in reversed(moves):
-        moved = lookup(move, labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = scratch.stage(moved.select("node", F.coalesce("component", "target").alias("component")))
-    return labels
+        labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node string, component string")
+        for move in reversed(moves):
+            moved = lookup(move, labels.withColumnRenamed("node", "target"), "target", "left")
+            labels = scratch.stage(moved.select("node", F.coalesce("component", "target").alias("component")))
+        return materialize(labels)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sparse linear systems of the kind that random walks give: x[state] = constant[state] + sum of weight * x[next]."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -8,40 +9,42 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import lookup
 from clickmart.session import materialize
 from clickmart.sources.folders import Scratch
 
 # How many links and unknowns one task takes on.
-BLOCK_SIZE = 1_000_000
+BLOCK_SIZE = 2_000_000
 
 # The iteration over blocks.
 _TOLERANCE = 1e-11
 _MAX_PASSES = 1_000
 
-# The iteration within a block. A mix of steps is used if it leaves less than `_WORTHWHILE` of their misfit.
+# The iteration within a block. Its search space starts small, and may grow to `_MAX_BASIS_CELLS` numbers.
 _BLOCK_TOLERANCE = 1e-13
-_STEPS_PER_CYCLE = 20
-_MAX_CYCLES = 10_000
-_WORTHWHILE = 0.98
+_FIRST_BASIS_SIZE = 32
+_MAX_BASIS_CELLS = 40_000_000
+_MAX_RESTARTS = 500
 
 
 def solve_walk(links: DataFrame, constants: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Solve one or more systems over the same links, giving `system`, `state` and `value` where that is not 0.
 
-    `links` holds `state`, `next` and `weight`, and `constants` holds `system`, `state` and `constant`. Names are
-    strings, numbers are not negative, and every walk must be able to end.
+    `links` holds `state`, `next` and `weight`, and `constants` one `constant` per `system` and `state`. Names
+    are strings, numbers are not negative, and every walk must be able to end.
 
     This is block Jacobi iteration. States are hashed into blocks of about `block_size`. In each pass, a join brings
-    in the values from other blocks, and each task then solves its own block outright.
+    in the values from other blocks, and each task then solves its own block outright. The best-connected states
+    share one block, so that few walks cross a border and few passes are needed.
     """
     links, constants = materialize(links), materialize(constants)
     link_cnt, state_cnt = links.agg(F.count("*"), F.approx_count_distinct("state")).first()
     constant_cnt, system_cnt = constants.agg(F.count("*"), F.approx_count_distinct("system")).first()
     block_cnt = max(1, math.ceil((link_cnt + constant_cnt + state_cnt * system_cnt) / block_size))
+    hubs = _hubs(links, min(math.isqrt(block_size), block_size // max(system_cnt, 1))) if block_cnt > 1 else []
 
     def block(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(block_cnt))
+        return F.when(F.col(name).isin(hubs), block_cnt).otherwise(F.pmod(F.xxhash64(name), F.lit(block_cnt)))
 
     inner = links.where(block("state") == block("next")).withColumn("block", block("state"))
     outer = links.where(block("state") != block("next"))
@@ -50,24 +53,29 @@ def solve_walk(links: DataFrame, constants: DataFrame, block_size: int = BLOCK_S
         blocks = inner.groupBy("block").cogroup(known.withColumn("block", block("state")).groupBy("block"))
         return blocks.applyInArrow(_solve_block, "system string, state string, value double")
 
-    values = materialize(solve_blocks(constants))
     if block_cnt == 1:
-        return values
-
-    scratch, total = Scratch(links.sparkSession), 0.0
-    for _ in range(_MAX_PASSES):
-        inflow = lookup(outer, values.withColumnRenamed("state", "next"), "next").select(
-            "system", "state", (F.col("weight") * F.col("value")).alias("constant")
-        )
-        known = constants.unionByName(inflow).groupBy("system", "state").agg(F.sum("constant").alias("constant"))
-        values = scratch.stage(solve_blocks(known))
-        # Values only ever rise, so the rise of their total is the sum of all changes.
-        before, total = total, values.agg(F.zeroifnull(F.sum("value"))).first()[0]
-        if total - before <= _TOLERANCE * total:
-            return values
+        return materialize(solve_blocks(constants))
+
+    with Scratch(links.sparkSession) as scratch:
+        known, total = constants, 0.0
+        for _ in range(_MAX_PASSES):
+            values = scratch.stage(solve_blocks(known))
+            # Values only ever rise, so the rise of their total is the sum of all changes.
+            before, total = total, values.agg(F.zeroifnull(F.sum("value"))).first()[0]
+            if total - before <= _TOLERANCE * total:
+                return materialize(values)
+            inflow = lookup(outer, values.withColumnRenamed("state", "next"), "next").select(
+                "system", "state", (F.col("weight") * F.col("value")).alias("constant")
+            )
+            known = constants.unionByName(inflow).groupBy("system", "state").agg(F.sum("constant").alias("constant"))
     raise ArithmeticError(f"The walk did not settle in {_MAX_PASSES} passes.")
 
 
+def _hubs(links: DataFrame, count: int) -> list[str]:
+    """The `count` states with the most links."""
+    return [row.state for row in links.groupBy("state").count().orderBy(F.desc("count"), "state").head(count)]
+
+
 def _solve_block(links: pa.Table, constants: pa.Table) -> pa.Table:
     named = [*links["state"].chunks, *links["next"].chunks, *constants["state"].chunks]
     states, systems = pc.unique(pa.chunked_array(named, links["state"].type)), pc.unique(constants["system"])
@@ -77,7 +85,7 @@ def _solve_block(links: pa.Table, constants: pa.Table) -> pa.Table:
 
     state, following, weight = number(links["state"]), number(links["next"]), links["weight"].to_numpy()
     known = np.zeros((len(systems), len(states)))
-    np.add.at(known, (number(constants["system"], systems), number(constants["state"])), constants["constant"].to_numpy())
+    known[number(constants["system"], systems), number(constants["state"])] = constants["constant"].to_numpy()
 
     if len(systems) == len(states):  # With a system for each state, one factorization serves them all.
         matrix = np.eye(len(states))
@@ -93,26 +101,33 @@ def _solve_block(links: pa.Table, constants: pa.Table) -> pa.Table:
 
 
 def _fixed_point(state: np.ndarray, following: np.ndarray, weight: np.ndarray, constant: np.ndarray) -> np.ndarray:
-    """Iterate the equations in cycles of steps, and take the best-fitting mix of a cycle's steps if that is better.
-
-    Plain steps carry values down long chains. The mix (reduced rank extrapolation) settles loops that a walk
-    hardly ever leaves, such as a robot's, on which they would take millions of turns.
-    """
+    """Solve by restarted GMRES. Plain iteration would take millions of steps on a loop that a robot hardly leaves."""
 
-    def passed_on(values: np.ndarray) -> np.ndarray:
-        return np.bincount(state, weight * values[following], len(values))
+    def left_side(values: np.ndarray) -> np.ndarray:
+        return values - np.bincount(state, weight * values[following], len(values))
 
     values = np.zeros_like(constant)
-    for _ in range(_MAX_CYCLES):
-        misfit = constant + passed_on(values) - values
+    for restart in range(_MAX_RESTARTS):
+        misfit = constant - left_side(values)
         if np.abs(misfit).max() <= _BLOCK_TOLERANCE * values.max():
             return values
-        steps = [misfit]
-        for _ in range(_STEPS_PER_CYCLE):
-            steps.append(passed_on(steps[-1]))
-        effects = np.diff(steps, axis=0)
-        mix = np.linalg.lstsq(-effects.T, misfit)[0]
-        if np.linalg.norm(misfit + mix @ effects) >= _WORTHWHILE * np.linalg.norm(steps[-1]):
-            mix = np.ones_like(mix)
-        values = values + mix @ steps[:-1]
-    raise ArithmeticError(f"The walk did not settle in {_MAX_CYCLES * _STEPS_PER_CYCLE} steps.")
+        basis_size = min(_FIRST_BASIS_SIZE << restart, len(values), _MAX_BASIS_CELLS // len(values))
+        values += _best_correction(left_side, misfit, basis_size)
+    raise ArithmeticError(f"The walk did not settle in {_MAX_RESTARTS} restarts.")
+
+
+def _best_correction(left_side: Callable, misfit: np.ndarray, basis_size: int) -> np.ndarray:
+    """The step that removes most of `misfit`, among the mixes of its first `basis_size` images under `left_side`."""
+    basis, images = np.zeros((basis_size + 1, len(misfit))), np.zeros((basis_size + 1, basis_size))
+    basis[0] = misfit / np.linalg.norm(misfit)
+    for used in range(1, basis_size + 1):
+        image = left_side(basis[used - 1])
+        for _ in range(2):  # A second sweep removes what rounding left over from the first.
+            overlap = basis[:used] @ image
+            images[:used, used - 1] += overlap
+            image -= overlap @ basis[:used]
+        images[used, used - 1] = length = np.linalg.norm(image)
+        if length <= _BLOCK_TOLERANCE:
+            break
+        basis[used] = image / length
+    return np.linalg.lstsq(images[: used + 1, :used], basis[: used + 1] @ misfit)[0] @ basis[:used]

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import lookup
 from clickmart.session import materialize
 
 TILE_SIZE = 128
 
 
-def tiled_pairs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], size: Column, tile_size: int) -> DataFrame:
+def tiled_pairs(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], size: Column, tile_size: int
+) -> DataFrame:
     """Pair up rows of equal `keys` as structs `a` and `b` of `columns`, the first of which is lower in `a`.
 
     `size` is the number of rows with those keys. They are hashed into tiles of about `tile_size`, and each two

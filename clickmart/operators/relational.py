@@ -1,9 +1,9 @@
-"""Deduplication, joins and ranking."""
+"""Deduplication, ranking and distinct counts."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.session import materialize
@@ -14,15 +14,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
-) -> DataFrame:
-    """Each group's first `k` rows in `order`, numbered from 1 in the column `rank`.
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, rank: str = "rank") -> DataFrame:
+    """Each group's first `k` rows in `order`, such as ["total DESC", "name"], numbered from 1 in the column `rank`.
 
     Spark applies the limit on both sides of the shuffle, so a task sends at most `k` rows of any group.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= k)
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {k}")
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,21 +28,7 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     The result is partitioned and sorted by `keys`, so a join on them needs no further shuffle.
     """
-    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
-
-
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many `facts` per key to few `dimension` rows per key, letting Spark split a hot key over many tasks.
-
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle and nothing
-    downstream relies on its partitioning. A dimension that was just grouped by the key breaks that rule and
-    would pin the hot key to one task. Joining on the key's hash as well gives the join shuffles of its own.
-    There is no broadcast hint: Spark broadcasts the dimension only when it finds it small.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    left, right = facts.withColumn("_key_hash", key_hash), dimension.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    return top_per_group(rows, keys, [f"{name} DESC" for name in order], 1, "_rank").drop("_rank")
 
 
 def distinct_counts(rows: DataFrame, by: Sequence[str], of: str, name: str, total_name: str) -> DataFrame:

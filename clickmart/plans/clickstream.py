@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from clickmart.feeds import ARRIVAL, BROWSER, DEVICE, LOCATION, Feed
 from clickmart.functions.pages import funnel_counts, is_confirmation, is_product
 from clickmart.functions.times import hour_start, is_timed
-from clickmart.operators.relational import latest_by_key, lookup, union_all
+from clickmart.operators.joins import lookup, salted_lookup
+from clickmart.operators.relational import latest_by_key, union_all
+from clickmart.session import materialize
 from clickmart.sources.inputs import FeedReader, folder_feeds
 
 VIEW_ORDER = ("event_timestamp", "event_id")
@@ -51,7 +53,7 @@ class Clickstream:
 
     def current(self, feed: Feed) -> DataFrame:
         """The business columns of each key's current row."""
-        return self.latest(feed).select(*feed.columns)
+        return self.latest(feed).selectExpr(*feed.columns)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -102,10 +104,20 @@ class Clickstream:
         is "left".
         """
         tallies = page_tallies(self.views.withColumn("view_cnt", F.lit(1)), *by)
-        buying_clicks = confirmations(tallies)
-        for feed in joined:
-            buying_clicks = buying_clicks.join(self.current(feed), "click_id", how)
-        return credit_products(tallies, buying_clicks)
+        return credit_products(tallies, self._described(confirmations(tallies), joined, how))
+
+    def purchased_views(self, *columns: str, joined: Sequence[Feed] = ()) -> DataFrame:
+        """Like `purchases`, but one row per product view, with its `event_id`, its time and the given `columns`."""
+        relevant = self.views.where(is_product() | is_confirmation())
+        views = materialize(relevant.select("click_id", *VIEW_ORDER, "page_url_path", *columns))
+        weights = views.where(is_confirmation()).groupBy("click_id").agg(F.count("*").alias("purchase_cnt"))
+        return salted_lookup(views.where(is_product()), self._described(weights, joined), "click_id", ["event_id"])
+
+    def _described(self, clicks: DataFrame, feeds: Sequence[Feed], how: str = "inner") -> DataFrame:
+        """Join click feeds while there is still one row per click, which no robot can skew."""
+        for feed in feeds:
+            clicks = clicks.join(self.current(feed), "click_id", how)
+        return clicks
 
 
 def click_activity(views: DataFrame, *by: Column | str) -> DataFrame:

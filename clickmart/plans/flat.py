@@ -1,19 +1,18 @@
 """Page views with the columns of their clicks attached."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.feeds import BROWSER, DEVICE, GEO, LOCATION, Feed
 from clickmart.functions.pages import funnel_classes, is_confirmation, is_product
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import salted_lookup
 from clickmart.plans.clickstream import Clickstream
 from clickmart.sources.folders import Scratch
 
 # The columns that at least one mart uses.
-_MART_VIEW_COLUMNS = ("click_id", "dt_hour", "browser_name", "page_url_path", "utm_source", "utm_campaign")
+_MART_VIEW_COLUMNS = ("dt_hour", "browser_name", "page_url_path", "utm_source", "utm_campaign")
 _MART_CLICK_COLUMNS = {DEVICE: ("device_type", "os_name", "os", "user_custom_id"), GEO: ("geo_region_name",)}
 
 
@@ -23,8 +22,8 @@ def wide_events(shop: Clickstream) -> DataFrame:
     The two click feeds are joined to each other first, so that the wide rows move by `click_id` only once.
     """
     clicks = shop.current(DEVICE).join(shop.current(GEO), "click_id", "full")
-    columns = [*BROWSER.columns, *LOCATION.attributes, *DEVICE.attributes, *GEO.attributes]
-    return lookup(shop.views, clicks, "click_id", "left").select(*columns)
+    wide = salted_lookup(shop.views, clicks, "click_id", ["event_id"], "left", census=shop.history(BROWSER))
+    return wide.select(*BROWSER.columns, *LOCATION.attributes, *DEVICE.attributes, *GEO.attributes)
 
 
 class FlatClickstream(Clickstream):
@@ -36,16 +35,12 @@ class FlatClickstream(Clickstream):
 
     def __init__(self, shop: Clickstream, scratch: Scratch):
         super().__init__(shop.delivered)
-        self._shop = shop
-        self._scratch = scratch
-
-    @cached_property
-    def views(self) -> DataFrame:
-        views = self._scratch.stage(self._shop.views.select(*_MART_VIEW_COLUMNS))
-        clicks = views.groupBy("click_id").agg(F.count_if(is_confirmation()).alias("confirm_cnt"))
+        views = scratch.stage(shop.views.select("click_id", *_MART_VIEW_COLUMNS))
+        clicks = views.where(is_confirmation()).groupBy("click_id").agg(F.count("*").alias("confirm_cnt"))
         for feed, columns in _MART_CLICK_COLUMNS.items():
-            clicks = clicks.join(self.current(feed).select("click_id", *columns), "click_id", "left")
-        return self._scratch.stage(lookup(views, clicks, "click_id").drop("click_id"))
+            clicks = clicks.join(shop.current(feed).select("click_id", *columns), "click_id", "full")
+        flat = salted_lookup(views, clicks, "click_id", _MART_VIEW_COLUMNS, "left")
+        self.views = scratch.stage(flat.drop("click_id"))
 
     def device_activity(self, *by: str) -> DataFrame:
         counts = {name: matches.cast("int") for name, matches in funnel_classes().items()}

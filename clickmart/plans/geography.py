@@ -9,13 +9,20 @@ from clickmart.functions.text import whole_degrees
 from clickmart.plans.clickstream import Clickstream, click_activity
 
 # IANA zone names that Java leaves out of its own list, each with an equivalent that it accepts.
-_ZONE_ALIASES = {"EST": "-05:00", "GMT+0": "UTC", "GMT-0": "UTC", "HST": "-10:00", "MST": "-07:00", "ROC": "Asia/Taipei"}
+_ZONE_ALIASES = {
+    "EST": "-05:00",
+    "GMT+0": "UTC",
+    "GMT-0": "UTC",
+    "HST": "-10:00",
+    "MST": "-07:00",
+    "ROC": "Asia/Taipei",
+}
 
 
 def purchases_by_local_hour(shop: Clickstream) -> DataFrame:
     """Purchases per weekday (Monday is 1) and hour on the visitor's clock; both are null if the zone is unknown."""
-    purchases = shop.purchases("event_timestamp", joined=[GEO])
-    zone = _iana_zone(purchases.sparkSession, F.col("geo_timezone"))
+    purchases = shop.purchased_views(joined=[GEO])
+    zone = _iana_zone(purchases.sparkSession, "geo_timezone")
     return (
         purchases.withColumn("local_time", F.convert_timezone(F.lit("UTC"), zone, "event_timestamp"))
         .groupBy((F.weekday("local_time") + 1).alias("local_weekday"), F.hour("local_time").alias("local_hour"))
@@ -36,14 +43,13 @@ def conversion_map_grid(shop: Clickstream) -> DataFrame:
     )
 
 
-def _iana_zone(spark: SparkSession, name: Column) -> Column:
-    """The zone to convert to if `name` is exactly an IANA name, else null.
+def _iana_zone(spark: SparkSession, column: str) -> Column:
+    """The zone to convert to if `column` holds exactly an IANA name, else null.
 
     Spark fails on unknown zones, and would take spellings such as `PST` or `UTC+3` that are no such name.
     """
     java = spark._jvm.java
     installed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
-    zone = F.when(name.isin([zone for zone in installed if not zone.startswith("SystemV/")]), name)
-    for alias, equivalent in _ZONE_ALIASES.items():
-        zone = zone.when(name == alias, equivalent)
-    return zone
+    names = ", ".join(f"'{name}'" for name in installed if not name.startswith("SystemV/"))
+    aliases = " ".join(f"WHEN {column} = '{name}' THEN '{equivalent}'" for name, equivalent in _ZONE_ALIASES.items())
+    return F.expr(f"CASE WHEN {column} IN ({names}) THEN {column} {aliases} END")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.numbers import ratio, sums
 from clickmart.functions.text import web_host
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import lookup
 from clickmart.operators.sequences import Ordering, with_running
 from clickmart.plans.clickstream import Clickstream, click_activity
 from clickmart.session import materialize
@@ -56,7 +56,7 @@ def multi_touch_attribution(shop: Clickstream, lookback: timedelta = timedelta(d
     rises = conversions.select("user_custom_id", _opening(lookback), share.alias("step"))
     falls = conversions.select("user_custom_id", "started_at", "click_id", (-share).alias("step"))
     timeline = clicks.unionByName(rises, allowMissingColumns=True).unionByName(falls, allowMissingColumns=True)
-    # Nulls sort first: a rise has no click and precedes those of its instant; a click has no step and precedes its fall.
+    # Nulls sort first, so a rise (no click_id) precedes the clicks of its instant, and a click (no step) its own fall.
     forwards = Ordering.in_time("user_custom_id", "started_at", "click_id", "step")
     credits = (
         with_running(timeline, forwards, credit=(F.sum, F.col("step")))

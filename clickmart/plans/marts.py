@@ -105,11 +105,15 @@ class Mart:
     def table(self, warehouse: Warehouse) -> StoredTable:
         return warehouse.table(f"marts/{self.name}", self.schema)
 
+    def prepare(self, shop: Clickstream, warehouse: Warehouse) -> Callable[[], None]:
+        """Compute and write the mart, and return the function that switches readers over to it."""
+        return self.table(warehouse).prepare(self.build(shop).sortWithinPartitions(*self.sort_key))
+
     def publish(self, shop: Clickstream, warehouse: Warehouse) -> DataFrame:
         """Compute the mart, replace its table whole, and return it as stored."""
-        table = self.table(warehouse)
-        table.replace(self.build(shop).sortWithinPartitions(*self.sort_key))
-        return table.read()
+        switch_over = self.prepare(shop, warehouse)
+        switch_over()
+        return self.table(warehouse).read()
 
 
 _PLATFORM = "browser_name string, device_type string"

@@ -20,7 +20,7 @@ def confirmed_clicks(shop: Clickstream) -> DataFrame:
 
 def attributed_purchases(shop: Clickstream) -> DataFrame:
     """The product views that count as purchases, each with its weight: the facts under every purchase mart."""
-    return shop.purchases("event_id", "event_timestamp", "utm_source", "utm_campaign").select(
+    return shop.purchased_views("utm_source", "utm_campaign").select(
         "event_id",
         "click_id",
         "event_timestamp",
@@ -34,7 +34,7 @@ def attributed_purchases(shop: Clickstream) -> DataFrame:
 
 def unique_purchases(shop: Clickstream) -> DataFrame:
     """Each user's earliest purchase of each product, for goods that nobody buys twice."""
-    purchases = shop.purchases(*VIEW_ORDER, joined=[DEVICE])
+    purchases = shop.purchased_views(joined=[DEVICE])
     earliest = top_per_group(purchases, ["user_custom_id", "page_url_path"], VIEW_ORDER, 1)
     return earliest.select("user_custom_id", "page_url_path", "event_id", "click_id", "event_timestamp")
 
@@ -69,7 +69,7 @@ def purchase_segment_cube(shop: Clickstream) -> DataFrame:
 def top_pages_within_platform(shop: Clickstream, k: int = TOP_PAGES) -> DataFrame:
     """Each browser and device type's own `k` best-selling product pages."""
     counts = count_purchases(shop.purchases("browser_name", joined=[DEVICE]), *PLATFORM, "page_url_path")
-    best = top_per_group(counts, PLATFORM, [F.desc("user_buy_cnt"), "page_url_path"], k, "page_rank")
+    best = top_per_group(counts, PLATFORM, ["user_buy_cnt DESC", "page_url_path"], k, "page_rank")
     return best.select(*PLATFORM, "page_rank", "page_url_path", "user_buy_cnt")
 
 
@@ -93,7 +93,7 @@ def purchase_reconciliation(shop: Clickstream) -> DataFrame:
 
 def products_bought_together(shop: Clickstream) -> DataFrame:
     """Pairs of products that were bought in the same click at least twice, and their lift over chance."""
-    baskets = materialize(shop.purchases().select(F.col("click_id").alias("basket"), F.col("page_url_path").alias("item")))
+    baskets = materialize(shop.purchases().select("click_id", "page_url_path").toDF("basket", "item"))
     basket_cnt = baskets.agg(F.count_distinct("basket")).scalar()
     lift = F.col("pair_cnt").cast("double") * basket_cnt / (F.col("a_cnt").cast("double") * F.col("b_cnt"))
     return repeated_pairs(baskets).withColumnsRenamed({"a": "path_a", "b": "path_b"}).withColumn("lift", lift)

@@ -14,8 +14,7 @@ from clickmart.sources.inputs import FeedReader
 def keyed_rows(read: FeedReader, *columns: str) -> DataFrame:
     """The rows of all four feeds as one table of `feed`, `record_key` and `columns`."""
     return union_all(
-        read(feed).select(F.lit(feed.name).alias("feed"), F.col(feed.key).alias("record_key"), *columns)
-        for feed in FEEDS
+        read(feed).selectExpr(f"'{feed.name}' AS feed", f"{feed.key} AS record_key", *columns) for feed in FEEDS
     )
 
 

@@ -36,9 +36,9 @@ def purchase_changes(shop: Clickstream, by: Sequence[str], base_load: int, needs
 
     confirmations = net_changes(views.where(is_confirmation()), "click_id")
     if needs_device:
-        devices = shop.history(DEVICE).groupBy("click_id").agg(F.min(load_id).alias("load_id"), F.lit(1).alias("weight"))
-        confirmations = join_changes(confirmations, devices, "click_id")
-    return net_changes(join_changes(views.where(is_product()), confirmations, "click_id", skewed=True), *by)
+        devices = shop.history(DEVICE).groupBy("click_id").agg(F.min(load_id).alias("load_id"))
+        confirmations = join_changes(confirmations, devices.withColumn("weight", F.lit(1)), "click_id")
+    return net_changes(join_changes(views.where(is_product()), confirmations, "click_id", spread_by=by), *by)
 
 
 def purchase_restatements(shop: Clickstream) -> DataFrame:

@@ -9,7 +9,7 @@ from clickmart.feeds import DEVICE
 from clickmart.functions.numbers import ratio
 from clickmart.functions.pages import CART, PAYMENT, is_confirmation, is_page, is_product
 from clickmart.functions.times import is_timed, seconds_between
-from clickmart.operators.relational import lookup
+from clickmart.operators.joins import lookup, salted_lookup
 from clickmart.operators.sequences import Ordering, peak_in_span, with_next, with_running
 from clickmart.plans.clickstream import VIEW_ORDER, Clickstream, click_activity, position
 from clickmart.session import materialize
@@ -56,7 +56,7 @@ def ordered_click_funnel(shop: Clickstream) -> DataFrame:
         )
     )
     checkouts = (
-        lookup(trail.where(is_page(CART) | is_page(PAYMENT)), clicks, "click_id")
+        salted_lookup(trail.where(is_page(CART) | is_page(PAYMENT)), clicks, "click_id", ["event_id"])
         .where(here > F.col("first_product"))
         .groupBy("click_id", "start_date")
         .agg(

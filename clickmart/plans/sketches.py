@@ -53,7 +53,8 @@ def daily_reach(shop: Clickstream) -> DataFrame:
 
 def reach_rollup(daily: DataFrame) -> DataFrame:
     """Views and estimated users per source for every day, week and month, from `daily_reach` alone."""
-    periods = {"day": F.col("event_date"), "week": F.trunc("event_date", "week"), "month": F.trunc("event_date", "month")}
+    day = F.col("event_date")
+    periods = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
     return (
         daily.withColumns(periods)
         .unpivot(["utm_source", "view_cnt", "users"], list(periods), "grain", "period_start")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from clickmart.session import materialize
 from clickmart.sources.bucket import Bucket
 
 ARCHIVE_SUFFIX = ".zip"
@@ -26,8 +27,9 @@ BLANK = " \t\r"
 MEMBER = ("object_key", "member_no")
 LINE = (*MEMBER, "line_no")
 
-# An archive gets one task per this many bytes, and its members are dealt out among them.
+# The compressed bytes that a task unpacks, and the number that opening one more archive is worth.
 BYTES_PER_TASK = 64 * 2**20
+_OPENING_BYTES = 32 * 2**10
 
 _CHUNK_BYTES = 4 * 2**20
 _ENTRIES = pa.schema(
@@ -94,14 +96,18 @@ def is_heading() -> Column:
     return F.col("line_no") == 0
 
 
-def unpack_bucket(spark: SparkSession, bucket: Bucket, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
-    """The entries of all archives in a bucket. No archive or member is ever held in memory whole."""
+def unpack_bucket(spark: SparkSession, bucket: Bucket, share_bytes: int = BYTES_PER_TASK) -> DataFrame:
+    """The entries of all archives in a bucket. No archive or member is ever held in memory whole.
+
+    The members of a large archive are dealt out among several tasks, one for each `share_bytes` of its size.
+    """
+    archives = materialize(bucket.list_objects(spark).where(F.col("object_key").endswith(ARCHIVE_SUFFIX)))
+    total_cost = archives.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    task_cnt = max(spark.sparkContext.defaultParallelism, total_cost // BYTES_PER_TASK)
     shares = (
-        bucket.list_objects(spark)
-        .where(F.col("object_key").endswith(ARCHIVE_SUFFIX))
-        .withColumn("share_cnt", F.floor(F.col("size") / bytes_per_task) + 1)
+        archives.withColumn("share_cnt", F.floor(F.col("size") / share_bytes) + 1)
         .withColumn("share_no", F.explode(F.sequence(F.lit(0), F.col("share_cnt") - 1)))
-        .repartition(spark.sparkContext.defaultParallelism, "object_key", "share_no")
+        .repartition(task_cnt, "object_key", "share_no")
     )
     return _unpack(shares, lambda row: io.BufferedReader(_StoredObject(bucket.open(row["object_key"])), _CHUNK_BYTES))
 

@@ -1,8 +1,6 @@
 """Folders on any file system that Spark can write to."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +36,17 @@ class Folder:
 
 
 class Scratch(Folder):
-    """A new folder inside the shared folder, for the intermediate tables of one job."""
+    """A new folder inside the shared one for the intermediate tables of a `with` block, removed when that ends."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, fresh_folder(spark, "scratch"))
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._files.delete(self._locate(""), True)
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write `rows` as Parquet and read them back.
 
@@ -51,13 +55,3 @@ class Scratch(Folder):
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-    @classmethod
-    @contextmanager
-    def temporary(cls, spark: SparkSession) -> Iterator["Scratch"]:
-        """A scratch folder that is removed again when the block ends."""
-        scratch = cls(spark)
-        try:
-            yield scratch
-        finally:
-            scratch._files.delete(scratch._locate(""), True)

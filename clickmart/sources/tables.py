@@ -12,7 +12,7 @@ started with. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +85,11 @@ class StoredTable:
         """Make `rows` the whole table."""
         self._write(rows, "replace", tag)
 
+    def prepare(self, rows: DataFrame) -> Callable[[], None]:
+        """Write `rows` out of sight, and return the function that makes them the whole table in an instant."""
+        name = self._write_files(rows, "replace")
+        return lambda: self._mark_complete(name)
+
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add `rows` to an unpartitioned table."""
         if self._partition_by:
@@ -98,16 +103,24 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str, tag: str, partitions: Collection = ()) -> None:
         if tag and self.holds(tag):
             return
+        name = self._write_files(rows, mode, tag)
+        if partitions:
+            for emptied in set(map(_partition_folder, partitions)).difference(self._folder.names(name)):
+                self._folder.make_folder(f"{name}/{emptied}")
+        self._mark_complete(name)
+
+    def _write_files(self, rows: DataFrame, mode: str, tag: str = "") -> str:
         number = max((write.number for write in self._writes()), default=0) + 1
         name = f"{number:08d}-{mode}-{tag}".rstrip("-")
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed = rows.to(self.schema)
         if self._partition_by:
             writer = typed.withColumn(_PARTITION, F.col(self._partition_by)).write.partitionBy(_PARTITION)
         else:
             writer = typed.write
         writer.parquet(f"{self.path}/{name}")
-        for emptied in {_partition_folder(value) for value in partitions}.difference(self._folder.names(name)):
-            self._folder.make_folder(f"{name}/{emptied}")
+        return name
+
+    def _mark_complete(self, name: str) -> None:
         self._folder.make_marker(f"{name}/{_MARKER}")
 
     def _writes(self) -> list[Write]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.numbers import sums
+from clickmart.session import is_local
 from clickmart.sources.tables import StoredTable
 
 # State is never expired, so it has to live on disk and be checkpointed by its changes, not kept on the heap.
@@ -49,7 +50,10 @@ def start_stateful_batches(
         finally:
             rows.unpersist()
 
-    with _unless_set(stream.sparkSession, _STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+    if is_local(spark):  # Each partition opens a store of its own, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_set(spark, settings):
         return start_batches(stream, store_cached, checkpoint, every)
 
 

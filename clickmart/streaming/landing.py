@@ -44,7 +44,7 @@ def start_archive_ingest(warehouse: Warehouse, objects: DataFrame, every: str |
     """Load each archive in a stream of objects (`object_key`, `content`) once, by the rules of a snapshot load."""
 
     def store(arrived: DataFrame, tag: str) -> None:
-        with Scratch.temporary(warehouse.spark) as scratch:
+        with Scratch(warehouse.spark) as scratch:
             checked = stage_entries(unpack_objects(arrived), scratch)
             members = scratch.stage(judge_members(checked))
 

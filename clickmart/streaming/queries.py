@@ -16,7 +16,7 @@ def stream_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Stream the four feeds into history, and count the stored rows, keys and current rows of each load."""
     warehouse = Warehouse(spark, warehouse_dir)
     await_all(*landing.start_history(warehouse, streamed_feeds(spark, data_dir)))
-    return stored_loads(warehouse).select("feed", "load_id", "row_cnt", "key_cnt", "current_cnt")
+    return stored_loads(warehouse)
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -96,7 +96,7 @@ def start_product_purchases(warehouse: Warehouse, streams: FeedReader, every: st
     tallies = LiveTable(warehouse.table("live/product_purchases_tallies", tally_schema), _SUM_TALLIES)
 
     def store(updates: DataFrame, tag: str) -> None:
-        with Scratch.temporary(warehouse.spark) as scratch:
+        with Scratch(warehouse.spark) as scratch:
             changes = scratch.stage(page_tallies(_signed_views(updates, counted)).where(F.col("view_cnt") != 0))
             before = scratch.stage(tallies.read(matching=changes.select("click_id").distinct()))
             after = _SUM_TALLIES(before.unionByName(changes))

@@ -115,7 +115,9 @@ def golden_shop() -> Shop:
 
 _FUNNEL_PATHS = ["/home", "/cart", "/payment", "/confirmation"] * 5
 _PRODUCT_PATHS = [f"/product_{name}" for name in [*"abcdefghijkl", "ab", "a/product_b", "", "￮", "🌱"]]
-_COORDINATES = ["55.75", "-0.5", "-0", "90", "90.001", "-90", "180.0", "-180.5", "055", "55,75", "NaN", "1e1", "5\n", "5."]
+_COORDINATES = ["55.75", "-0.5", "-0", "90", "90.001", "-90", "180.0", "-180.5", "055"]
+_COORDINATES += ["55,75", "NaN", "1e1", "5\n", "5."]
+_ZONES = ["Europe/Berlin", "America/New_York", "Australia/Adelaide", "UTC", "UTC+3", "europe/berlin", "No/Where"]
 _MESSY_VALUES = {
     "browser_name": ["Chrome", "Chrome", "Safari", "Chrome ", "Браузер"],
     "page_url_path": [*_FUNNEL_PATHS, *_PRODUCT_PATHS, "/products", "/Product_a", "/cart ", "/confirmation/", "/a\nb"],
@@ -136,7 +138,7 @@ _MESSY_VALUES = {
     "user_domain_id": [ZERO_UUID, *(f"ABCDEF00-0000-4000-8000-{number:012d}" for number in range(150))],
     "geo_latitude": _COORDINATES,
     "geo_longitude": _COORDINATES,
-    "geo_timezone": ["Europe/Berlin", "America/New_York", "Australia/Adelaide", "UTC", "UTC+3", "europe/berlin", "No/Where"],
+    "geo_timezone": _ZONES,
 }
 
 # Pauses between views: ties, and gaps on both sides of the limits that reports use.

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -13,16 +12,11 @@ from clickmart.ingest.snapshot import RejectedMembersError, load_raw_snapshot
 from clickmart.sources.archives import unpack_bucket
 from clickmart.sources.bucket import Bucket
 from tests.compare import assert_rows
-from tests.exports import json_lines, messy_bucket, read_members, write_bucket, zipped
+from tests.exports import bucket_objects, json_lines, messy_bucket, read_members, write_bucket, zipped
 from tests.shops import uid
 from tests.stops import stopped_at
 
 
-def bucket_objects(data_dir: str) -> dict[str, bytes]:
-    rows = pq.read_table(Path(data_dir, "bucket_objects.parquet")).to_pylist()
-    return {row["object_key"]: row["content"] for row in rows}
-
-
 def geo_archive(*regions: str) -> bytes:
     return zipped(json_lines([{"click_id": uid(1), "geo_region_name": region} for region in regions]))
 
@@ -32,10 +26,8 @@ def test_archive_lines(spark, request, folder, warehouse):
     data_dir = request.getfixturevalue(folder)
     members = list(read_members(bucket_objects(data_dir)))
 
-    assert_rows(
-        queries.archive_lines(spark, data_dir, warehouse.root),
-        [(m.object_key, m.member_no, number, m.name, m.feed, line) for m in members for number, line in m.lines.items()],
-    )
+    lines = [(m.object_key, m.member_no, no, m.name, m.feed, line) for m in members for no, line in m.lines.items()]
+    assert_rows(queries.archive_lines(spark, data_dir, warehouse.root), lines)
     reported = warehouse.table("audit/unreadable_members", "object_key string, member_no bigint").read()
     assert_rows(reported, [(m.object_key, m.member_no) for m in members if m.status == "unreadable"])
 
@@ -90,7 +82,7 @@ def test_a_missing_source_is_not_an_empty_snapshot(spark, warehouse, tmp_path):
 
 def test_sharing_archives_among_tasks_changes_nothing(spark, tmp_path):
     bucket = Bucket.at(write_bucket(tmp_path, messy_bucket()).as_uri())
-    assert_rows(unpack_bucket(spark, bucket, bytes_per_task=150), unpack_bucket(spark, bucket))
+    assert_rows(unpack_bucket(spark, bucket, share_bytes=150), unpack_bucket(spark, bucket))
 
 
 def test_a_member_larger_than_a_batch_comes_through_whole(spark, tmp_path):

@@ -1,5 +1,6 @@
 """The warehouse jobs: what they store, and how they recover from a stop."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -78,6 +79,16 @@ def test_a_refresh_stops_at_the_first_failure_and_a_rerun_completes_it(spark, go
     assert_matches_sql(queries.refresh_marts(spark, messy_dir, warehouse.root), "refresh_marts", messy_dir)
 
 
+def test_a_mart_that_fails_to_compute_leaves_all_marts_as_they_were(spark, golden_dir, warehouse, monkeypatch):
+    def buyer_profile(shop: Clickstream):
+        raise MemoryError
+
+    monkeypatch.setitem(MARTS, "buyer_profile", replace(MARTS["buyer_profile"], build=buyer_profile))
+    with pytest.raises(MemoryError):
+        refresh.refresh_marts(warehouse, Clickstream.from_folder(spark, golden_dir), ["hourly_funnel", "buyer_profile"])
+    assert not MARTS["hourly_funnel"].table(warehouse).exists()
+
+
 def test_a_refresh_without_history_publishes_nothing(warehouse):
     with pytest.raises(FileNotFoundError):
         refresh.refresh_marts(warehouse)

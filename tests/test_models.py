@@ -95,9 +95,8 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 def scored_clicks(spark, data_dir: str) -> pd.DataFrame:
     columns = ["click_id", "converted", *propensity.FEATURES]
-    rows = select(
-        data_dir, f"SELECT {', '.join(columns)}, started_at < '2025-04-14' FROM clicks JOIN current_device USING (click_id)"
-    )
+    source = "clicks JOIN current_device USING (click_id)"
+    rows = select(data_dir, f"SELECT {', '.join(columns)}, started_at < '2025-04-14' FROM {source}")
     scores = queries.purchase_propensity(spark, data_dir).toPandas()
     clicks = pd.DataFrame(rows, columns=[*columns, "is_train"]).merge(scores)
     assert len(clicks) == len(rows) == len(scores)
@@ -188,8 +187,8 @@ def test_recommendations_beat_the_most_popular_products(spark, large_dir):
 
 
 def test_forecast_beats_the_mean_of_the_hour_of_day(spark, large_dir):
-    counts = connect(large_dir).execute(f"SELECT dt_hour, click_cnt FROM ({sql_definition('hourly_traffic_anomalies')})")
-    hours = pd.Series(dict(counts.fetchall())).sort_index()
+    counts = select(large_dir, f"SELECT dt_hour, click_cnt FROM ({sql_definition('hourly_traffic_anomalies')})")
+    hours = pd.Series(dict(counts)).sort_index()
     past, coming = hours[hours.index < "2025-04-21"], hours[hours.index >= "2025-04-21"]
 
     week = queries.hourly_traffic_forecast(spark, large_dir).toPandas().set_index("dt_hour").sort_index()

@@ -46,7 +46,8 @@ def test_with_next_equals_lead(timeline):
 def test_with_running_equals_a_plain_window(timeline, ordering, direction):
     value, so_far = F.col("value"), Window.partitionBy("key").orderBy(direction("time"), direction("id"))
     expected = timeline.withColumns({"total": F.sum(value).over(so_far), "low": F.min(value).over(so_far)})
-    assert_rows(with_running(timeline, ordering("key", "time", "id"), total=(F.sum, value), low=(F.min, value)), expected)
+    running = with_running(timeline, ordering("key", "time", "id"), total=(F.sum, value), low=(F.min, value))
+    assert_rows(running, expected)
 
 
 def test_with_sum_before_counts_across_partitions(spark, settings):
@@ -68,7 +69,8 @@ def test_merge_spans_joins_nested_touching_and_bridged_spans(spark):
     def span(start: float, end: float, hits: int) -> tuple:
         return "key", START + timedelta(minutes=start), START + timedelta(minutes=end), hits
 
-    spans = [span(0, 200, 9), span(40, 50, 2), span(230, 230, 1), span(260.1, 261, 2), span(320, 320, 1), span(290, 290, 1)]
+    spans = [span(0, 200, 9), span(40, 50, 2), span(230, 230, 1)]
+    spans += [span(260.1, 261, 2), span(320, 320, 1), span(290, 290, 1)]
     rows = spark.createDataFrame(spans, "key string, started_at timestamp_ntz, ended_at timestamp_ntz, hit_cnt bigint")
     assert_rows(merge_spans(rows, "key", timedelta(minutes=30)), [span(0, 230, 12), span(260.1, 320, 4)])
 
@@ -77,7 +79,8 @@ def test_repeated_pairs_are_exact_with_several_huge_baskets(spark):
     chance = random.Random(0)
     sizes = [60, 45, 45, *(chance.randint(1, 5) for _ in range(80))]
     baskets = [sorted(chance.sample(range(70), size)) for size in sizes]
-    rows = spark.createDataFrame([(no, item) for no, items in enumerate(baskets) for item in items], "basket int, item int")
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    rows = spark.createDataFrame(contents, "basket int, item int")
 
     items = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
@@ -109,12 +112,13 @@ def test_solve_walk_equals_a_dense_solution(spark, block_size):
     weights *= 0.3 / weights.sum(axis=1).max()
     constants = chance.random((2, 30))
     links = [(str(a), str(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
-    known = [(str(system), str(state), float(value)) for (system, state), value in np.ndenumerate(constants)]
 
-    solved = solve_walk(spark.createDataFrame(links, LINKS), spark.createDataFrame(known, CONSTANTS), block_size)
+    def as_rows(values: np.ndarray) -> list[tuple]:
+        return [(str(system), str(state), float(value)) for (system, state), value in np.ndenumerate(values)]
 
-    expected = np.linalg.solve(np.eye(30) - weights, constants.T).T
-    assert_rows(solved, [(str(system), str(state), float(value)) for (system, state), value in np.ndenumerate(expected)])
+    known = spark.createDataFrame(as_rows(constants), CONSTANTS)
+    solved = solve_walk(spark.createDataFrame(links, LINKS), known, block_size)
+    assert_rows(solved, as_rows(np.linalg.solve(np.eye(30) - weights, constants.T).T))
 
 
 def test_solve_walk_settles_sticky_loops_and_long_chains(spark):

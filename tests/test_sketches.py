@@ -26,7 +26,8 @@ def about(count: int):
 
 
 def test_user_shares(spark, data_dir):
-    exact = dict(select(data_dir, f"SELECT utm_source, count(DISTINCT user_custom_id) FROM {VISITS} GROUP BY ROLLUP (1)"))
+    statement = f"SELECT utm_source, count(DISTINCT user_custom_id) FROM {VISITS} GROUP BY ROLLUP (utm_source)"
+    exact = dict(select(data_dir, statement))
     total = exact.pop(None)
     rows = queries.approx_user_share_by_source(spark, data_dir).collect()
     assert {row.utm_source: row.user_cnt for row in rows} == {source: about(count) for source, count in exact.items()}
@@ -100,8 +101,8 @@ def test_time_to_purchase(spark, data_dir):
 
 
 def test_fingerprints_are_equal_exactly_for_equal_rows(spark, data_dir):
-    rows = select(data_dir, f", {sql_definition('keyed_rows')} SELECT feed, load_id, row_seq, record_key, state FROM keyed_rows")
-    states = {row[:4]: row[4] for row in rows}
+    statement = f", {sql_definition('keyed_rows')} SELECT feed, load_id, row_seq, record_key, state FROM keyed_rows"
+    states = {row[:4]: row[4] for row in select(data_dir, statement)}
     hashes = queries.row_fingerprints(spark, data_dir).collect()
     assert sorted(row[:4] for row in hashes) == sorted(states)
     matches = {(states[row[:4]], row.row_hash) for row in hashes}

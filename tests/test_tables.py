@@ -53,7 +53,7 @@ def test_partitions_are_replaced_and_emptied_one_by_one(spark, warehouse):
 
 
 def test_a_scratch_folder_lies_in_the_shared_folder_and_goes_away(spark):
-    with Scratch.temporary(spark) as scratch:
+    with Scratch(spark) as scratch:
         assert scratch.path.startswith(shared_folder(spark))
         assert ids(scratch.stage(spark.range(2))) == [0, 1]
         assert scratch.names()
