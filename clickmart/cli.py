@@ -13,7 +13,8 @@ from clickmart.ingest.snapshot import load_raw_snapshot
 from clickmart.jobs import history, incremental, refresh
 from clickmart.plans.marts import MARTS
 from clickmart.session import build_session
-from clickmart.sources.inputs import folder_feeds, stream_input, streamed_feeds
+from clickmart.sources.bucket import stream_bucket
+from clickmart.sources.inputs import folder_feeds, streamed_feeds
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming import landing, traffic, views
 from clickmart.streaming.batches import await_all
@@ -70,19 +71,19 @@ def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a streaming job on the files that land in a data folder."""
+    """Run a streaming job on what lands in a data folder or, for archives, in the bucket."""
     streams = streamed_feeds(warehouse.spark, args.data, args.files_per_batch)
     if args.job == "history":
         await_all(*landing.start_history(warehouse, streams, args.every))
     elif args.job == "archives":
-        objects = stream_input(warehouse.spark, args.data, "bucket_objects", args.files_per_batch)
+        objects = stream_bucket(warehouse.spark, args.data, args.files_per_batch)
         await_all(landing.start_archive_ingest(warehouse, objects, args.every))
     else:
         await_all(_FEED_STREAMS[args.job](warehouse, streams, args.every))
 
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a query on a data folder, and show or save its result."""
+    """Run a query on a data folder or a warehouse, and show or save its result."""
     query = QUERIES[args.name]
     stores = "warehouse_dir" in inspect.signature(query).parameters
     result = query(warehouse.spark, args.data, warehouse.root) if stores else query(warehouse.spark, args.data)
@@ -112,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 
     importing, stream, query = add(_import), add(_stream), add(_query, needs_warehouse=False)
     for options in (importing, stream, query):
-        options.add_argument("--data", required=True, help="the folder of <table>.parquet inputs")
+        options.add_argument("--data", required=True, help="the folder to read")
     stream.add_argument("job", choices=["history", "archives", *_FEED_STREAMS])
     stream.add_argument("--every", help='keep running, with a batch this often, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int, help="the most files of one table in a batch")

@@ -55,5 +55,10 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 
 def period_no(time: Column, length: timedelta) -> Column:
-    """Which period of the given length `time` lies in. The number never falls as time goes on."""
-    return F.floor(seconds_between(moment(EPOCH), time) / length.total_seconds())
+    """Which period of the given length `time` lies in. Periods count from the year 1, so none is negative."""
+    return F.floor(seconds_between(moment(datetime.min), time) / length.total_seconds())
+
+
+def period_start(number: Column, length: timedelta) -> Column:
+    """The inverse of `period_no`."""
+    return moment(datetime.min) + F.lit(length) * number

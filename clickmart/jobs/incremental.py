@@ -1,12 +1,18 @@
 """A mart that is kept up to date load by load, instead of being published anew."""
 
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.feeds import BROWSER, DEVICE, LOCATION
 from clickmart.functions.numbers import sums
+from clickmart.operators.joins import lookup
+from clickmart.operators.relational import union_all
 from clickmart.plans.clickstream import Clickstream
 from clickmart.plans.restatements import purchase_changes
 from clickmart.session import materialize
+from clickmart.sources.folders import Scratch
 from clickmart.sources.tables import StoredTable
 from clickmart.sources.warehouse import Warehouse, load_tag, tagged_load
 
@@ -28,29 +34,53 @@ def last_applied_load(warehouse: Warehouse) -> int | None:
 def apply_new_loads(warehouse: Warehouse, shop: Clickstream | None = None) -> list[int]:
     """Apply, in order, each load of `shop` that the mart lacks, and return their numbers.
 
-    One pass finds what all of them change, so catching up costs little more than a single load. Each then
-    rewrites only the dates on which a figure moves. Run it once a load has reached all history tables.
+    One pass over the clicks that they touch finds what all of them change, so catching up costs little more than
+    a single load. Each then rewrites only the dates on which a figure moves. `shop` is by default the warehouse's
+    own history. Run this only once a load has reached all of its tables.
     """
     shop = shop or Clickstream(warehouse.read_history)
-    mart = daily_campaign_purchases(warehouse)
     applied = last_applied_load(warehouse)
     pending = [load_id for load_id in shop.load_ids(BROWSER, LOCATION, DEVICE) if applied is None or load_id > applied]
     if not pending:
         return []
 
-    changes = purchase_changes(shop, _GROUP, base_load=pending[0] - 1, needs_device=True)
-    changes = materialize(changes.where(F.col("load_id") >= pending[0]))
+    with Scratch(warehouse.spark) as scratch:
+        touched = shop if applied is None else _touched_clicks(shop, applied, scratch)
+        changes = purchase_changes(touched, _GROUP, base_load=pending[0] - 1, needs_device=True)
+        changes = materialize(changes.where(F.col("load_id") >= pending[0]))
+
     affected_dates = dict(changes.groupBy("load_id").agg(F.collect_set("event_date")).collect())  # loads times days
     for load_id in pending:
-        dates = affected_dates.get(load_id, [])
-        updated = (
-            changes.where(F.col("load_id") == load_id)
-            .select(*_GROUP, F.col("weight").alias("user_buy_cnt"))
-            .unionByName(mart.read(dates))
-            .repartition(warehouse.spark.sparkContext.defaultParallelism, "event_date")
-            .groupBy(*_GROUP)
-            .agg(*sums("user_buy_cnt"))
-            .where(F.col("user_buy_cnt") != 0)
-        )
-        mart.replace_partitions(updated, dates, load_tag(load_id))
+        _apply(daily_campaign_purchases(warehouse), changes, load_id, affected_dates.get(load_id, []))
     return pending
+
+
+def _touched_clicks(shop: Clickstream, since: int, scratch: Scratch) -> Clickstream:
+    """The whole history of just those clicks whose purchases a load after `since` can have changed.
+
+    These are the clicks with a new device row, and those that a newly delivered event has ever belonged to.
+    """
+    is_new = F.col("load_id") > since
+    browser, location, device = map(shop.history, (BROWSER, LOCATION, DEVICE))
+
+    def keys(name: str, *parts: DataFrame) -> DataFrame:
+        return scratch.stage(union_all(part.select(name) for part in parts).distinct())
+
+    new_events = keys("event_id", browser.where(is_new), location.where(is_new))
+    clicks = keys("click_id", lookup(browser, new_events, "event_id", "left_semi"), device.where(is_new))
+    events = keys("event_id", lookup(browser, clicks, "click_id", "left_semi"))
+    wanted = {"event_id": events, "click_id": clicks}
+    return Clickstream(lambda feed: lookup(shop.history(feed), wanted[feed.key], feed.key, "left_semi"))
+
+
+def _apply(mart: StoredTable, changes: DataFrame, load_id: int, dates: list[date]) -> None:
+    updated = (
+        changes.where(F.col("load_id") == load_id)
+        .select(*_GROUP, F.col("weight").alias("user_buy_cnt"))
+        .unionByName(mart.read(dates))
+        .repartition(mart.spark.sparkContext.defaultParallelism, "event_date")  # one file per date
+        .groupBy(*_GROUP)
+        .agg(*sums("user_buy_cnt"))
+        .where(F.col("user_buy_cnt") != 0)
+    )
+    mart.replace_partitions(updated, dates, load_tag(load_id))

@@ -1,7 +1,7 @@
 """The source bucket: a folder tree into which the tracker drops its archives.
 
-It is read through Arrow's file systems and not as `binaryFile`, which silently skips empty files and names
-that start with `_` or `.`, holds each file in memory whole, and fails on files above 2 GiB.
+A snapshot is read through Arrow's file systems and not as `binaryFile`, which silently skips empty files and
+names that start with `_` or `.`, holds each file in memory whole, and fails on files above 2 GiB.
 """
 
 import os
@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.sources.folders import Folder
+from clickmart.sources.inputs import landing_files
+
 _LISTING_SCHEMA = "object_key string, size bigint, is_folder boolean"
 _LISTING = pa.schema([("object_key", pa.string()), ("size", pa.int64()), ("is_folder", pa.bool_())])
 
@@ -86,3 +89,14 @@ class Bucket:
             }
             for info in self.files.get_file_info(fs.FileSelector(self.path(folder_key).rstrip("/")))
         ]
+
+
+def stream_bucket(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that land under the Hadoop path `root`, as a stream of `object_key` and `content`.
+
+    This does use `binaryFile`, so an upload can hide under a name that starts with `_` or `.` until it is whole.
+    """
+    folder = Folder(spark, root).uri
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = landing_files(spark, schema, files_per_batch).load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(f"substring(path, {len(folder) + 2}) AS object_key", "content")

@@ -11,10 +11,16 @@ class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in the full form that Spark reports for the files in it."""
+        return self._files.makeQualified(self._locate("")).toString().rstrip("/")
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
@@ -40,11 +46,14 @@ class Scratch(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, fresh_folder(spark, "scratch"))
+        self._catalog_names = []
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *failure) -> None:
+        for name in self._catalog_names:
+            self.spark.sql(f"DROP TABLE {name}")
         self._files.delete(self._locate(""), True)
 
     def stage(self, rows: DataFrame) -> DataFrame:
@@ -54,4 +63,12 @@ class Scratch(Folder):
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def stage_bucketed(self, rows: DataFrame, key: str, bucket_cnt: int) -> DataFrame:
+        """Like `stage`, as one sorted file per bucket. Spark knows of buckets only through a catalog entry."""
+        name = f"clickmart_scratch_{uuid.uuid4().hex}"
+        writer = rows.repartition(bucket_cnt, key).write.bucketBy(bucket_cnt, key).sortBy(key)
+        writer.saveAsTable(name, format="parquet", path=f"{self.uri}/{name}")
+        self._catalog_names.append(name)
+        return self.spark.table(name)

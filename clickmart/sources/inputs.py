@@ -1,11 +1,16 @@
-"""A data folder: one Parquet file or folder per input table, named `<table>.parquet`."""
+"""A data folder: one Parquet file or folder per input table, named `<table>.parquet`.
+
+For batch queries a warehouse folder serves as well, with its history as the feeds and its register as `load_runs`.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from clickmart.feeds import FEEDS, Feed
-from clickmart.sources.warehouse import Load
+from clickmart.sources.folders import Folder
+from clickmart.sources.warehouse import Load, Warehouse
 
 SCHEMAS = {feed.name: feed.raw_schema for feed in FEEDS} | {
     "load_runs": "load_id bigint, loaded_at timestamp_ntz",
@@ -19,16 +24,23 @@ FeedReader = Callable[[Feed], DataFrame]
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the tables in `SCHEMAS`, with its fixed schema."""
+    folder = Folder(spark, data_dir)
+    stored = f"audit/{table}" if table == "load_runs" else f"history/{table}"
+    if not folder.has(f"{table}.parquet") and folder.has(stored):
+        return Warehouse(spark, data_dir).table(stored, SCHEMAS[table]).read()
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def landing_files(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark skips those a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """An input table as a stream of the files that land in it."""
     # A stream rejects the path of a single file, but accepts a pattern that matches only that file or folder.
-    return reader.parquet(f"{data_dir}/{table}.{{parquet}}")
+    return landing_files(spark, SCHEMAS[table], files_per_batch).parquet(f"{data_dir}/{table}.{{parquet}}")
 
 
 def folder_feeds(spark: SparkSession, data_dir: str) -> FeedReader:

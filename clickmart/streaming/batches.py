@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.numbers import sums
 from clickmart.session import is_local
+from clickmart.sources.folders import Scratch
 from clickmart.sources.tables import StoredTable
 
 # State is never expired, so it has to live on disk and be checkpointed by its changes, not kept on the heap.
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # How many batches a large table collects before they are folded into it.
@@ -42,19 +44,16 @@ def start_stateful_batches(
 ) -> StreamingQuery:
     """`start_batches` for a stream that aggregates. `store` gets the groups that the batch touched."""
 
-    def store_cached(rows: DataFrame, tag: str) -> None:
-        # State advances only when the batch is read in full, which `store` does not do for a replayed one.
-        try:
-            rows.persist().count()
-            store(rows, tag)
-        finally:
-            rows.unpersist()
+    def store_staged(rows: DataFrame, tag: str) -> None:
+        # Reading the batch is what advances the state, so it must happen exactly once, whatever `store` does.
+        with Scratch(stream.sparkSession) as scratch:
+            store(scratch.stage(rows), tag)
 
     spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
     if is_local(spark):  # Each partition opens a store of its own, and Spark's default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _unless_set(spark, settings):
-        return start_batches(stream, store_cached, checkpoint, every)
+        return start_batches(stream, store_staged, checkpoint, every)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.feeds import BROWSER
+from clickmart.functions.times import period_no, period_start
 from clickmart.operators.sequences import merge_spans
 from clickmart.sources.inputs import FeedReader
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming.batches import LiveTable, first_sightings, start_stateful_batches, summed
 
-WINDOW_LENGTH = "1 hour"
-WINDOW_SLIDE = "15 minutes"
+WINDOW_LENGTH = timedelta(hours=1)
+WINDOW_SLIDE = timedelta(minutes=15)
 MAX_IDLE = timedelta(minutes=30)
 
+_WINDOWS_PER_ENTRY = 12
+
 
 def live_activity(warehouse: Warehouse) -> LiveTable:
     """The exact numbers of distinct events and clicks per sliding window and browser."""
@@ -27,21 +30,41 @@ def live_activity(warehouse: Warehouse) -> LiveTable:
 def start_active_clicks(warehouse: Warehouse, streams: FeedReader, every: str | None = None) -> StreamingQuery:
     """Keep `live_activity` up to date.
 
-    An id adds 1 to a window when it is first seen there. State has one small entry per id and window, spread
-    over all tasks, where a set of ids per window would put the leading browser's whole hour into one.
+    An id adds 1 to a window when it is first seen there. State is kept per id and so is spread over all tasks,
+    where a set of ids per window would put the leading browser's whole hour into one.
     """
     activity = live_activity(warehouse)
-    sightings = (
-        _hits(streams)
-        .withColumn("window_start", F.window("event_timestamp", WINDOW_LENGTH, WINDOW_SLIDE)["start"])
-        .select("window_start", "browser_name", F.posexplode(F.array("event_id", "click_id")).alias("kind", "id"))
-    )
+    ids = _hits(streams).unpivot(["browser_name", "event_timestamp"], ["event_id", "click_id"], "kind", "id")
 
     def store(new: DataFrame, tag: str) -> None:
-        counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(["event_cnt", "click_cnt"])]
+        counts = [F.count_if(F.col("kind") == f"{kind}_id").alias(f"{kind}_cnt") for kind in ("event", "click")]
         activity.apply(new.groupBy("window_start", "browser_name").agg(*counts), tag)
 
-    return start_stateful_batches(first_sightings(sightings), store, warehouse.checkpoint("active_clicks"), every)
+    return start_stateful_batches(_newly_entered_windows(ids), store, warehouse.checkpoint("active_clicks"), every)
+
+
+def _newly_entered_windows(ids: DataFrame) -> DataFrame:
+    """The `first_sightings` of ids in windows, with consecutive windows sharing a state entry.
+
+    A hit lies in four windows, and this way mostly costs one visit to the state store instead of four.
+    """
+    newest, oldest = F.col("newest"), F.col("newest") - (WINDOW_LENGTH // WINDOW_SLIDE - 1)
+    bases = F.sequence(oldest - oldest % _WINDOWS_PER_ENTRY, newest, F.lit(_WINDOWS_PER_ENTRY))
+    first_seen = [
+        F.min(F.when((F.col("base") + offset).between(oldest, newest), F.col("batch_time")))
+        for offset in range(_WINDOWS_PER_ENTRY)
+    ]
+    return (
+        ids.withColumn("newest", period_no(F.col("event_timestamp"), WINDOW_SLIDE))
+        .withColumn("batch_time", F.current_timestamp())
+        .withColumn("base", F.explode(bases))
+        .groupBy("browser_name", "kind", "id", "base")
+        .agg(F.array(*[time == F.max("batch_time") for time in first_seen]).alias("are_new"))
+        .select("browser_name", "kind", "base", F.posexplode("are_new").alias("offset", "is_new"))
+        .where("is_new")
+        .withColumn("window_start", period_start(F.col("base") + F.col("offset"), WINDOW_SLIDE))
+        .select("window_start", "browser_name", "kind")
+    )
 
 
 def live_visits(warehouse: Warehouse) -> LiveTable:

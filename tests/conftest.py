@@ -6,25 +6,14 @@ from pathlib import Path
 import pytest
 
 from clickmart.plans.clickstream import Clickstream
-from clickmart.session import build_session
 from clickmart.sources.warehouse import Warehouse
 from tests import shops
+from tests.sessions import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving shows up any result that depends on the session's zone.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,16 @@
 """The command line, from an empty folder to published marts."""
 
+import os
+import time
+
 import pytest
 
 from clickmart.catalog import QUERIES
 from clickmart.cli import main
-from clickmart.feeds import FEEDS
+from clickmart.feeds import FEEDS, GEO
 from clickmart.jobs.incremental import daily_campaign_purchases
 from clickmart.jobs.refresh import published_marts
+from clickmart.streaming.landing import landed_rows
 from clickmart.streaming.traffic import live_visits
 from tests.compare import assert_matches_sql
 from tests.exports import json_lines, write_bucket, zipped
@@ -21,7 +25,9 @@ def test_the_jobs_one_by_one(warehouse, golden_dir, tmp_path):
     steps = [["load", "--source", source], ["init"], ["append"], ["compact"], ["update"]]
     for step in [*steps, ["refresh", "--marts", "buyer_profile"]]:
         main([*step, "--warehouse", warehouse.root])
+    main(["query", "lead_ratio", "--data", warehouse.root, "--output", str(tmp_path / "result")])
 
+    assert_matches_sql(warehouse.spark.read.parquet(str(tmp_path / "result")), "lead_ratio", golden_dir)
     marts = published_marts(warehouse)
     assert_matches_sql(marts["buyer_profile"], "buyer_profile", golden_dir)
     assert marts["hourly_funnel"].isEmpty()
@@ -36,9 +42,18 @@ def test_a_stream_in_small_batches(warehouse, tmp_path):
     assert_matches_sql(live_visits(warehouse).read(), "stream_click_visits", data_dir)
 
 
-def test_a_query_is_saved(spark, golden_dir, tmp_path):
-    main(["query", "lead_ratio", "--data", golden_dir, "--output", str(tmp_path / "result")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), "lead_ratio", golden_dir)
+def test_archives_are_streamed_from_a_folder_however_old_they_are(warehouse, tmp_path):
+    keys = ["a b/é%20/geo_events.jsonl.zip", "geo_events.jsonl.zip"]
+    for key, modified in zip(keys, (time.time(), 1)):
+        os.utime(write_bucket(tmp_path / "bucket", {key: zipped("{}")}) / key, (modified, modified))
+        main(["stream", "archives", "--data", str(tmp_path / "bucket"), "--warehouse", warehouse.root])
+    assert sorted(row.object_key for row in landed_rows(warehouse, GEO).read().collect()) == keys
+
+
+def test_a_query_is_stored_and_shown(warehouse, golden_dir, capsys):
+    main(["query", "top_purchase_pages", "--data", golden_dir, "--warehouse", warehouse.root])
+    assert "/product_a" in capsys.readouterr().out
+    assert_matches_sql(published_marts(warehouse)["top_purchase_pages"], "top_purchase_pages", golden_dir)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

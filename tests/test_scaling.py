@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from clickmart.operators.joins import lookup, salted_lookup
 from clickmart.operators.sequences import Ordering, with_running
 from clickmart.plans import marts
+from clickmart.plans.bucketed import BucketedClickstream
 from clickmart.plans.clickstream import Clickstream
-from tests.compare import assert_rows
+from clickmart.sources.folders import Scratch
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(autouse=True)
@@ -43,7 +45,7 @@ def busiest_share(rows: DataFrame) -> float:
 
 def test_the_funnel_reads_few_columns_and_shuffles_each_feed_once(spark, small_dir, final_plan):
     plan = final_plan(marts.hourly_funnel(Clickstream.from_folder(spark, small_dir)))
-    scanned = set(re.findall(r"(\w+)#", "".join(re.findall(r"FileScan parquet \[(.*?)\]", plan)).replace("L", ",")))
+    scanned = set(re.findall(r"(\w+)#", ",".join(re.findall(r"FileScan parquet \[(.*?)\]", plan))))
     assert scanned == {"event_id", "event_timestamp", "page_url_path", "load_id", "row_seq"}
     assert plan.count("Exchange hashpartitioning(event_id") == 2
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2
@@ -59,6 +61,14 @@ def test_purchase_marts_scan_each_feed_once_and_stay_in_the_jvm(spark, small_dir
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_a_bucketed_clickstream_joins_views_without_a_shuffle(spark, messy_dir, final_plan):
+    with Scratch(spark) as scratch:
+        shop = BucketedClickstream(Clickstream.from_folder(spark, messy_dir), scratch, bucket_cnt=8)
+        assert "Exchange" not in final_plan(shop.views)
+        assert_matches_sql(marts.buyer_profile(shop), "buyer_profile", messy_dir)
+    assert spark.catalog.listTables() == []
+
+
 def test_spark_splits_the_hot_key_of_a_lookup_but_not_of_a_plain_join(skewed, settings, final_plan):
     settings(
         {
