@@ -19,7 +19,7 @@ def hourly_traffic_forecast(shop: Clickstream, start: date, hours: int = 168) ->
     """The distinct clicks in each of the `hours` from `start`: as they came, and as earlier days predict them.
 
     The forecast is what is usual on that weekday, times how recent days compare with their usual, times the
-    hour's share of a day. The first two are medians, so one outage or campaign does not carry over.
+    hour's mean share of a day. The first two are medians, so one outage or campaign does not carry over.
     """
     calendar = {"day": F.to_date("dt_hour"), "weekday": F.weekday("dt_hour"), "hour": F.hour("dt_hour")}
     observed = materialize(hourly_clicks(shop))
@@ -33,7 +33,7 @@ def hourly_traffic_forecast(shop: Clickstream, start: date, hours: int = 168) ->
     recent_days = days.orderBy(F.desc("day")).limit(_RECENT_DAYS)
     level = recent_days.agg(F.median(ratio("total", "usual"))).scalar()
     usual_day = F.coalesce("usual", days.agg(F.median("total")).scalar())
-    hour_share = ratio("hour_total", days.agg(F.sum("total")).scalar())
+    hour_shares = past.join(days, "day").groupBy("hour").agg(F.avg(ratio("click_cnt", "total")).alias("hour_share"))
 
     coming = observed.sparkSession.range(hours, numPartitions=1)
     return (
@@ -41,7 +41,7 @@ def hourly_traffic_forecast(shop: Clickstream, start: date, hours: int = 168) ->
         .withColumns(calendar)
         .join(observed, "dt_hour", "left")
         .join(days.select("weekday", "usual").distinct(), "weekday", "left")
-        .join(past.groupBy("hour").agg(F.sum("click_cnt").alias("hour_total")), "hour", "left")
-        .select("dt_hour", "click_cnt", (level * usual_day * hour_share).alias("forecast"))
+        .join(hour_shares, "hour", "left")
+        .select("dt_hour", "click_cnt", (level * usual_day * F.col("hour_share")).alias("forecast"))
         .fillna(0)
     )

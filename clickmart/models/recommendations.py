@@ -38,34 +38,27 @@ def product_recommendations(
 
     popular = seen.groupBy("page_url_path").count().orderBy(F.desc("count"), "page_url_path")
     seeds = [row.page_url_path for row in popular.head(tastes)] or [""]
-    pull = F.transform(F.lit(seeds), lambda seed: F.array_contains("products", seed).cast("double") + _BASE_PULL)
-    users = seen.groupBy("user_custom_id").agg(_products()).withColumn("pull", pull)
+    seed_no = F.array_position(F.lit(seeds), F.col("page_url_path")) - 1
+    pull = _by_taste(f"count_if(seed_no = {{}}) + {_BASE_PULL}D", len(seeds)).alias("pull")
+    users = seen.withColumn("seed_no", seed_no).groupBy("user_custom_id").agg(F.count("*").alias("seen_cnt"), pull)
     for _ in range(steps):
-        chances = _fit_tastes(users, len(seeds))
+        chances = _fit_tastes(seen, users, len(seeds))
         users = _fit_users(seen, chances, len(seeds))
     return _best_unseen(users, chances, seen, picks)
 
 
-def _products() -> Column:
-    """A user's distinct products, of which there are no more than the catalogue holds."""
-    return F.collect_list("page_url_path").alias("products")
+def _by_taste(aggregate: str, tastes: int) -> Column:
+    """An array of one SQL `aggregate` per taste, in which `{}` stands for the number of the taste."""
+    return F.expr(f"array({', '.join(aggregate.format(taste) for taste in range(tastes))})")
 
 
-def _sum_by_taste(term: str, tastes: int) -> Column:
-    """The array of the sums of `term`, in which `{}` stands for the number of the taste."""
-    return F.expr(f"array({', '.join(f'sum({term.format(taste)})' for taste in range(tastes))})")
-
-
-def _fit_tastes(users: DataFrame, tastes: int) -> DataFrame:
+def _fit_tastes(seen: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
     """Each product's `chance` under each taste. A user weighs only the root of their products, to tame robots."""
     total_pull = F.aggregate("pull", F.lit(0.0), lambda total, pull: total + pull)
-    weighed = users.withColumns({"weight": 1 / F.sqrt(F.size("products")), "total": total_pull})
-    masses = materialize(
-        weighed.withColumn("page_url_path", F.explode("products"))
-        .groupBy("page_url_path")
-        .agg(_sum_by_taste(f"weight * (pull[{{}}] / total + {_SMOOTHING / tastes}D)", tastes).alias("mass"))
-    )
-    totals = masses.agg(_sum_by_taste("mass[{}]", tastes)).first()[0]
+    pulls = users.select("user_custom_id", "seen_cnt", "pull", total_pull.alias("total"))
+    mass = _by_taste(f"sum((pull[{{}}] / total + {_SMOOTHING / tastes}D) / sqrt(seen_cnt))", tastes)
+    masses = materialize(lookup(seen, pulls, "user_custom_id").groupBy("page_url_path").agg(mass.alias("mass")))
+    totals = masses.agg(_by_taste("sum(mass[{}])", tastes)).first()[0]
     chance = F.zip_with("mass", F.lit(totals).cast("array<double>"), lambda mass, total: mass / total)
     return masses.select("page_url_path", chance.alias("chance"))
 
@@ -75,7 +68,7 @@ def _fit_users(seen: DataFrame, chances: DataFrame, tastes: int) -> DataFrame:
     return (
         lookup(seen, chances, "page_url_path")
         .groupBy("user_custom_id")
-        .agg(_products(), _sum_by_taste("ln(chance[{}])", tastes).alias("fit"))
+        .agg(F.count("*").alias("seen_cnt"), _by_taste("sum(ln(chance[{}]))", tastes).alias("fit"))
         .withColumn("pull", F.transform("fit", lambda fit: F.exp(fit - F.array_max("fit"))))
     )
 
@@ -88,7 +81,7 @@ def _best_unseen(users: DataFrame, chances: DataFrame, seen: DataFrame, picks: i
     wanted = users.select(
         "user_custom_id",
         (F.array_position("fit", F.array_max("fit")) - 1).cast("int").alias("taste"),
-        F.explode(F.sequence(F.lit(1), F.size("products") + picks)).alias("place"),
+        F.explode(F.sequence(F.lit(1), F.col("seen_cnt") + picks)).alias("place"),
     )
     unseen = lookup(wanted, rankings, ["taste", "place"]).join(seen, ["user_custom_id", "page_url_path"], "left_anti")
     best = top_per_group(unseen, ["user_custom_id"], ["place"], picks, "pick_no")

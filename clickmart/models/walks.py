@@ -7,7 +7,7 @@ from clickmart.functions.numbers import ratio
 from clickmart.functions.pages import CONFIRMATION
 from clickmart.operators.joins import lookup
 from clickmart.operators.linear import solve_walk
-from clickmart.operators.sequences import Ordering, with_next
+from clickmart.operators.sequences import with_next
 from clickmart.plans.clickstream import Clickstream
 from clickmart.plans.sessions import page_moves
 from clickmart.session import materialize
@@ -84,9 +84,9 @@ def source_removal_effect(shop: Clickstream) -> DataFrame:
 def _journey_steps(shop: Clickstream) -> DataFrame:
     """How often a click from the source `state` is followed by one from `next`, which is null at a journey's end."""
     clicks = shop.clicks("utm_source").join(shop.users, "click_id")
-    by_user = Ordering.in_time("user_custom_id", "started_at", "first_event_id")
+    clicks = materialize(clicks.select("user_custom_id", "started_at", "first_event_id", "utm_source", "converted"))
     return materialize(
-        with_next(clicks, by_user, "next", F.col("utm_source"))
+        with_next(clicks, "user_custom_id", ["started_at", "first_event_id"], "next", F.col("utm_source"))
         .groupBy(F.col("utm_source").alias("state"), F.when(~F.col("converted"), F.col("next")).alias("next"))
         .agg(F.count("*").alias("step_cnt"), F.count_if("converted").alias("won_cnt"))
     )

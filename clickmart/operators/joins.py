@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.session import shuffle_partitions
+
 # A key is hot if it holds one in this many rows, so there can be no more hot keys than that.
 _HOT_ONE_IN = 100
 _SALTS_PER_PARTITION = 8
@@ -43,7 +45,7 @@ def salted_lookup(
     if not hot_hashes:
         return lookup(facts, dimension, on, how)
 
-    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     salt_cnt = f"if({key_hash} IN ({', '.join(map(str, hot_hashes))}), {salts}, 1)"
     one_route = F.expr(f"{key_hash} ^ pmod(xxhash64({', '.join(spread_by)}), {salt_cnt})")
     every_route = F.expr(f"{key_hash} ^ _salt")

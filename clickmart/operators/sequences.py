@@ -1,92 +1,104 @@
 """Order-dependent work within a key, such as "the next page of this click", for keys of any size.
 
-A plain window sorts all rows of a key in one task, and a robot's click can hold a third of all events.
-Here each key's rows are cut into consecutive slices that are worked on apart. Only one or two rows per
-slice then meet in one task, to carry results over the borders.
+A plain window sorts all rows of a key in one task, and a robot's click can hold a third of all events. Here a
+sample of the rows serves as cuts. A large key catches many of them, however its rows are spread over time, and
+falls into slices that are worked on apart. One extra row per slice carries the result over each cut.
+
+These operators read their input several times, so materialize it unless it is cheap.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickmart.functions.times import period_no
-from clickmart.session import materialize
+from clickmart.session import materialize, shuffle_partitions
 
-SLICE_LENGTH = timedelta(minutes=30)
+_CUTS_PER_PARTITION = 16
+_MAX_CUTS = 30_000
+_MAX_CUT_SHARE = 0.1
 
 Combine = Callable[[str], Column]
 
 
-@dataclass(frozen=True)
-class Ordering:
-    """Rows of equal `keys` in ascending `order`. `slice_no` must never fall along that order."""
-
-    keys: Sequence[str]
-    order: Sequence[Column | str]
-    slice_no: Column
-
-    @classmethod
-    def in_time(cls, key: str, time: str, *ties: str) -> "Ordering":
-        """Each key's rows from the earliest to the latest."""
-        return cls([key], [time, *ties], period_no(F.col(time), SLICE_LENGTH))
-
-    @classmethod
-    def back_in_time(cls, key: str, time: str, *ties: str) -> "Ordering":
-        """The exact reverse of `in_time`."""
-        return cls([key], [F.desc(name) for name in (time, *ties)], -period_no(F.col(time), SLICE_LENGTH))
-
-
-def with_next(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
-    """Add the column `name`: the `value` of the key's next row, null for its last."""
-    in_slice = Window.partitionBy(*ordering.keys, "_slice").orderBy(*ordering.order)
-    marked = rows.withColumns({"_slice": ordering.slice_no, "_own": F.struct(value.alias("value"))}).withColumns(
-        {"_next": F.lead("_own").over(in_slice), "_place": F.row_number().over(in_slice)}
+def with_next(rows: DataFrame, key: str, order: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Add the column `name`: the `value` of the key's next row in `order`, null for its last."""
+    sliced = _with_slices(rows, key, order).withColumn("_own", value)
+    first_of_next_slice = F.lead("_own").over(Window.partitionBy(key).orderBy("_slice"))
+    carried = (
+        sliced.where("_is_cut")
+        .groupBy(key, "_slice")
+        .agg(F.min_by("_own", F.struct(*order)).alias("_own"))
+        .withColumns({"_own": first_of_next_slice, "_carried": F.lit(True)})
+    )
+    in_slice = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_first("_carried"), *order)
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, F.lead("_own").over(in_slice))
+        .where(F.col("_carried").isNull())
+        .select(*rows.columns, name)
     )
-    opens_slice, closes_slice = F.col("_place") == 1, F.col("_next").isNull()
-
-    borders = marked.where(opens_slice | closes_slice)
-    in_key = Window.partitionBy(*ordering.keys).orderBy("_slice", "_place")
-    bridged = borders.withColumn(name, F.lead("_own").over(in_key)["value"]).where(closes_slice)
-    inner = marked.where(~closes_slice).withColumn(name, F.col("_next.value"))
-    return inner.unionByName(bridged).select(*rows.columns, name)
 
 
-def with_running(rows: DataFrame, ordering: Ordering, **totals: tuple[Combine, Column]) -> DataFrame:
-    """Add running aggregates over each key's rows, up to and including the row itself.
+def with_running(
+    rows: DataFrame, key: str, order: Sequence[str], backwards: bool = False, **totals: tuple[Combine, Column]
+) -> DataFrame:
+    """Add running aggregates over each key's rows in `order` (nulls first) or its reverse, the row itself included.
 
     A total is given as `name=(combine, value)`, with `F.sum`, `F.min` or `F.max` to combine. The running
-    maximum of a struct that starts with the time is an as-of join. `rows` is read twice, so materialize it
-    when it is costly.
+    maximum of a struct that starts with the time is an as-of join.
     """
-    sliced = rows.withColumns({"_slice": ordering.slice_no} | {name: value for name, (_, value) in totals.items()})
+    sliced = _with_slices(rows, key, order).withColumns({name: value for name, (_, value) in totals.items()})
     combined = {name: combine(name) for name, (combine, _) in totals.items()}
 
-    earlier_slices = Window.partitionBy(*ordering.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        sliced.groupBy(*ordering.keys, "_slice")
+    direction = F.desc if backwards else F.asc
+    earlier_slices = Window.partitionBy(key).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.where("_is_cut")
+        .groupBy(key, "_slice")
         .agg(*[total.alias(name) for name, total in combined.items()])
         .withColumns({name: total.over(earlier_slices) for name, total in combined.items()})
-        .dropna(how="all", subset=list(totals))
         .withColumn("_carried", F.lit(True))
     )
-
     so_far = (
-        Window.partitionBy(*ordering.keys, "_slice")
-        .orderBy(F.desc_nulls_last("_carried"), *ordering.order)
+        Window.partitionBy(key, "_slice")
+        .orderBy(F.desc_nulls_last("_carried"), *map(direction, order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        sliced.unionByName(carried_in, allowMissingColumns=True)
+        sliced.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: total.over(so_far) for name, total in combined.items()})
         .where(F.col("_carried").isNull())
-        .drop("_slice", "_carried")
+        .select(*rows.columns, *totals)
     )
 
 
+def _with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `_is_cut`, whether the row's key has any cut, and `_slice`, which never falls along the key's order."""
+    cut_cnt = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
+    places = rows.select(key, *order)
+    sample = places.sample(min(cut_cnt / max(rows.count(), 1), _MAX_CUT_SHARE), seed=0)
+
+    place, key_hash = F.struct(*places.columns), f"xxhash64({key})"
+    as_json, cut_keys = sample.agg(F.to_json(F.collect_list(place)), F.expr(f"collect_list({key_hash})")).first()
+    if not cut_keys:
+        return rows.withColumns({"_is_cut": F.lit(False), "_slice": F.lit(0)})
+
+    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema)))
+    strides = F.lit([2**bit for bit in reversed(range(len(cut_keys).bit_length()))])
+
+    def halve(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + stride) <= place, passed + stride).otherwise(passed)
+
+    is_cut = F.expr(f"{key_hash} IN ({', '.join(map(str, set(cut_keys)))})")
+    cuts_passed = F.aggregate(strides, F.lit(0), halve)  # a binary search
+    return rows.withColumn("_is_cut", is_cut).withColumn("_slice", F.when(F.col("_is_cut"), cuts_passed).otherwise(0))
+
+
 def with_sum_before(rows: DataFrame, order: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add `name`: the sum of the integer `value` over all earlier rows of the table. `order` must have no ties.
 
@@ -106,21 +118,11 @@ def peak_in_span(counts: DataFrame, key: str, time: str, count: str, span: timed
     Each row raises a level at its time and lowers it `span` later, and the peak is the highest level. That
     costs the same however many rows a stretch holds, which a sliding window frame does not.
     """
-    start, end = F.col(time), F.col(time) + F.lit(span)
-    # A row that is still in effect when the next slice begins is repeated there, so slices need no carry.
-    slices = F.sequence(period_no(start, SLICE_LENGTH), period_no(end, SLICE_LENGTH))
-    steps = F.array(
-        F.struct(start.alias("_at"), F.col(count).alias("_step")),
-        F.struct(end.alias("_at"), (-F.col(count)).alias("_step")),
-    )
-    level = F.sum("_step").over(Window.partitionBy(key, "_slice").orderBy("_at"))
-    return (
-        counts.withColumn("_slice", F.explode(slices))
-        .select(key, "_slice", F.inline(steps))
-        .withColumn("_level", level)
-        .groupBy(key)
-        .agg(F.max("_level").alias("peak_cnt"))
-    )
+    rise = F.struct(F.col(time).alias("at"), F.col(count).alias("step"))
+    fall = F.struct((F.col(time) + F.lit(span)).alias("at"), (-F.col(count)).alias("step"))
+    steps = counts.select(key, F.inline(F.array(rise, fall)))
+    levels = with_running(steps, key, ["at", "step"], level=(F.sum, F.col("step")))
+    return levels.groupBy(key).agg(F.max("level").alias("peak_cnt"))
 
 
 def merge_spans(spans: DataFrame, key: str, max_gap: timedelta) -> DataFrame:

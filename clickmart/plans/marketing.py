@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.numbers import ratio, sums
 from clickmart.functions.text import web_host
 from clickmart.operators.joins import lookup
-from clickmart.operators.sequences import Ordering, with_running
+from clickmart.operators.sequences import with_running
 from clickmart.plans.clickstream import Clickstream, click_activity
 from clickmart.session import materialize
 
@@ -57,9 +57,8 @@ def multi_touch_attribution(shop: Clickstream, lookback: timedelta = timedelta(d
     falls = conversions.select("user_custom_id", "started_at", "click_id", (-share).alias("step"))
     timeline = clicks.unionByName(rises, allowMissingColumns=True).unionByName(falls, allowMissingColumns=True)
     # Nulls sort first, so a rise (no click_id) precedes the clicks of its instant, and a click (no step) its own fall.
-    forwards = Ordering.in_time("user_custom_id", "started_at", "click_id", "step")
     credits = (
-        with_running(timeline, forwards, credit=(F.sum, F.col("step")))
+        with_running(timeline, "user_custom_id", ["started_at", "click_id", "step"], credit=(F.sum, F.col("step")))
         .where(F.col("step").isNull() & (F.col("credit") > 0))
         .groupBy("utm_source")
         .agg(F.count_if("converted").alias("last_touch_cnt"), F.sum("credit").cast("double").alias("linear_credit"))
@@ -86,7 +85,9 @@ def _conversions(clicks: DataFrame, lookback: timedelta) -> DataFrame:
     is_click = F.col("click_id").isNotNull()
     passed = with_running(
         timeline,
-        Ordering.back_in_time("user_custom_id", "started_at", "click_id"),
+        "user_custom_id",
+        ["started_at", "click_id"],
+        backwards=True,
         passed_cnt=(F.sum, is_click.cast("bigint")),
         earliest=(F.min, F.when(is_click, F.struct("started_at", "click_id", "utm_source"))),
     )

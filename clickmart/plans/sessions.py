@@ -10,7 +10,7 @@ from clickmart.functions.numbers import ratio
 from clickmart.functions.pages import CART, PAYMENT, is_confirmation, is_page, is_product
 from clickmart.functions.times import is_timed, seconds_between
 from clickmart.operators.joins import lookup, salted_lookup
-from clickmart.operators.sequences import Ordering, peak_in_span, with_next, with_running
+from clickmart.operators.sequences import peak_in_span, with_next, with_running
 from clickmart.plans.clickstream import VIEW_ORDER, Clickstream, click_activity, position
 from clickmart.session import materialize
 
@@ -81,7 +81,7 @@ def last_product_before_confirmation(shop: Clickstream) -> DataFrame:
     trail = materialize(shop.timed_views.where(is_product() | is_confirmation()).select(*_TRAIL))
     product = F.when(is_product(), position("page_url_path"))
     return (
-        with_running(trail, Ordering.in_time("click_id", *VIEW_ORDER), product=(F.max, product))
+        with_running(trail, "click_id", VIEW_ORDER, product=(F.max, product))
         .where(is_confirmation())
         .select(
             "event_id",
@@ -116,21 +116,21 @@ def abandoned_carts(shop: Clickstream, recovery: timedelta = timedelta(days=7))
         .select(
             "click_id",
             "user_custom_id",
-            "cart.event_timestamp",
+            F.col("cart.event_timestamp").alias("time"),
             F.array_sort(seen_before["page_url_path"]).alias("products"),
             F.lit(True).alias("is_cart"),
         )
     )
     orders = lookup(trail.where(is_confirmation()), shop.users, "click_id").select(
-        "user_custom_id", "event_timestamp", F.lit(False).alias("is_cart")
+        "user_custom_id", F.col("event_timestamp").alias("time"), F.lit(False).alias("is_cart")
     )
 
     timeline = materialize(carts.unionByName(orders, allowMissingColumns=True))
-    backwards = Ordering.back_in_time("user_custom_id", "event_timestamp", "is_cart")
-    time, next_order = F.col("event_timestamp"), F.col("next_order")
+    time, next_order = F.col("time"), F.col("next_order")
     recovered_at = F.when(next_order <= time + F.lit(recovery), next_order)
+    earliest_order = (F.min, F.when(~F.col("is_cart"), time))
     return (
-        with_running(timeline, backwards, next_order=(F.min, F.when(~F.col("is_cart"), time)))
+        with_running(timeline, "user_custom_id", ["time", "is_cart"], backwards=True, next_order=earliest_order)
         .where("is_cart")
         .select("click_id", "user_custom_id", time.alias("cart_at"), "products", recovered_at.alias("recovered_at"))
     )
@@ -138,8 +138,8 @@ def abandoned_carts(shop: Clickstream, recovery: timedelta = timedelta(days=7))
 
 def page_moves(shop: Clickstream) -> DataFrame:
     """How often (`move_cnt`) a view of `from_path` is followed by one of `to_path`, or by none if that is null."""
-    trail = shop.timed_views.select(*_TRAIL).withColumnRenamed("page_url_path", "from_path")
-    moves = with_next(trail, Ordering.in_time("click_id", *VIEW_ORDER), "to_path", F.col("from_path"))
+    trail = materialize(shop.timed_views.select(*_TRAIL)).withColumnRenamed("page_url_path", "from_path")
+    moves = with_next(trail, "click_id", VIEW_ORDER, "to_path", F.col("from_path"))
     return materialize(moves.groupBy("from_path", "to_path").agg(F.count("*").alias("move_cnt")))
 
 
@@ -160,5 +160,5 @@ def automated_clicks(shop: Clickstream, min_views: int = 20, span: timedelta = t
         .select("click_id", "view_cnt", purchase_cnt.alias("purchase_cnt"))
     )
     instants = lookup(views.where(is_timed()), long_clicks, "click_id").groupBy("click_id", "event_timestamp").count()
-    peaks = peak_in_span(instants, "click_id", "event_timestamp", "count", span)
+    peaks = peak_in_span(materialize(instants), "click_id", "event_timestamp", "count", span)
     return peaks.where(F.col("peak_cnt") >= min_views).join(long_clicks, "click_id")

@@ -88,6 +88,15 @@ def test_a_shop_that_never_sells(opened):
     assert [row.segment for row in segments.visitor_segments(shop).collect()] == [0, 0]
 
 
+def test_a_shop_whose_clicks_never_move(opened):
+    shop = Shop()
+    shop.visit(1, "u", at("06 10:00"), "/home", source="ads")
+    shop.visit(2, "v", at("06 10:00"), "/confirmation", source="mail")
+    shop = opened(shop)
+    assert_rows(walks.page_importance(shop), [("/home", 0, 0.5), ("/confirmation", 0, 0.5)])
+    assert_rows(walks.source_removal_effect(shop), [("ads", 1, 0.0), ("mail", 1, 1.0)])
+
+
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     wins, losses = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - wins * (wins + 1) / 2) / (wins * losses)

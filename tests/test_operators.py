@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickmart.operators.components import connected_components
 from clickmart.operators.linear import solve_walk
 from clickmart.operators.pairs import repeated_pairs
-from clickmart.operators.sequences import Ordering, merge_spans, peak_in_span, with_next, with_running, with_sum_before
+from clickmart.operators.sequences import merge_spans, peak_in_span, with_next, with_running, with_sum_before
 from tests.compare import assert_rows
 
 START = datetime(2025, 1, 6)
@@ -23,7 +23,7 @@ CONSTANTS = "system string, state string, constant double"
 
 @pytest.fixture(scope="module")
 def timeline(spark):
-    """One long key and many short ones, with tied times, times on slice borders, and null values."""
+    """One long key and many short ones, with tied times and null values."""
     chance = random.Random(0)
     rows = [
         (
@@ -39,14 +39,14 @@ def timeline(spark):
 
 def test_with_next_equals_lead(timeline):
     expected = timeline.withColumn("next", F.lead("value").over(Window.partitionBy("key").orderBy("time", "id")))
-    assert_rows(with_next(timeline, Ordering.in_time("key", "time", "id"), "next", F.col("value")), expected)
+    assert_rows(with_next(timeline, "key", ["time", "id"], "next", F.col("value")), expected)
 
 
-@pytest.mark.parametrize(("ordering", "direction"), [(Ordering.in_time, F.asc), (Ordering.back_in_time, F.desc)])
-def test_with_running_equals_a_plain_window(timeline, ordering, direction):
+@pytest.mark.parametrize(("backwards", "direction"), [(False, F.asc), (True, F.desc)])
+def test_with_running_equals_a_plain_window(timeline, backwards, direction):
     value, so_far = F.col("value"), Window.partitionBy("key").orderBy(direction("time"), direction("id"))
     expected = timeline.withColumns({"total": F.sum(value).over(so_far), "low": F.min(value).over(so_far)})
-    running = with_running(timeline, ordering("key", "time", "id"), total=(F.sum, value), low=(F.min, value))
+    running = with_running(timeline, "key", ["time", "id"], backwards, total=(F.sum, value), low=(F.min, value))
     assert_rows(running, expected)
 
 

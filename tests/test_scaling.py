@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup, salted_lookup
-from clickmart.operators.sequences import Ordering, with_running
+from clickmart.operators.sequences import with_running
 from clickmart.plans import marts
 from clickmart.plans.bucketed import BucketedClickstream
 from clickmart.plans.clickstream import Clickstream
@@ -34,7 +34,7 @@ def final_plan(capsys):
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """Events of which nine in ten have the key 0."""
-    time = "TIMESTAMP_NTZ '2025-01-06' + make_dt_interval(0, 0, int(id)) AS time"
+    time = "TIMESTAMP_NTZ '2025-01-06' AS time"
     return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, 0) AS key", time)
 
 
@@ -89,6 +89,6 @@ def test_a_salted_lookup_spreads_the_hot_key_and_loses_nothing(skewed, how):
     assert_rows(salted, skewed.join(totals, "key", how))
 
 
-def test_running_totals_spread_the_hot_key(skewed):
-    running = with_running(skewed, Ordering.in_time("key", "time"), total=(F.sum, F.col("id")))
+def test_running_totals_spread_a_hot_key_whose_rows_share_one_instant(skewed):
+    running = with_running(skewed, "key", ["time", "id"], total=(F.sum, F.col("id")))
     assert busiest_share(running.where("total >= 0")) < 0.25
