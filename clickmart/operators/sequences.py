@@ -80,22 +80,22 @@ def with_running(
 def _with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add `_is_cut`, whether the row's key has any cut, and `_slice`, which never falls along the key's order."""
     cut_cnt = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
-    places = rows.select(key, *order)
+    key_hash = F.xxhash64(key).alias("key_hash")  # It compares faster than the key.
+    places = rows.select(key_hash, *order)
     sample = places.sample(min(cut_cnt / max(rows.count(), 1), _MAX_CUT_SHARE), seed=0)
-
-    place, key_hash = F.struct(*places.columns), f"xxhash64({key})"
-    as_json, cut_keys = sample.agg(F.to_json(F.collect_list(place)), F.expr(f"collect_list({key_hash})")).first()
+    as_json, cut_keys = sample.selectExpr("to_json(collect_list(struct(*)))", "collect_list(key_hash)").first()
     if not cut_keys:
         return rows.withColumns({"_is_cut": F.lit(False), "_slice": F.lit(0)})
 
     cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema)))
+    place = F.struct(key_hash, *order)
     strides = F.lit([2**bit for bit in reversed(range(len(cut_keys).bit_length()))])
 
-    def halve(passed: Column, stride: Column) -> Column:
+    def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(cuts, passed + stride) <= place, passed + stride).otherwise(passed)
 
-    is_cut = F.expr(f"{key_hash} IN ({', '.join(map(str, set(cut_keys)))})")
-    cuts_passed = F.aggregate(strides, F.lit(0), halve)  # a binary search
+    is_cut = F.expr(f"xxhash64({key}) IN ({', '.join(map(str, set(cut_keys)))})")
+    cuts_passed = F.aggregate(strides, F.lit(0), advance)  # a binary search
     return rows.withColumn("_is_cut", is_cut).withColumn("_slice", F.when(F.col("_is_cut"), cuts_passed).otherwise(0))
 
 

@@ -35,12 +35,12 @@ class FlatClickstream(Clickstream):
 
     def __init__(self, shop: Clickstream, scratch: Scratch):
         super().__init__(shop.delivered)
-        views = scratch.stage(shop.views.select("click_id", *_MART_VIEW_COLUMNS))
+        views = scratch.stage(shop.views.select("click_id", F.hash("event_id").alias("salt"), *_MART_VIEW_COLUMNS))
         clicks = views.where(is_confirmation()).groupBy("click_id").agg(F.count("*").alias("confirm_cnt"))
         for feed, columns in _MART_CLICK_COLUMNS.items():
             clicks = clicks.join(shop.current(feed).select("click_id", *columns), "click_id", "full")
-        flat = salted_lookup(views, clicks, "click_id", _MART_VIEW_COLUMNS, "left")
-        self.views = scratch.stage(flat.drop("click_id"))
+        flat = salted_lookup(views, clicks, "click_id", ["salt"], "left")
+        self.views = scratch.stage(flat.drop("click_id", "salt"))
 
     def device_activity(self, *by: str) -> DataFrame:
         counts = {name: matches.cast("int") for name, matches in funnel_classes().items()}

@@ -32,13 +32,13 @@ def purchase_changes(shop: Clickstream, by: Sequence[str], base_load: int, needs
 
     events = shop.history(BROWSER).withColumns({"dt_hour": hour_start(), "event_date": F.to_date("event_timestamp")})
     pages = changes_of(shop.history(LOCATION), "page_url_path").where(is_product() | is_confirmation())
-    views = materialize(join_changes(changes_of(events, "click_id"), pages, "event_id").drop("event_id"))
+    views = materialize(join_changes(changes_of(events, "click_id"), pages, "event_id"))
 
     confirmations = net_changes(views.where(is_confirmation()), "click_id")
     if needs_device:
         devices = shop.history(DEVICE).groupBy("click_id").agg(F.min(load_id).alias("load_id"))
         confirmations = join_changes(confirmations, devices.withColumn("weight", F.lit(1)), "click_id")
-    return net_changes(join_changes(views.where(is_product()), confirmations, "click_id", spread_by=by), *by)
+    return net_changes(join_changes(views.where(is_product()), confirmations, "click_id", spread_by=["event_id"]), *by)
 
 
 def purchase_restatements(shop: Clickstream) -> DataFrame:

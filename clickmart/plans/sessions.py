@@ -152,13 +152,14 @@ def page_transitions(shop: Clickstream) -> DataFrame:
 
 def automated_clicks(shop: Clickstream, min_views: int = 20, span: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Clicks that reach `min_views` views within `span`, and the purchases that they add to the marts."""
-    views = materialize(shop.views.select("click_id", "event_timestamp", "page_url_path"))
+    views = materialize(shop.views.select(*_TRAIL))
     purchase_cnt = F.col("product_page") * F.col("confirm_page")
     long_clicks = materialize(
         click_activity(views)
         .where(F.col("view_cnt") >= min_views)
         .select("click_id", "view_cnt", purchase_cnt.alias("purchase_cnt"))
     )
-    instants = lookup(views.where(is_timed()), long_clicks, "click_id").groupBy("click_id", "event_timestamp").count()
-    peaks = peak_in_span(materialize(instants), "click_id", "event_timestamp", "count", span)
+    suspects = salted_lookup(views.where(is_timed()), long_clicks, "click_id", ["event_id"])
+    instants = materialize(suspects.groupBy("click_id", "event_timestamp").count())
+    peaks = peak_in_span(instants, "click_id", "event_timestamp", "count", span)
     return peaks.where(F.col("peak_cnt") >= min_views).join(long_clicks, "click_id")

@@ -12,8 +12,8 @@ from tests.sessions import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session()
+def spark(tmp_path_factory):
+    return local_session(tmp_path_factory.mktemp("session"))
 
 
 @pytest.fixture(scope="session")

@@ -1,20 +1,25 @@
 """The Spark session that tests run in."""
 
+from contextlib import chdir
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 from clickmart.session import build_session
 
+_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone with daylight saving shows up any result that depends on the session's zone.
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
-def local_session() -> SparkSession:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving shows up any result that depends on the session's zone.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+def local_session(folder: Path) -> SparkSession:
+    """A session that runs in `folder`, so that its tasks cannot import this package, just as on a cluster."""
+    with chdir(folder):
+        session = build_session(_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
