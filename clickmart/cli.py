@@ -65,6 +65,11 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     refresh.mart_totals(warehouse).show(truncate=False)
 
 
+def _expose(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Point views in the session's catalog at the marts as they were last published."""
+    refresh.expose_marts(warehouse, args.database)
+
+
 def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Apply new loads to the daily campaign mart."""
     print("Applied loads:", incremental.apply_new_loads(warehouse))
@@ -110,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (_init, _append, _compact, _update):
         add(command)
     add(_refresh).add_argument("--marts", nargs="+", choices=MARTS, default=list(MARTS), metavar="MART")
+    add(_expose).add_argument("--database", required=True, help="the database that the dashboard reads")
 
     importing, stream, query = add(_import), add(_stream), add(_query, needs_warehouse=False)
     for options in (importing, stream, query):

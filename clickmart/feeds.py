@@ -73,7 +73,7 @@ class Feed:
     def _normalized(self, name: str) -> str:
         kind = self.fields.get(name)
         if kind is None:
-            return name
+            return f"`{name}`"
         value = f"lower({name})" if kind is Kind.UUID else name
         return f"coalesce({value}, {kind.default}) AS {name}"
 

@@ -1,4 +1,6 @@
-"""Sums, ratios and their rounding."""
+"""Sums, ratios, rounding and sets of numbers."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,12 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """Whether a SQL expression is one of many integers. `Column.isin` makes several calls to the JVM for each."""
+    listed = ", ".join(map(str, sorted(set(numbers))))
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole` as a double, null when `whole` is zero."""
     return F.try_divide(part, whole)

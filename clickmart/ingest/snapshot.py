@@ -37,7 +37,7 @@ def stage_entries(entries: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.stage(checked.withColumn("digest", F.xxhash64(*LINE, "line")).drop("line", "member_name"))
 
 
-def judge_members(checked: DataFrame) -> DataFrame:
+def member_report(checked: DataFrame) -> DataFrame:
     """One row per member with the columns of `REPORT_SCHEMA`, its `last_line_no` and a `digest` of its lines."""
     first_bad_line = F.min(F.when(~is_heading() & F.col("reason").isNotNull(), F.struct("line_no", "reason")))
     members = checked.groupBy(*MEMBER, "feed").agg(
@@ -84,7 +84,7 @@ def load_raw_snapshot(
     warehouse = Warehouse(spark, warehouse_dir)
     with Scratch(spark) as scratch:
         checked = stage_entries(unpack_bucket(spark, Bucket.at(source)), scratch)
-        members = scratch.stage(with_sum_before(judge_members(checked), MEMBER, "lines_before", F.col("last_line_no")))
+        members = scratch.stage(with_sum_before(member_report(checked), MEMBER, "lines_before", F.col("last_line_no")))
 
         is_loaded = F.col("status") == LOADED
         loaded_digest = F.bit_xor(F.when(is_loaded, F.col("digest")))

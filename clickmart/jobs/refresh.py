@@ -41,6 +41,14 @@ def published_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: mart.table(warehouse).read() for name, mart in MARTS.items()}
 
 
+def expose_marts(warehouse: Warehouse, database: str) -> None:
+    """Point one view per mart in `database` at its published files, so that SQL tools find it under a steady name."""
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, mart in MARTS.items():
+        for folder in mart.table(warehouse).live_folders():  # none before its first publication, and one after
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS SELECT * FROM parquet.`{folder}`")
+
+
 def mart_totals(warehouse: Warehouse) -> DataFrame:
     """One row per published mart: its `row_cnt`, and the `total` of its counts."""
 

@@ -1,4 +1,4 @@
-"""How likely a click is to buy, judged at the moment it lands."""
+"""How likely a click is to buy, going by what is known when it lands."""
 
 from datetime import datetime
 

@@ -84,6 +84,7 @@ def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[Centres, floa
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = [" + ".join(f"pow({axis} - ({at}D), 2)" for axis, at in zip(_AXES, centre)) for centre in centres]
-    ranked = ", ".join(f"struct({distance} AS distance, {no} AS segment)" for no, distance in enumerate(distances))
-    return F.expr(f"array_min(array({ranked})).segment")
+    """The number of the centre that is nearest to a point."""
+    listed = ", ".join(f"array({', '.join(f'{value}D' for value in centre)})" for centre in centres)
+    distance = " + ".join(f"pow({axis} - centre[{place}], 2)" for place, axis in enumerate(_AXES))
+    return F.expr(f"array_min(transform(array({listed}), (centre, segment) -> struct({distance}, segment))).segment")

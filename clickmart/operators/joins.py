@@ -6,9 +6,10 @@ it has found it to be small.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.functions.numbers import is_among
 from clickmart.session import shuffle_partitions
 
 # A key is hot if it holds one in this many rows, so there can be no more hot keys than that.
@@ -23,8 +24,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     on its partitioning. A dimension that was just grouped by the key breaks that rule, and would pin a hot key
     to one task. Joining on the key's hash as well gives the join shuffles of its own.
     """
-    route = F.expr(_key_hash(on))
-    return _join_on_route(facts, route, dimension, route, on, how)
+    return _join_on_route(facts, dimension, _key_hash(on), on, how)
 
 
 def salted_lookup(
@@ -46,11 +46,10 @@ def salted_lookup(
         return lookup(facts, dimension, on, how)
 
     salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    salt_cnt = f"if({key_hash} IN ({', '.join(map(str, hot_hashes))}), {salts}, 1)"
-    one_route = F.expr(f"{key_hash} ^ pmod(xxhash64({', '.join(spread_by)}), {salt_cnt})")
-    every_route = F.expr(f"{key_hash} ^ _salt")
-    copies = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {salt_cnt} - 1))"))
-    return _join_on_route(facts, one_route, copies, every_route, on, how).drop("_salt")
+    salt_cnt = F.when(is_among(key_hash, hot_hashes), salts).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salt_cnt))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_cnt - 1)))
+    return _join_on_route(salted, copies, f"{key_hash} ^ _salt", on, how).drop("_salt")
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:
@@ -68,8 +67,6 @@ def _hot_values(rows: DataFrame, value: str) -> list[int]:
     return [item for item, count in frequent if count * _HOT_ONE_IN >= row_cnt]
 
 
-def _join_on_route(
-    left: DataFrame, left_route: Column, right: DataFrame, right_route: Column, on: str | Sequence[str], how: str
-) -> DataFrame:
-    left, right = left.withColumn("_route", left_route), right.withColumn("_route", right_route)
+def _join_on_route(left: DataFrame, right: DataFrame, route: str, on: str | Sequence[str], how: str) -> DataFrame:
+    left, right = (side.selectExpr("*", f"{route} AS _route") for side in (left, right))
     return left.join(right, ["_route", *_keys(on)], how).drop("_route")

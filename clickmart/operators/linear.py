@@ -9,22 +9,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.functions.numbers import is_among
 from clickmart.operators.joins import lookup
 from clickmart.session import materialize
 from clickmart.sources.folders import Scratch
 
-# How many links and unknowns one task takes on.
-BLOCK_SIZE = 2_000_000
+# How many links and unknowns one task takes on, which is a few hundred megabytes.
+BLOCK_SIZE = 4_000_000
 
 # The iteration over blocks.
 _TOLERANCE = 1e-11
 _MAX_PASSES = 1_000
 
-# The iteration within a block. Its search space starts small, and may grow to `_MAX_BASIS_CELLS` numbers.
+# The iteration within a block. GMRES starts with a small basis, which may grow to `_MAX_BASIS_CELLS` numbers.
 _BLOCK_TOLERANCE = 1e-13
+_PLAIN_STEPS = 1_000
 _FIRST_BASIS_SIZE = 32
 _MAX_BASIS_CELLS = 40_000_000
-_MAX_RESTARTS = 500
+_MAX_RESTARTS = 200
 
 
 def solve_walk(links: DataFrame, constants: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -44,7 +46,8 @@ def solve_walk(links: DataFrame, constants: DataFrame, block_size: int = BLOCK_S
     hubs = _hubs(links, min(math.isqrt(block_size), block_size // max(system_cnt, 1))) if block_cnt > 1 else []
 
     def block(name: str) -> Column:
-        return F.when(F.col(name).isin(hubs), block_cnt).otherwise(F.pmod(F.xxhash64(name), F.lit(block_cnt)))
+        is_hub = is_among(f"xxhash64({name})", hubs)
+        return F.when(is_hub, block_cnt).otherwise(F.pmod(F.xxhash64(name), F.lit(block_cnt)))
 
     inner = links.where(block("state") == block("next")).withColumn("block", block("state"))
     outer = links.where(block("state") != block("next"))
@@ -71,9 +74,10 @@ def solve_walk(links: DataFrame, constants: DataFrame, block_size: int = BLOCK_S
     raise ArithmeticError(f"The walk did not settle in {_MAX_PASSES} passes.")
 
 
-def _hubs(links: DataFrame, count: int) -> list[str]:
-    """The `count` states with the most links."""
-    return [row.state for row in links.groupBy("state").count().orderBy(F.desc("count"), "state").head(count)]
+def _hubs(links: DataFrame, count: int) -> list[int]:
+    """The hashes of the `count` states with the most links."""
+    degrees = links.groupBy(F.xxhash64("state").alias("hash")).count()
+    return [row.hash for row in degrees.orderBy(F.desc("count"), "hash").head(count)]
 
 
 def _solve_block(links: pa.Table, constants: pa.Table) -> pa.Table:
@@ -81,7 +85,7 @@ def _solve_block(links: pa.Table, constants: pa.Table) -> pa.Table:
     states, systems = pc.unique(pa.chunked_array(named, links["state"].type)), pc.unique(constants["system"])
 
     def number(names: pa.ChunkedArray, among: pa.Array = states) -> np.ndarray:
-        return pc.index_in(names, among).to_numpy()
+        return pc.index_in(names, among).to_numpy().astype(np.intp)
 
     state, following, weight = number(links["state"]), number(links["next"]), links["weight"].to_numpy()
     known = np.zeros((len(systems), len(states)))
@@ -101,18 +105,20 @@ def _solve_block(links: pa.Table, constants: pa.Table) -> pa.Table:
 
 
 def _fixed_point(state: np.ndarray, following: np.ndarray, weight: np.ndarray, constant: np.ndarray) -> np.ndarray:
-    """Solve by restarted GMRES. Plain iteration would take millions of steps on a loop that a robot hardly leaves."""
+    """Iterate the equations. Where that is too slow, as on a loop that a robot hardly leaves, GMRES helps out."""
 
     def left_side(values: np.ndarray) -> np.ndarray:
         return values - np.bincount(state, weight * values[following], len(values))
 
     values = np.zeros_like(constant)
     for restart in range(_MAX_RESTARTS):
-        misfit = constant - left_side(values)
-        if np.abs(misfit).max() <= _BLOCK_TOLERANCE * values.max():
-            return values
+        for _ in range(_PLAIN_STEPS):
+            misfit = constant - left_side(values)
+            if np.abs(misfit).max() <= _BLOCK_TOLERANCE * values.max():
+                return values
+            values += misfit
         basis_size = min(_FIRST_BASIS_SIZE << restart, len(values), _MAX_BASIS_CELLS // len(values))
-        values += _best_correction(left_side, misfit, basis_size)
+        values += _best_correction(left_side, constant - left_side(values), basis_size)
     raise ArithmeticError(f"The walk did not settle in {_MAX_RESTARTS} restarts.")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from clickmart.functions.numbers import is_among
 from clickmart.functions.times import period_no
 from clickmart.session import materialize, shuffle_partitions
 
@@ -94,7 +95,7 @@ def _with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(cuts, passed + stride) <= place, passed + stride).otherwise(passed)
 
-    is_cut = F.expr(f"xxhash64({key}) IN ({', '.join(map(str, set(cut_keys)))})")
+    is_cut = is_among(f"xxhash64({key})", cut_keys)
     cuts_passed = F.aggregate(strides, F.lit(0), advance)  # a binary search
     return rows.withColumn("_is_cut", is_cut).withColumn("_slice", F.when(F.col("_is_cut"), cuts_passed).otherwise(0))
 

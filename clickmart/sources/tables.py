@@ -11,6 +11,7 @@ Readers start at the newest complete `replace`. Nothing is ever removed, so a re
 started with. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Collection
 from typing import NamedTuple
@@ -25,6 +26,8 @@ _MARKER = "_COMPLETE"
 _PARTITION = "part"
 _WRITE_NAME = re.compile(r"([0-9]+)-(replace|append)-?(.*)")
 
+log = logging.getLogger(__name__)
+
 
 class Write(NamedTuple):
     """One subfolder of a table."""
@@ -70,7 +73,8 @@ class StoredTable:
             newest = {part: name for name in names for part in self._folder.names(name) if part.startswith(_PARTITION)}
             wanted = newest if partitions is None else {_partition_folder(value) for value in partitions}
             names = [f"{name}/{part}" for part, name in newest.items() if part in wanted]
-        return [f"{self.path}/{name}" for name in names]
+        uri = self._folder.uri
+        return [f"{uri}/{name}" for name in names]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table as it stands. Later writes do not change the returned DataFrame."""
@@ -102,6 +106,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str, tag: str, partitions: Collection = ()) -> None:
         if tag and self.holds(tag):
+            log.info("%s already holds %s.", self.path, tag)
             return
         name = self._write_files(rows, mode, tag)
         if partitions:

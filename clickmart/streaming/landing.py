@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.feeds import FEEDS, Feed
 from clickmart.functions.times import insert_time
-from clickmart.ingest.snapshot import REPORT_SCHEMA, judge_members, loaded_rows, stage_entries
+from clickmart.ingest.snapshot import REPORT_SCHEMA, loaded_rows, member_report, stage_entries
 from clickmart.plans.quality import keyed_rows
 from clickmart.session import concurrently
 from clickmart.sources.archives import LINE, unpack_objects
@@ -46,7 +46,7 @@ def start_archive_ingest(warehouse: Warehouse, objects: DataFrame, every: str |
     def store(arrived: DataFrame, tag: str) -> None:
         with Scratch(warehouse.spark) as scratch:
             checked = stage_entries(unpack_objects(arrived), scratch)
-            members = scratch.stage(judge_members(checked))
+            members = scratch.stage(member_report(checked))
 
             def append(feed: Feed) -> None:
                 landed_rows(warehouse, feed).append(loaded_rows(checked, members, feed), tag)

@@ -10,6 +10,7 @@ from clickmart.session import build_session
 _SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving shows up any result that depends on the session's zone.

@@ -17,20 +17,19 @@ from tests.exports import json_lines, write_bucket, zipped
 from tests.shops import golden_shop
 
 
-def test_the_jobs_one_by_one(warehouse, golden_dir, tmp_path):
+def test_the_jobs_one_by_one(spark, warehouse, golden_dir, tmp_path):
     tables = golden_shop().tables
     archives = {f"2025/{feed.name}.jsonl.zip": zipped(json_lines(tables[feed.name])) for feed in FEEDS}
     source = str(write_bucket(tmp_path / "bucket", archives))
 
     steps = [["load", "--source", source], ["init"], ["append"], ["compact"], ["update"]]
-    for step in [*steps, ["refresh", "--marts", "buyer_profile"]]:
+    for step in [*steps, ["refresh", "--marts", "buyer_profile"], ["expose", "--database", "shop"]]:
         main([*step, "--warehouse", warehouse.root])
     main(["query", "lead_ratio", "--data", warehouse.root, "--output", str(tmp_path / "result")])
 
-    assert_matches_sql(warehouse.spark.read.parquet(str(tmp_path / "result")), "lead_ratio", golden_dir)
-    marts = published_marts(warehouse)
-    assert_matches_sql(marts["buyer_profile"], "buyer_profile", golden_dir)
-    assert marts["hourly_funnel"].isEmpty()
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), "lead_ratio", golden_dir)
+    assert_matches_sql(spark.table("shop.buyer_profile"), "buyer_profile", golden_dir)
+    assert spark.table("shop.hourly_funnel").isEmpty()
     assert_matches_sql(daily_campaign_purchases(warehouse).read(), "incremental_campaign_refresh", golden_dir)
 
 

@@ -12,7 +12,7 @@ from clickmart.jobs import history, incremental, queries, refresh, versions
 from clickmart.plans.clickstream import Clickstream
 from clickmart.plans.marts import MARTS
 from clickmart.sources.inputs import folder_feeds
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, select
 from tests.exports import json_lines, write_bucket, zipped
 from tests.shops import at, golden_shop, uid
 from tests.stops import stopped_at
@@ -61,6 +61,14 @@ def test_compaction_keeps_whole_current_rows_and_survives_a_stop(spark, messy_di
     assert history.compact_history(warehouse).agg(F.sum("dropped_cnt")).first()[0] == 0
 
 
+def test_validity_tables_hold_the_whole_current_rows(spark, messy_dir, warehouse):
+    queries.validity_columns(spark, messy_dir, warehouse.root)
+    for feed in FEEDS:
+        stored = warehouse.table(f"derived/valid_{feed.name}", f"{feed.schema}, is_active int").read()
+        current = f"current_{feed.name.removesuffix('_events')}"
+        assert_rows(stored, select(messy_dir, f"SELECT {', '.join(feed.columns)}, 1 FROM {current}"))
+
+
 def test_the_order_of_merging_devices_does_not_matter(spark, messy_dir, warehouse):
     for load_id in (5, 10, 2, 10, 3):
         versions.merge_devices(warehouse, folder_feeds(spark, messy_dir)(DEVICE), load_id)

@@ -1,6 +1,9 @@
 """The nine marts and the purchase rules, on shops small enough to work out by hand."""
 
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from clickmart.feeds import LOCATION
@@ -75,11 +78,20 @@ def test_mart_alone_and_in_a_full_refresh(spark, golden_dir, golden_marts, name)
     assert_rows(golden_marts[name], GOLDEN_MARTS[name])
 
 
-def test_full_refresh_of_a_messy_shop(spark, messy_dir, warehouse):
+def test_marts_and_dashboard_of_a_messy_shop(spark, messy_dir, warehouse):
     refresh_marts(warehouse, Clickstream.from_folder(spark, messy_dir))
-    for name, mart in published_marts(warehouse).items():
+    published = published_marts(warehouse)
+    for name, mart in published.items():
         assert_matches_sql(mart, name, messy_dir)
 
+    points = defaultdict(float)
+    for report, chart in CHARTS.items():
+        for row in map(Row.asDict, published[chart.mart].collect()):
+            filters = [row[name] if name in chart.filters else None for name in ("dt_hour", *marts.PLATFORM)]
+            for metric in chart.metrics:
+                points[report, *filters, row.get(chart.category), row.get(chart.series), metric] += row[metric]
+    assert_rows(chart_extracts(published), [(*labels, value) for labels, value in points.items()])
+
 
 def test_a_correction_takes_a_confirmation_back(opened):
     shop = golden_shop()
