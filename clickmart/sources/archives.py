@@ -113,10 +113,13 @@ def unpack_bucket(spark: SparkSession, bucket: Bucket, share_bytes: int = BYTES_
 
 
 def unpack_objects(objects: DataFrame) -> DataFrame:
-    """The entries of the archives in a table of objects (`object_key`, `content`)."""
+    """The entries of the archives in a table of objects (`object_key`, `content`).
+
+    A few small files of such a table can hold a lot of work, so the archives are first spread over all tasks.
+    """
     archives = objects.where(F.col("object_key").endswith(ARCHIVE_SUFFIX))
     shares = archives.select("object_key", "content", F.lit(0).alias("share_no"), F.lit(1).alias("share_cnt"))
-    return _unpack(shares, lambda row: io.BytesIO(row["content"]))
+    return _unpack(shares.hint("rebalance"), lambda row: io.BytesIO(row["content"]))
 
 
 def _unpack(shares: DataFrame, open_archive: Callable[[dict], BinaryIO]) -> DataFrame:

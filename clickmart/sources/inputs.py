@@ -39,6 +39,8 @@ def landing_files(spark: SparkSession, schema: str, files_per_batch: int | None)
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it."""
+    if not Folder(spark, data_dir).has(f"{table}.parquet"):
+        raise FileNotFoundError(f"There is no {table}.parquet in {data_dir}.")
     # A stream rejects the path of a single file, but accepts a pattern that matches only that file or folder.
     return landing_files(spark, SCHEMAS[table], files_per_batch).parquet(f"{data_dir}/{table}.{{parquet}}")
 

@@ -20,13 +20,14 @@ from clickmart.streaming.batches import start_batches
 def start_history(warehouse: Warehouse, streams: FeedReader, every: str | None = None) -> list[StreamingQuery]:
     """Append each raw row of the four streams to its history table, stamped with the time of its batch."""
 
-    def start(feed: Feed) -> StreamingQuery:
+    def start(feed: Feed, stream: DataFrame) -> StreamingQuery:
         def store(rows: DataFrame, tag: str) -> None:
             warehouse.history(feed).append(rows.withColumn("insert_time", insert_time()), tag)
 
-        return start_batches(streams(feed), store, warehouse.checkpoint(f"history_{feed.name}"), every)
+        return start_batches(stream, store, warehouse.checkpoint(f"history_{feed.name}"), every)
 
-    return [start(feed) for feed in FEEDS]
+    opened = [streams(feed) for feed in FEEDS]  # If one cannot be opened, none is left running.
+    return list(map(start, FEEDS, opened))
 
 
 def landed_rows(warehouse: Warehouse, feed: Feed) -> StoredTable:

@@ -86,6 +86,11 @@ def test_a_running_stream_keeps_its_mart_current(spark, tmp_path, warehouse):
     assert spark.conf.getAll == settings_before
 
 
+def test_a_missing_folder_is_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        queries.stream_hourly_funnel(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_live_table_folds_its_batches_from_time_to_time(spark, warehouse):
     live = LiveTable(warehouse.table("t", "id bigint, n bigint"), summed("n"), batches_per_fold=3)
     for batch in range(5):
