@@ -19,6 +19,7 @@ from clickmart.functions.numbers import is_among
 from clickmart.functions.times import period_no
 from clickmart.session import materialize, shuffle_partitions
 
+# How many cuts are drawn. They are collected, so their number has a limit that does not grow with the data.
 _CUTS_PER_PARTITION = 16
 _MAX_CUTS = 30_000
 _MAX_CUT_SHARE = 0.1
