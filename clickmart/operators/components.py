@@ -1,10 +1,5 @@
 """Connected components of a graph with long chains and huge hubs."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,34 +7,33 @@ from clickmart.operators.joins import lookup
 from clickmart.session import materialize
 from clickmart.sources.folders import Scratch
 
-# A graph that has shrunk to this many edges is finished by one task.
-EDGES_PER_TASK = 1_000_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each `node` of the edges `a`, `b` (two different strings) with its `component`, one of its members.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` of the edges `a`, `b` with its `component`, one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node moves to the
-    neighbour with the lowest hash, itself included. That shrinks any graph by a steady factor, so even a chain
-    takes a number of passes that grows only with the logarithm of its length.
+    neighbour with the lowest hash, itself included, until no edge is left. That shrinks any graph by a steady
+    factor, so even a chain takes a number of passes that grows only with the logarithm of its length.
+
+    In the first pass, only the ends `b` attract. Put hubs there, and their stars collapse at once.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges, moves = scratch.stage(edges.select("a", "b")), []
-        while edges.count() > edges_per_task:
-            moves.append(scratch.stage(_lowest_neighbours(edges, seed=len(moves))))
+        edges, moves = edges.select("a", "b"), []
+        while not moves or not edges.isEmpty():
+            moves.append(scratch.stage(_lowest_neighbours(edges, pass_no=len(moves))))
             edges = scratch.stage(_contract(edges, moves[-1]))
 
-        labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node string, component string")
+        labels = moves.pop().toDF("node", "component")
         for move in reversed(moves):
             moved = lookup(move, labels.withColumnRenamed("node", "target"), "target", "left")
-            labels = scratch.stage(moved.select("node", F.coalesce("component", "target").alias("component")))
+            labels = moved.select("node", F.coalesce("component", "target").alias("component"))
         return materialize(labels)
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab"]
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    a, b = (F.struct(F.xxhash64(F.lit(pass_no), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), (F.least(a, b) if pass_no else b).alias("lowest"))
         .groupBy("node")
         .agg(F.min("lowest")["name"].alias("target"))
     )
@@ -50,20 +44,3 @@ def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
         edges = lookup(edges, move.toDF(end, f"new_{end}"), end)
     between = edges.where(F.col("new_a") != F.col("new_b"))
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on arrays: hook the higher root of each edge under the lower, flatten the trees, and repeat."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes = pc.unique(pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks]))
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
-
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from clickmart.sources.inputs import SCHEMAS
 from clickmart.sql_definitions import sql_definition
 
 _SPARK_TYPES = {
@@ -25,10 +24,8 @@ _SPARK_TYPES = {
 def connect(data_dir: str):
     """A DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -94,11 +94,10 @@ def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark):
     assert_rows(repeated_pairs(robot.union(shopper)), [(0, 1, 2, 2, 2)])
 
 
-@pytest.mark.parametrize("edges_per_task", [10, 10_000])
-def test_components_of_chains_and_hubs(spark, edges_per_task):
+def test_components_of_chains_and_hubs(spark):
     chain, star = [f"chain{number:03d}" for number in range(300)], [f"star{number}" for number in range(100)]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star[1:]), ("x\0a", ""), ("", "x\0a"), ("x\0b", "y")]
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task)
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"))
 
     groups = labels.groupBy("component").agg(F.array_sort(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in groups) == [["", "x\0a"], chain, sorted(star), ["x\0b", "y"]]
