@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.batches import whole_text
 from clickmart.llm.decontamination import find_contamination
+from clickmart.llm.jaccard import Similarity, similarity_classes
 from clickmart.llm.pieces import encode_pieces
+from clickmart.llm.pii import find_personal_data, fit_corpus_tagger
+from clickmart.llm.pii_patterns import KINDS
 from clickmart.llm.quality import classify_quality
 from clickmart.llm.sharding import assign_shards
 from clickmart.llm.tables import read_table
 from clickmart.llm.token_counts import count_tokens
+from clickmart.llm.warc import archived_pages, read_archives, write_archives
+from clickmart.sources.folders import Scratch
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +33,11 @@ def token_counts(spark: SparkSession, data_dir: str, context_length: int = 1024)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context_length).alias("over_limit"))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 85% or more of their four-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, threshold=0.85))
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of 16 shards with equal row counts and equal mixtures of sources.
 
@@ -59,5 +69,34 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive the pages, equal ones only once, and list each page as it is read back with verified digests.
+
+    The archives are kept only if `archive_dir` says where.
+    """
+    with Scratch(spark) as scratch:
+        folder = archive_dir or scratch.path
+        write_archives(read_table(spark, data_dir, "pages"), folder)
+        return archived_pages(read_archives(spark, folder, payloads=False))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted by kind and digested, and all its spans as `kind:start:end`."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def spelt(spans: str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    return find_personal_data(docs, fit_corpus_tagger(docs)).select(
+        "doc_id",
+        *map(count, KINDS),
+        _list_digest(spelt("pattern_spans")).alias("base_sha256"),
+        F.array_join(spelt("spans"), ",").alias("spans"),
+    )
+
+
 def _list_digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
