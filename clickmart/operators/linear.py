@@ -1,139 +1,133 @@
-"""Sparse linear systems of the kind that random walks give: x[state] = constant[state] + sum of weight * x[next]."""
+"""Sparse linear systems of the kind that random walks give: x[state] = constant[state] + sum of weight * x[next].
 
-import math
-from collections.abc import Callable
+Vectors are tables of `system`, `state` and `value`, where a missing row is 0. A product with the matrix is a join
+and an aggregation, and only dot products are collected.
+"""
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.numbers import is_among
 from clickmart.operators.joins import lookup
+from clickmart.operators.relational import union_all
 from clickmart.session import materialize
 from clickmart.sources.folders import Scratch
 
-# How many links and unknowns one task takes on, which is a few hundred megabytes.
-BLOCK_SIZE = 4_000_000
+# The misfit that is accepted, and the one that GMRES aims at, as shares of the solution's length.
+_TOLERANCE = 1e-12
+_AIM = 1e-14
 
-# The iteration over blocks.
-_TOLERANCE = 1e-11
-_MAX_PASSES = 1_000
+# How many steps GMRES takes before each restart. If they are not enough, that is an error.
+_BASIS_SIZES = (48, 96, 192, 384, 768)
 
-# The iteration within a block. GMRES starts with a small basis, which may grow to `_MAX_BASIS_CELLS` numbers.
-_BLOCK_TOLERANCE = 1e-13
-_PLAIN_STEPS = 1_000
-_FIRST_BASIS_SIZE = 32
-_MAX_BASIS_CELLS = 40_000_000
-_MAX_RESTARTS = 200
+# Each pass halves every chain, so no chain of real states outlasts this many.
+_HALVINGS = 64
 
 
-def solve_walk(links: DataFrame, constants: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def solve_walk(links: DataFrame, constants: DataFrame) -> DataFrame:
     """Solve one or more systems over the same links, giving `system`, `state` and `value` where that is not 0.
 
     `links` holds `state`, `next` and `weight`, and `constants` one `constant` per `system` and `state`. Names
     are strings, numbers are not negative, and every walk must be able to end.
 
-    This is block Jacobi iteration. States are hashed into blocks of about `block_size`. In each pass, a join brings
-    in the values from other blocks, and each task then solves its own block outright. The best-connected states
-    share one block, so that few walks cross a border and few passes are needed.
+    The solver is restarted GMRES. Unlike plain iteration it is not slowed by a loop that a robot hardly leaves.
     """
-    links, constants = materialize(links), materialize(constants)
-    link_cnt, state_cnt = links.agg(F.count("*"), F.approx_count_distinct("state")).first()
-    constant_cnt, system_cnt = constants.agg(F.count("*"), F.approx_count_distinct("system")).first()
-    block_cnt = max(1, math.ceil((link_cnt + constant_cnt + state_cnt * system_cnt) / block_size))
-    hubs = _hubs(links, min(math.isqrt(block_size), block_size // max(system_cnt, 1))) if block_cnt > 1 else []
-
-    def block(name: str) -> Column:
-        is_hub = is_among(f"xxhash64({name})", hubs)
-        return F.when(is_hub, block_cnt).otherwise(F.pmod(F.xxhash64(name), F.lit(block_cnt)))
+    with Scratch(links.sparkSession) as scratch:
+        terms = links.unionByName(constants.withColumnRenamed("constant", "weight"), allowMissingColumns=True)
+        terms = _without_chains(scratch.stage(terms), scratch)
+        links = terms.select("state", "next", "weight").dropna()
+        values = constants = terms.select("system", "state", F.col("weight").alias("value")).dropna()
 
-    inner = links.where(block("state") == block("next")).withColumn("block", block("state"))
-    outer = links.where(block("state") != block("next"))
+        for basis_size in (*_BASIS_SIZES, None):
+            misfit = _sum(constants, _inflow(links, values), values.withColumn("value", -F.col("value")))
+            misfit_length, length = _length(misfit), _length(values)
+            if misfit_length <= _TOLERANCE * length:
+                return materialize(values.where(F.col("value") > 0))
+            if basis_size:
+                values = _sum(values, _correction(links, misfit, misfit_length, length, basis_size))
+    raise ArithmeticError(f"The walk did not settle: a misfit of {misfit_length:g} is left.")
 
-    def solve_blocks(known: DataFrame) -> DataFrame:
-        blocks = inner.groupBy("block").cogroup(known.withColumn("block", block("state")).groupBy("block"))
-        return blocks.applyInArrow(_solve_block, "system string, state string, value double")
 
-    if block_cnt == 1:
-        return materialize(solve_blocks(constants))
+def _without_chains(terms: DataFrame, scratch: Scratch) -> DataFrame:
+    """Equivalent equations without self-links, and with links led past every state that has only one of its own.
 
-    with Scratch(links.sparkSession) as scratch:
-        known, total = constants, 0.0
-        for _ in range(_MAX_PASSES):
-            values = scratch.stage(solve_blocks(known))
-            # Values only ever rise, so the rise of their total is the sum of all changes.
-            before, total = total, values.agg(F.zeroifnull(F.sum("value"))).first()[0]
-            if total - before <= _TOLERANCE * total:
-                return materialize(values)
-            inflow = lookup(outer, values.withColumnRenamed("state", "next"), "next").select(
-                "system", "state", (F.col("weight") * F.col("value")).alias("constant")
-            )
-            known = constants.unionByName(inflow).groupBy("system", "state").agg(F.sum("constant").alias("constant"))
-    raise ArithmeticError(f"The walk did not settle in {_MAX_PASSES} passes.")
-
-
-def _hubs(links: DataFrame, count: int) -> list[int]:
-    """The hashes of the `count` states with the most links."""
-    degrees = links.groupBy(F.xxhash64("state").alias("hash")).count()
-    return [row.hash for row in degrees.orderBy(F.desc("count"), "hash").head(count)]
-
-
-def _solve_block(links: pa.Table, constants: pa.Table) -> pa.Table:
-    named = [*links["state"].chunks, *links["next"].chunks, *constants["state"].chunks]
-    states, systems = pc.unique(pa.chunked_array(named, links["state"].type)), pc.unique(constants["system"])
-
-    def number(names: pa.ChunkedArray, among: pa.Array = states) -> np.ndarray:
-        return pc.index_in(names, among).to_numpy().astype(np.intp)
-
-    state, following, weight = number(links["state"]), number(links["next"]), links["weight"].to_numpy()
-    known = np.zeros((len(systems), len(states)))
-    known[number(constants["system"], systems), number(constants["state"])] = constants["constant"].to_numpy()
-
-    if len(systems) == len(states):  # With a system for each state, one factorization serves them all.
-        matrix = np.eye(len(states))
-        np.subtract.at(matrix, (state, following), weight)
-        values = np.linalg.solve(matrix, known.T).T
-    else:
-        values = np.reshape([_fixed_point(state, following, weight, constant) for constant in known], known.shape)
-
-    system_no, state_no = np.nonzero(values > 0)
-    return pa.table(
-        {"system": systems.take(system_no), "state": states.take(state_no), "value": values[system_no, state_no]}
-    )
-
-
-def _fixed_point(state: np.ndarray, following: np.ndarray, weight: np.ndarray, constant: np.ndarray) -> np.ndarray:
-    """Iterate the equations. Where that is too slow, as on a loop that a robot hardly leaves, GMRES helps out."""
-
-    def left_side(values: np.ndarray) -> np.ndarray:
-        return values - np.bincount(state, weight * values[following], len(values))
-
-    values = np.zeros_like(constant)
-    for restart in range(_MAX_RESTARTS):
-        for _ in range(_PLAIN_STEPS):
-            misfit = constant - left_side(values)
-            if np.abs(misfit).max() <= _BLOCK_TOLERANCE * values.max():
-                return values
-            values += misfit
-        basis_size = min(_FIRST_BASIS_SIZE << restart, len(values), _MAX_BASIS_CELLS // len(values))
-        values += _best_correction(left_side, constant - left_side(values), basis_size)
-    raise ArithmeticError(f"The walk did not settle in {_MAX_RESTARTS} restarts.")
-
-
-def _best_correction(left_side: Callable, misfit: np.ndarray, basis_size: int) -> np.ndarray:
-    """The step that removes most of `misfit`, among the mixes of its first `basis_size` images under `left_side`."""
-    basis, images = np.zeros((basis_size + 1, len(misfit))), np.zeros((basis_size + 1, basis_size))
-    basis[0] = misfit / np.linalg.norm(misfit)
-    for used in range(1, basis_size + 1):
-        image = left_side(basis[used - 1])
-        for _ in range(2):  # A second sweep removes what rounding left over from the first.
-            overlap = basis[:used] @ image
-            images[:used, used - 1] += overlap
-            image -= overlap @ basis[:used]
-        images[used, used - 1] = length = np.linalg.norm(image)
-        if length <= _BLOCK_TOLERANCE:
+    A term is a link or, where `next` is null, a constant. GMRES would need a step for each state of a chain.
+    """
+    for _ in range(_HALVINGS):
+        shapes = terms.groupBy("state").agg(
+            F.expr("count_if(next != state) = 1 AS is_passage"),
+            F.expr("1 - sum(if(next = state, weight, 0)) AS leaving"),
+        )
+        onward = lookup(terms.where("NOT next <=> state"), shapes, "state")
+        staged = scratch.stage(onward.selectExpr("state", "next", "system", "weight / leaving AS weight", "is_passage"))
+        passages = staged.where("is_passage").selectExpr("state AS next", "struct(next, system, weight) AS beyond")
+        if lookup(staged, passages, "next", "left_semi").isEmpty():
             break
-        basis[used] = image / length
-    return np.linalg.lstsq(images[: used + 1, :used], basis[: used + 1] @ misfit)[0] @ basis[:used]
+        terms = scratch.stage(
+            lookup(staged, passages, "next", "left")
+            .selectExpr("state", "weight", "coalesce(beyond, struct(next, system, 1d AS weight)) AS beyond")
+            .groupBy("state", "beyond.next", "beyond.system")
+            .agg(F.expr("sum(weight * beyond.weight) AS weight"))
+            .where(F.col("weight") > 0)
+        )
+    return staged
+
+
+def _correction(links: DataFrame, misfit: DataFrame, misfit_length: float, length: float, basis_size: int) -> DataFrame:
+    """One cycle of GMRES: the step that removes most of `misfit`, among the mixes of its images under the equations.
+
+    Each row carries its own entries of all basis vectors. Rounding leaves these not quite orthogonal, which does no
+    harm because their true dot products are measured and used.
+    """
+    products, images = np.zeros((2, basis_size + 1, basis_size + 1))
+    rows = misfit.withColumns({"value": F.col("value") / misfit_length, "basis": F.array().cast("array<double>")})
+    for step in range(basis_size + 1):
+        rows, size = _with_image(links, rows, step), step + 1
+        products[step, :size], overlaps, image_square = _dot_products(rows)
+        products[:size, step] = products[step, :size]
+
+        scales, axes = np.linalg.eigh(products[:size, :size])
+        metric = np.sqrt(scales.clip(0))[:, None] * axes.T
+        wanted, reachable = metric[:, 0] * misfit_length, metric @ images[:size, :step]
+        mix = np.linalg.lstsq(reachable, wanted)[0]
+        if step == basis_size or np.linalg.norm(wanted - reachable @ mix) <= _AIM * max(length, np.linalg.norm(mix)):
+            return rows.select("system", "state", _mixed([*mix, 0]).alias("value"))
+
+        images[:size, step] = known = np.linalg.lstsq(products[:size, :size], overlaps)[0]
+        images[size, step] = new = np.sqrt(max(image_square - known @ overlaps, np.finfo(float).eps * image_square))
+        rows = rows.select("system", "state", "basis", ((F.col("image") - _mixed(known)) / float(new)).alias("value"))
+
+
+def _with_image(links: DataFrame, rows: DataFrame, step: int) -> DataFrame:
+    """Move the vector `value` to the end of `basis`, and add its `image`: itself less what flows in from it."""
+    own = rows.selectExpr("system", "state", "value", "array_append(basis, value) AS basis")
+    inflow = _inflow(links, rows).withColumn("value", -F.col("value"))
+    basis = F.expr(f"coalesce(first(basis, true), array_repeat(0d, {step + 1})) AS basis")
+    both = own.unionByName(inflow, allowMissingColumns=True)
+    return materialize(both.groupBy("system", "state").agg(basis, F.sum("value").alias("image")))
+
+
+def _dot_products(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Those of each basis vector with the last one and with its image, and that of the image with itself."""
+    entries = rows.selectExpr("posexplode(basis) AS (place, entry)", "element_at(basis, -1) AS last", "image")
+    sums = entries.groupBy("place").agg(*map(F.expr, ("sum(entry * last)", "sum(entry * image)", "sum(image * image)")))
+    _, with_last, with_image, squares = np.array(sorted(sums.collect())).T
+    return with_last, with_image, squares[0]
+
+
+def _mixed(factors: np.ndarray | list[float]) -> Column:
+    listed = ", ".join(f"{factor:.17e}d" for factor in factors)
+    return F.expr(f"aggregate(zip_with(basis, array({listed}), (a, b) -> a * b), 0d, (a, b) -> a + b)")
+
+
+def _inflow(links: DataFrame, vector: DataFrame) -> DataFrame:
+    reached = lookup(links, vector.selectExpr("system", "state AS next", "value"), "next")
+    return reached.selectExpr("system", "state", "weight * value AS value")
+
+
+def _sum(*vectors: DataFrame) -> DataFrame:
+    return materialize(union_all(vectors).groupBy("system", "state").agg(F.sum("value").alias("value")))
+
+
+def _length(vector: DataFrame) -> float:
+    return vector.selectExpr("sqrt(zeroifnull(sum(value * value)))").first()[0]

@@ -104,11 +104,10 @@ def test_components_of_chains_and_hubs(spark):
     assert all(component in nodes for component, nodes in groups)
 
 
-@pytest.mark.parametrize("block_size", [120, 10_000])
-def test_solve_walk_equals_a_dense_solution(spark, block_size):
+def test_solve_walk_equals_a_dense_solution(spark):
     chance = np.random.default_rng(0)
     weights = chance.random((30, 30)) * (chance.random((30, 30)) < 0.2)
-    weights *= 0.3 / weights.sum(axis=1).max()
+    weights *= 0.99 / weights.sum(axis=1, keepdims=True)
     constants = chance.random((2, 30))
     links = [(str(a), str(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
 
@@ -116,7 +115,7 @@ def test_solve_walk_equals_a_dense_solution(spark, block_size):
         return [(str(system), str(state), float(value)) for (system, state), value in np.ndenumerate(values)]
 
     known = spark.createDataFrame(as_rows(constants), CONSTANTS)
-    solved = solve_walk(spark.createDataFrame(links, LINKS), known, block_size)
+    solved = solve_walk(spark.createDataFrame(links, LINKS), known)
     assert_rows(solved, as_rows(np.linalg.solve(np.eye(30) - weights, constants.T).T))
 
 
@@ -127,3 +126,21 @@ def test_solve_walk_settles_sticky_loops_and_long_chains(spark):
     values = dict(solve_walk(spark.createDataFrame(loop + chain, LINKS), goal).select("state", "value").collect())
     assert values["a"] == pytest.approx(0.5, abs=1e-7) and values["0"] == pytest.approx(1.0, abs=1e-9)
     assert "lost" not in values
+
+
+def test_solve_walk_settles_many_loops_that_are_hardly_left(spark):
+    links = []
+    for no in range(6):
+        links += [(f"a{no}", f"b{no}", 1.0), (f"b{no}", f"a{no}", 1 - 2e-4), (f"b{no}", "goal", 1e-4)]
+        leaving = 2e-4 / (no + 1)  # Both pages of these loops have a way out, so none can be led past.
+        for here, there in ((f"c{no}", f"d{no}"), (f"d{no}", f"c{no}")):
+            links += [(here, there, 1 - leaving), (here, "goal", leaving / 2)]
+    solved = solve_walk(spark.createDataFrame(links, LINKS), spark.createDataFrame([("", "goal", 1.0)], CONSTANTS))
+    assert sorted(row.value for row in solved.collect()) == pytest.approx([0.5] * 24 + [1.0], abs=1e-9)
+
+
+def test_solve_walk_raises_rather_than_return_an_unsettled_answer(spark, monkeypatch):
+    monkeypatch.setattr("clickmart.operators.linear._BASIS_SIZES", (1,))
+    links = [(str(no), str((no + step) % 9), 0.49) for no in range(9) for step in (1, 2)]
+    with pytest.raises(ArithmeticError):
+        solve_walk(spark.createDataFrame(links, LINKS), spark.createDataFrame([("", "0", 1.0)], CONSTANTS))
