@@ -11,8 +11,9 @@ from clickmart.plans.audience import hourly_clicks
 from clickmart.plans.clickstream import Clickstream
 from clickmart.session import materialize
 
-# How many of the latest days with events set the level of traffic.
-_RECENT_DAYS = 14
+# A day's say in the level of traffic halves with every week of age. Weights are whole numbers, at least 1.
+_HALF_LIFE_DAYS = 7
+_LATEST_WEIGHT = 2**20
 
 
 def hourly_traffic_forecast(shop: Clickstream, start: date, hours: int = 168) -> DataFrame:
@@ -30,8 +31,9 @@ def hourly_traffic_forecast(shop: Clickstream, start: date, hours: int = 168) ->
         .withColumn("usual", F.median("total").over(Window.partitionBy("weekday")))
     )
 
-    recent_days = days.orderBy(F.desc("day")).limit(_RECENT_DAYS)
-    level = recent_days.agg(F.median(ratio("total", "usual"))).scalar()
+    age = F.datediff(F.max("day").over(Window.partitionBy(F.lit(0))), "day")  # one row per day
+    weighted_days = days.withColumn("weight", F.ceil(_LATEST_WEIGHT * F.pow(0.5, age / _HALF_LIFE_DAYS)))
+    level = weighted_days.agg(F.percentile(ratio("total", "usual"), 0.5, F.col("weight"))).scalar()
     usual_day = F.coalesce("usual", days.agg(F.median("total")).scalar())
     hour_shares = past.join(days, "day").groupBy("hour").agg(F.avg(ratio("click_cnt", "total")).alias("hour_share"))
 

@@ -17,9 +17,6 @@ from clickmart.session import materialize
 LANDING_FEATURES = ("utm_source", "utm_campaign", "browser_name")
 FEATURES = (*LANDING_FEATURES, "device_type", "os_name")
 
-# The most feature values that get a weight of their own. Any others count as neutral, like unseen ones.
-_MAX_WEIGHTS = 2**18
-
 # The pull of each weight towards zero. It does not grow with the data, so it holds back only rare values.
 _PRIOR_PRECISION = 10.0
 
@@ -41,7 +38,8 @@ def _with_score(clicks: DataFrame) -> DataFrame:
     if rate in (None, 0, 1):
         return clicks.withColumn("score", F.lit(rate or 0.0))
 
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_WEIGHTS)
+    value_cnt = examples.unpivot([], list(FEATURES), "feature", "value").distinct().count()
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=value_cnt)
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / click_cnt, standardization=False, maxIter=50, tol=1e-4
     )
