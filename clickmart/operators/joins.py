@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.numbers import is_among
+from clickmart.operators.relational import frequent_values
 from clickmart.session import shuffle_partitions
 
 # A key is hot if it holds one in this many rows, so there can be no more hot keys than that.
@@ -62,9 +63,8 @@ def _key_hash(on: str | Sequence[str]) -> str:
 
 
 def _hot_values(rows: DataFrame, value: str) -> list[int]:
-    sketch = f"approx_top_k({value}, {_HOT_ONE_IN}, {20 * _HOT_ONE_IN})"
-    frequent, row_cnt = rows.selectExpr(sketch, "count(*)").first()
-    return [item for item, count in frequent if count * _HOT_ONE_IN >= row_cnt]
+    frequent = frequent_values(rows, value, _HOT_ONE_IN, 20 * _HOT_ONE_IN).collect()
+    return [item for item, count, row_cnt in frequent if count * _HOT_ONE_IN >= row_cnt]
 
 
 def _join_on_route(left: DataFrame, right: DataFrame, route: str, on: str | Sequence[str], how: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Deduplication, ranking and distinct counts."""
+"""Deduplication, ranking, distinct counts and frequent values."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.session import materialize
+from clickmart.session import materialize, shuffle_partitions
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -38,3 +39,20 @@ def distinct_counts(rows: DataFrame, by: Sequence[str], of: str, name: str, tota
     )
     total = counts.where("_is_total").select(name).scalar()
     return counts.where(~F.col("_is_total")).select(*by, name, total.alias(total_name))
+
+
+def frequent_values(rows: DataFrame, value: str, most: int, tracked: int) -> DataFrame:
+    """The `most` frequent results of a SQL expression as `item`, with an estimated `count` and the exact `total_cnt`.
+
+    Every task fills a sketch of `tracked` values. These are merged in two levels, so that no task takes more than
+    about the square root of their number.
+    """
+    merger = F.spark_partition_id() % math.isqrt(shuffle_partitions(rows.sparkSession))
+    return (
+        rows.select(F.expr(value).alias("value"), merger.alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("row_cnt"))
+        .groupBy(F.lit("all").alias("scope"))  # Without a key, Spark fails to merge the sketches of an empty task.
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("row_cnt").alias("total_cnt"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total_cnt")
+    )

@@ -12,6 +12,7 @@ from clickmart.feeds import DEVICE, LOCATION
 from clickmart.functions.numbers import ratio, sums
 from clickmart.functions.times import seconds_between
 from clickmart.operators.pairs import tiled_pairs
+from clickmart.operators.relational import frequent_values
 from clickmart.plans.clickstream import Clickstream
 from clickmart.session import materialize
 
@@ -87,14 +88,9 @@ def approx_frequent_urls(shop: Clickstream, min_share: float = 0.002) -> DataFra
     A frequent-items sketch that tracks n URLs miscounts by less than 3.5 / n of all events. It is sized to keep
     that under a tenth of `min_share`, and the cut is made halfway between the two limits.
     """
-    most, tracked = math.ceil(2 / min_share), math.ceil(35 / min_share)
-    frequent = F.call_function("approx_top_k", F.col("page_url"), F.lit(most), F.lit(tracked))
-    return (
-        shop.current(LOCATION)
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_cnt"))
-        .select(F.inline("frequent").alias("page_url", "event_cnt"), "total_cnt")
-        .where(F.col("event_cnt") >= 0.75 * min_share * F.col("total_cnt"))
-    )
+    frequent = frequent_values(shop.current(LOCATION), "page_url", math.ceil(2 / min_share), math.ceil(35 / min_share))
+    above_cut = frequent.where(F.col("count") >= 0.75 * min_share * F.col("total_cnt"))
+    return above_cut.toDF("page_url", "event_cnt", "total_cnt")
 
 
 def approx_time_to_purchase(shop: Clickstream) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup, salted_lookup
 from clickmart.operators.sequences import with_running
-from clickmart.plans import marts
+from clickmart.plans import marts, sketches
 from clickmart.plans.bucketed import BucketedClickstream
 from clickmart.plans.clickstream import Clickstream
 from clickmart.sources.folders import Scratch
@@ -61,6 +61,11 @@ def test_purchase_marts_scan_each_feed_once_and_stay_in_the_jvm(spark, small_dir
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_url_sketches_are_merged_in_two_levels(spark, small_dir, final_plan):
+    plan = final_plan(sketches.approx_frequent_urls(Clickstream.from_folder(spark, small_dir)))
+    assert re.findall(r"Exchange (?:hashpartitioning\()?(\w+)", plan)[1:] == ["merger", "event_id"]
+
+
 def test_a_bucketed_clickstream_joins_views_without_a_shuffle(spark, messy_dir, final_plan):
     with Scratch(spark) as scratch:
         shop = BucketedClickstream(Clickstream.from_folder(spark, messy_dir), scratch, bucket_cnt=8)
