@@ -100,24 +100,25 @@ def abandoned_carts(shop: Clickstream, recovery: timedelta = timedelta(days=7))
     An abandoned click has no confirmation after its cart, so the user's next one lies in another click.
     """
     trail = materialize(shop.timed_views.where(is_product() | is_page(CART) | is_confirmation()).select(*_TRAIL))
-    # Taking one row per page first bounds the list of products by the catalogue, whatever the click's length.
-    pages = trail.groupBy("click_id", "page_url_path").agg(
-        F.min(position()).alias("first"), F.max(position()).alias("last")
+    last_steps = trail.where(~is_product()).groupBy("click_id").agg(F.max(position("page_url_path")).alias("last"))
+    last_carts = last_steps.select("click_id", "last.*").where(is_page(CART))
+    abandoned = last_carts.select("click_id", position().alias("cart"))
+    seen = (
+        lookup(trail.where(is_product()), abandoned, "click_id")
+        .where(position() < F.col("cart"))
+        .select("click_id", "page_url_path")
+        .distinct()
+        .groupBy("click_id")
+        .agg(F.sort_array(F.collect_list("page_url_path")).alias("products"))  # no more than the result holds
     )
-    clicks = pages.groupBy("click_id").agg(
-        F.max(F.when(is_page(CART), F.col("last"))).alias("cart"),
-        F.max(F.when(~is_product(), F.col("last"))).alias("cart_or_confirmation"),
-        F.collect_list(F.when(is_product(), F.struct("page_url_path", "first"))).alias("seen"),
-    )
-    seen_before = F.filter("seen", lambda product: product["first"] < F.col("cart"))
     carts = (
-        clicks.where(F.col("cart") == F.col("cart_or_confirmation"))
+        abandoned.join(seen, "click_id", "left")
         .join(shop.current(DEVICE), "click_id", "left")
         .select(
             "click_id",
             "user_custom_id",
             F.col("cart.event_timestamp").alias("time"),
-            F.array_sort(seen_before["page_url_path"]).alias("products"),
+            F.coalesce("products", F.array()).alias("products"),
             F.lit(True).alias("is_cart"),
         )
     )
