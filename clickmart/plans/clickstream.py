@@ -38,6 +38,10 @@ class Clickstream:
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Clickstream":
         return cls(folder_feeds(spark, data_dir))
 
+    def where(self, condition: Column) -> "Clickstream":
+        """The clickstream of those delivered rows that meet a condition on `load_id` or `row_seq`."""
+        return Clickstream(lambda feed: self.delivered(feed).where(condition))
+
     def load_ids(self, *feeds: Feed) -> list[int]:
         """The loads that brought rows to any of `feeds`, in order."""
         load_ids = union_all(self.delivered(feed).select("load_id") for feed in feeds).distinct()
@@ -93,6 +97,10 @@ class Clickstream:
             .withColumn("converted", F.col("confirmed_at").isNotNull())
         )
 
+    def funnel(self, *by: str) -> DataFrame:
+        """The views of each class of page, per the view columns `by`."""
+        return self.views.groupBy(*by).agg(*funnel_counts())
+
     def device_activity(self, *by: str) -> DataFrame:
         """The `click_activity` of the clicks that have a device row, with that row's columns."""
         return lookup(click_activity(self.views, *by), self.current(DEVICE), "click_id")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.feeds import BROWSER, DEVICE, GEO, LOCATION, Feed
-from clickmart.functions.pages import funnel_classes, is_confirmation, is_product
+from clickmart.functions.numbers import sums
+from clickmart.functions.pages import FUNNEL_COLUMNS, funnel_counts, is_confirmation, is_product
 from clickmart.operators.joins import salted_lookup
 from clickmart.plans.clickstream import Clickstream
 from clickmart.sources.folders import Scratch
@@ -15,6 +16,13 @@ from clickmart.sources.folders import Scratch
 _MART_VIEW_COLUMNS = ("dt_hour", "browser_name", "page_url_path", "utm_source", "utm_campaign")
 _MART_CLICK_COLUMNS = {DEVICE: ("device_type", "os_name", "os", "user_custom_id"), GEO: ("geo_region_name",)}
 
+# The three groupings from which every mart can be summed.
+_GRAINS = {
+    "traffic": ("dt_hour", "browser_name", "device_type"),
+    "visitor": ("utm_source", "user_custom_id", "device_type"),
+    "purchase": (*_MART_VIEW_COLUMNS, "device_type", "os_name", "os", "geo_region_name"),
+}
+
 
 def wide_events(shop: Clickstream) -> DataFrame:
     """One row per view with all 28 business columns. Those of a missing device or geo row are null.
@@ -29,8 +37,8 @@ def wide_events(shop: Clickstream) -> DataFrame:
 class FlatClickstream(Clickstream):
     """A clickstream for computing all marts in one run.
 
-    Deduplication and joins happen once, into a narrow table in `scratch` that holds only the columns that marts
-    use. Each mart is then a single aggregation over a few of them.
+    Deduplication and joins happen once, and one pass over the joined views sums them to the `_GRAINS`, which are
+    kept in `scratch`. Each mart is then a single aggregation over one of these.
     """
 
     def __init__(self, shop: Clickstream, scratch: Scratch):
@@ -39,20 +47,26 @@ class FlatClickstream(Clickstream):
         clicks = views.where(is_confirmation()).groupBy("click_id").agg(F.count("*").alias("confirm_cnt"))
         for feed, columns in _MART_CLICK_COLUMNS.items():
             clicks = clicks.join(shop.current(feed).select("click_id", *columns), "click_id", "full")
-        flat = salted_lookup(views, clicks, "click_id", ["salt"], "left")
-        self.views = scratch.stage(flat.drop("click_id", "salt"))
+        keys = {grain: F.struct(*columns) for grain, columns in _GRAINS.items()}
+        keys["purchase"] = F.when(is_product() & (F.col("confirm_cnt") > 0), keys["purchase"])
+        self._totals = scratch.stage(
+            salted_lookup(views, clicks, "click_id", ["salt"], "left")
+            .withColumns(keys)
+            .groupingSets([[grain] for grain in _GRAINS], *_GRAINS)
+            .agg(F.count("*").alias("view_cnt"), F.sum("confirm_cnt").alias("purchase_cnt"), *funnel_counts())
+        )
+
+    def funnel(self, *by: str) -> DataFrame:
+        return self._totals_by("traffic").groupBy(*by).agg(*sums(*FUNNEL_COLUMNS))
 
     def device_activity(self, *by: str) -> DataFrame:
-        counts = {name: matches.cast("int") for name, matches in funnel_classes().items()}
-        return self._having([DEVICE]).withColumns(counts | {"view_cnt": F.lit(1)})
+        return self._totals_by("traffic" if "dt_hour" in by else "visitor", [DEVICE])
 
     def purchases(self, *by: str, joined: Sequence[Feed] = (), how: str = "inner") -> DataFrame:
-        bought = self._having(joined if how == "inner" else []).where(is_product() & (F.col("confirm_cnt") > 0))
-        return bought.withColumns({"purchase_cnt": F.col("confirm_cnt"), "view_cnt": F.lit(1)})
-
-    def _having(self, feeds: Sequence[Feed]) -> DataFrame:
-        """The views whose click has a row in each of `feeds`. Defaults are filled, so only a missing row is null."""
-        views = self.views
-        for feed in feeds:
-            views = views.where(F.col(_MART_CLICK_COLUMNS[feed][0]).isNotNull())
-        return views
+        return self._totals_by("purchase", joined if how == "inner" else [])
+
+    def _totals_by(self, grain: str, feeds: Sequence[Feed] = ()) -> DataFrame:
+        """The totals of clicks with a row in each of `feeds`. Defaults are filled, so only a missing row is null."""
+        rows = self._totals.where(F.col(grain).isNotNull())
+        totals = rows.select(f"{grain}.*", "view_cnt", "purchase_cnt", *FUNNEL_COLUMNS)
+        return totals.dropna(subset=[_MART_CLICK_COLUMNS[feed][0] for feed in feeds])

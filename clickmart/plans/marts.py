@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickmart.feeds import DEVICE, GEO
 from clickmart.functions.numbers import ratio, round_half_even, sums
-from clickmart.functions.pages import FUNNEL_COLUMNS, funnel_counts, product_name
+from clickmart.functions.pages import FUNNEL_COLUMNS, product_name
 from clickmart.operators.relational import distinct_counts
 from clickmart.plans.clickstream import Clickstream
 from clickmart.sources.tables import StoredTable
@@ -29,7 +29,7 @@ def count_purchases(purchases: DataFrame, *by: str, name: str = "user_buy_cnt")
 
 def hourly_funnel(shop: Clickstream, *by: str) -> DataFrame:
     """Views of each class of page per hour, optionally split by more columns of the views."""
-    return shop.views.groupBy("dt_hour", *by).agg(*funnel_counts())
+    return shop.funnel("dt_hour", *by)
 
 
 def hourly_product_purchases(shop: Clickstream) -> DataFrame:
