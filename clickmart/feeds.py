@@ -16,10 +16,9 @@ ARRIVAL = ("load_id", "row_seq")
 
 
 class Kind(Enum):
-    """What a field holds. A coordinate is unchecked text that may also be delivered as a JSON number."""
+    """What a field holds."""
 
     TEXT = auto()
-    COORDINATE = auto()
     UUID = auto()
     TIME = auto()
     FLAG = auto()
@@ -124,8 +123,8 @@ GEO = Feed(
     "geo_events",
     {
         "click_id": Kind.UUID,
-        "geo_latitude": Kind.COORDINATE,
-        "geo_longitude": Kind.COORDINATE,
+        "geo_latitude": Kind.TEXT,
+        "geo_longitude": Kind.TEXT,
         "geo_country": Kind.TEXT,
         "geo_timezone": Kind.TEXT,
         "geo_region_name": Kind.TEXT,

@@ -23,7 +23,11 @@ _EPOCH_SECONDS = r"[0-9]{1,10}"
 _TRUE = ("true", "1")
 _FALSE = ("false", "0")
 
-_SCIENTIFIC = r"-?[0-9]\.[0-9]+E-?[0-9]"
+# The next number of a JSON text, as the second group, after strings and punctuation as the first.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*[,}}\]])'
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -41,15 +45,8 @@ def _parse_flag(text: Column) -> Column:
     return F.when(text.isin(*_TRUE), True).when(text.isin(*_FALSE), False)
 
 
-def _parse_coordinate(text: Column) -> Column:
-    """Spark respells the JSON number 0.0005 as 5.0E-4, which nothing downstream takes for a coordinate."""
-    respelled = matches_whole(text, _SCIENTIFIC) & ~F.col("line").contains(text)
-    plain = F.regexp_replace(text.try_cast("decimal(38,27)").cast("string"), r"\.?0*\z", "")
-    return F.when(respelled, plain).otherwise(text)
-
-
 # Each parser gives null for text that it does not accept. Plain text needs none.
-_PARSERS = {Kind.UUID: _parse_uuid, Kind.TIME: _parse_time, Kind.FLAG: _parse_flag, Kind.COORDINATE: _parse_coordinate}
+_PARSERS = {Kind.UUID: _parse_uuid, Kind.TIME: _parse_time, Kind.FLAG: _parse_flag}
 
 # Why a line with a field of this kind can be bad. The first reason that applies is reported.
 _FIELD_REASONS = {Kind.UUID: "bad_uuid", Kind.TIME: "bad_timestamp", Kind.FLAG: "bad_boolean"}
@@ -64,10 +61,12 @@ def with_json_object(lines: DataFrame, object_type: str) -> DataFrame:
     """Add `fields`, a struct or map of strings: the line's JSON object, or null unless it is exactly one.
 
     `from_json` stops after the first value and overlooks whatever follows. So the line is put into an array,
-    followed by its own checksum, and passes only if that parses to one element and the right checksum.
+    followed by its own checksum, and passes only if that parses to one element and the right checksum. Numbers are
+    put in quotes first, because the parser would round long ones, respell others and refuse the very longest.
     """
     seal = F.crc32("line")
-    envelope = F.concat(F.lit('{"enclosed_line":['), "line", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    quoted = F.regexp_replace("line", _NEXT_NUMBER, '$1"$2"')
+    envelope = F.concat(F.lit('{"enclosed_line":['), quoted, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(envelope, f"enclosed_line array<{object_type}>, seal bigint, broken string", _STRICT_JSON)
     objects = F.col("_parsed.enclosed_line")
     is_single = F.col("_parsed.broken").isNull() & (F.col("_parsed.seal") == seal) & (F.size(objects) == 1)

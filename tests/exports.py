@@ -184,7 +184,7 @@ def _parse_field(value, kind: Kind):
     if value is None:
         return {Kind.UUID: ZERO_UUID, Kind.TIME: datetime(1970, 1, 1), Kind.FLAG: False}.get(kind, "")
     text = value if isinstance(value, str) else json.dumps(value)
-    if kind in (Kind.TEXT, Kind.COORDINATE):
+    if kind is Kind.TEXT:
         return text
     if kind is Kind.UUID and re.sub("[0-9a-fA-F]", "0", text) == ZERO_UUID:
         return text.lower()
