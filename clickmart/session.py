@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,19 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("clickmart").config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session leaves open."""
+    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in missing.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process, without a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -64,7 +78,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    """Run `job` on a handful of items at once, so that one's tasks fill the cores that another leaves idle."""
+    """Run `job` on a handful of items at once, so that one's tasks fill the cores that another leaves idle.
+
+    The first failure cancels the Spark jobs of the others, and is raised.
+    """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def tagged_job(item):
+        context.addJobTag(tag)
+        return job(item)
+
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [run.result() for run in runs]
+        runs = [pool.submit(inheritable_thread_target(spark)(tagged_job), item) for item in items]
+        ended, running = wait(runs, return_when=FIRST_EXCEPTION)
+        while running:
+            context.cancelJobsWithTag(tag)
+            running = wait(running, timeout=0.1).not_done
+    for run in ended:
+        run.result()
+    return [run.result() for run in runs]
