@@ -18,7 +18,8 @@ def test_slices_are_bounded_and_keep_every_row():
 
 def test_added_columns_replace_namesakes_and_are_computed_once(spark):
     rows = spark.sql("SELECT string(X'61FF') AS text, 'old' AS size, map(1, 2) AS `odd.name`, 1 AS twin, 2 AS twin")
-    added = with_computed(rows, [whole_text("text")], lambda texts: [pc.utf8_length(texts), texts], "size int, seen string")
+    schema = "size int, seen string"
+    added = with_computed(rows, [whole_text("text")], lambda texts: [pc.utf8_length(texts), texts], schema)
     kept = added.where(F.col("size") > 0).drop("text")
     assert [tuple(row) for row in kept.collect()] == [(2, {1: 2}, 1, 2, "a�")]
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
@@ -26,7 +27,8 @@ def test_added_columns_replace_namesakes_and_are_computed_once(spark):
 
 def test_span_hashes_depend_on_content_order_and_length_alone():
     thue_morse = "".join("ab"[place.bit_count() % 2] for place in range(2048))
-    texts = ["", "\0", "a", "a\0", "12345678abcdefgh", "abcdefgh12345678", thue_morse, thue_morse.translate({97: 98, 98: 97})]
+    mirrored = thue_morse.translate(str.maketrans("ab", "ba"))  # Polynomial hashes cannot tell these two apart.
+    texts = ["", "\0", "a", "a\0", "12345678abcdefgh", "abcdefgh12345678", thue_morse, mirrored]
     data, offsets = flat_bytes(pa.array(texts + texts[::-1]))
     hashes = hash_spans(data, offsets[:-1], offsets[1:])
     assert len(set(hashes)) == len(texts)

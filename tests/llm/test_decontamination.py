@@ -16,10 +16,12 @@ ITEMS = "item_id bigint, text string"
 def test_spans_point_into_the_original_text(spark):
     item = (7, "Which café serves the best green tea?", "Café Zoë")
     benchmark = frame(spark, [item, item, (None, None, "loose end")], "item_id int, question string, answer string")
-    text = f"\U0001f9ee… WHICH  café,\nserves -- the best! Not cafés Zoë but (café Zoë). {prose(1, 200_000)} Loose end"
+    text = f"\U0001f9ee… WHICH  café,\nserves -- the best! Not cafés Zoë but (café Zoë)."
+    text += f" {prose(1, 200_000)} Loose end"
     docs = frame(spark, [(None, text)] * 2).withColumn("n_hit", F.lit("clash"))
     found, again = find_contamination(docs, benchmark, window_words=4, item_texts=("question", "answer")).collect()
-    assert [text[start:end] for start, end in found.hit_spans] == ["WHICH  café,\nserves -- the best", "café Zoë", "Loose end"]
+    passages = [text[start:end] for start, end in found.hit_spans]
+    assert passages == ["WHICH  café,\nserves -- the best", "café Zoë", "Loose end"]
     assert (found.n_hit, found.item_ids, found.contaminated) == (9, ["7"], True) and again == found
 
 

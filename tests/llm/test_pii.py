@@ -51,8 +51,8 @@ def tiny():
 
 
 def path_scores(tagger: Tagger, scores: np.ndarray) -> dict[tuple, float]:
-    paths = product(range(3), repeat=len(scores))
-    return {path: scores[range(len(path)), path].sum() + tagger.transitions[path[:-1], path[1:]].sum() for path in paths}
+    paths, steps = product(range(3), repeat=len(scores)), tagger.transitions
+    return {path: scores[range(len(path)), path].sum() + steps[path[:-1], path[1:]].sum() for path in paths}
 
 
 def test_patterns_match_like_the_plain_ones():

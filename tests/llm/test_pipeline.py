@@ -22,7 +22,8 @@ def lay_out(folder, texts: list[tuple], labels: list[tuple], items: list[tuple])
 
 def test_every_stage_removes_just_its_own_cases(spark, tmp_path):
     question = prose(900, 15)
-    clean = [(no, prose(no)) for no in range(200)] + [(200, None), (201, ""), (None, prose(202)), (203, prose(203, 9000))]
+    clean = [(no, prose(no)) for no in range(200)]
+    clean += [(200, None), (201, ""), (None, prose(202)), (203, prose(203, 9000))]
     junk = [(300 + no, prose(300 + no).upper().replace(" ", "!! ")) for no in range(40)]
     copies = [clean[0], (400, prose(1)), (401, prose(2) + " ka lo")]
     leak = [(500, f"{prose(500)} {question}. {prose(501)}")]

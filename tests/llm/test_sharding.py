@@ -50,5 +50,6 @@ def test_the_manifest_measures_bytes(spark, tmp_path):
     rows = [(1, None, None), (2, "123456789", "a"), (3, "é" * 10**6, "a")]
     store(tmp_path, "documents", rows, "doc_id bigint, text string, source string")
     manifest = sorted(queries.stratified_shards(spark, str(tmp_path)).collect())
-    assert [(row.size, row.law, row.grown_shard) for row in manifest] == [(size, "rows", None) for size in (1, 10, 2_000_001)]
+    assert [row.size for row in manifest] == [1, 10, 2_000_001]
+    assert {(row.law, row.grown_shard) for row in manifest} == {("rows", None)}
     assert [row.text_crc32 for row in manifest[:2]] == [0, 0xCBF43926]

@@ -43,7 +43,8 @@ def test_pages_come_back_and_equal_ones_are_revisits(spark, tmp_path):
     rows = records.collect()
     assert {row.payload.decode() for row in rows if row.payload} == {large, small, huge, framing}
     assert {"about:blank", "https://example.org/a%20b%0D%0AWARC-Type:%20revisit"} < {row.url for row in rows}
-    assert all(gzip.decompress((tmp_path / row.archive).read_bytes()[row.offset :]).startswith(b"WARC/") for row in rows)
+    for row in rows:
+        assert gzip.decompress((tmp_path / row.archive).read_bytes()[row.offset :]).startswith(b"WARC/1.1")
     with pytest.raises(FileExistsError):
         write_archives(pages, str(tmp_path))
 
@@ -72,7 +73,8 @@ def test_damage_costs_only_its_own_record(damaged, complaint):
 
 def test_a_foreign_record_and_a_cut_off_file():
     digest = sha256(b"hi").hexdigest()
-    foreign = f"WARC/1.0\r\nwarc-type: a\r\n\tb\r\nWARC-Block-Digest: sha256:{digest}\r\nCONTENT-LENGTH: 2\r\n\r\nhi\r\n\r\n"
+    foreign = f"WARC/1.0\r\nwarc-type: a\r\n\tb\r\nWARC-Block-Digest: sha256:{digest}\r\n"
+    foreign += "CONTENT-LENGTH: 2\r\n\r\nhi\r\n\r\n"
     whole, cut = read_records(io.BytesIO(gzip.compress(foreign.encode()) + resource(b"hello")[:-20]), 10**6)
     assert (whole.fields["warc-type"], whole.payload, whole.error) == ("a b", b"hi", None)
     assert "ends within" in cut.error
