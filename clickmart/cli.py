@@ -13,7 +13,7 @@ from clickmart.ingest.snapshot import load_raw_snapshot
 from clickmart.jobs import history, incremental, refresh
 from clickmart.plans.marts import MARTS
 from clickmart.session import build_session
-from clickmart.sources.bucket import stream_bucket
+from clickmart.sources.bucket import Bucket
 from clickmart.sources.inputs import folder_feeds, streamed_feeds
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming import landing, traffic, views
@@ -28,14 +28,19 @@ _FEED_STREAMS = {
 }
 
 
+def _bucket(location: str, args: argparse.Namespace) -> Bucket:
+    return Bucket.at(location, args.anonymous, args.endpoint)
+
+
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the bucket, append it to history and republish the marts."""
-    refresh.bucket_to_marts(warehouse.spark, args.source, warehouse.root, args.strict).show(truncate=False)
+    totals = refresh.bucket_to_marts(warehouse.spark, _bucket(args.source, args), warehouse.root, args.strict)
+    totals.show(truncate=False)
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace the raw tables by the bucket's archives."""
-    report = load_raw_snapshot(warehouse.spark, args.source, warehouse.root, args.strict)
+    report = load_raw_snapshot(warehouse.spark, _bucket(args.source, args), warehouse.root, args.strict)
     report.groupBy("status").count().show()
 
 
@@ -66,10 +71,16 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _expose(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Point views in the session's catalog at the marts as they were last published."""
+    """Point views in the session's catalog at the marts, now and after every refresh."""
     refresh.expose_marts(warehouse, args.database)
 
 
+def _superseded(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the files and folders that later writes have replaced, and that may be deleted."""
+    for path in warehouse.superseded_files():
+        print(path)
+
+
 def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Apply new loads to the daily campaign mart."""
     print("Applied loads:", incremental.apply_new_loads(warehouse))
@@ -80,9 +91,10 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     streams = streamed_feeds(warehouse.spark, args.data, args.files_per_batch)
     if args.job == "history":
         await_all(*landing.start_history(warehouse, streams, args.every))
+    elif args.job == "archives" and args.every:
+        await_all(landing.watch_bucket(warehouse, _bucket(args.data, args), args.every, args.files_per_batch))
     elif args.job == "archives":
-        objects = stream_bucket(warehouse.spark, args.data, args.files_per_batch)
-        await_all(landing.start_archive_ingest(warehouse, objects, args.every))
+        landing.ingest_new_archives(warehouse, _bucket(args.data, args), args.files_per_batch)
     else:
         await_all(_FEED_STREAMS[args.job](warehouse, streams, args.every))
 
@@ -109,10 +121,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    for options in (add(_run), add(_load)):
+    run, load = add(_run), add(_load)
+    for options in (run, load):
         options.add_argument("--source", required=True, help="the folder tree of *.jsonl.zip archives")
         options.add_argument("--strict", action="store_true", help="write nothing if any member is rejected")
-    for command in (_init, _append, _compact, _update):
+    for command in (_init, _append, _compact, _update, _superseded):
         add(command)
     add(_refresh).add_argument("--marts", nargs="+", choices=MARTS, default=list(MARTS), metavar="MART")
     add(_expose).add_argument("--database", required=True, help="the database that the dashboard reads")
@@ -120,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     importing, stream, query = add(_import), add(_stream), add(_query, needs_warehouse=False)
     for options in (importing, stream, query):
         options.add_argument("--data", required=True, help="the folder to read")
+    for options in (run, load, stream):
+        options.add_argument("--anonymous", action="store_true", help="read an S3 bucket without credentials")
+        options.add_argument("--endpoint", help="the address of the S3-compatible store that holds the bucket")
     stream.add_argument("job", choices=["history", "archives", *_FEED_STREAMS])
     stream.add_argument("--every", help='keep running, with a batch this often, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int, help="the most files of one table in a batch")

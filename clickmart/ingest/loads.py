@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from clickmart.feeds import FEEDS
 from clickmart.functions.times import moment, utc_now
-from clickmart.operators.relational import union_all
 from clickmart.sources.tables import StoredTable
-from clickmart.sources.warehouse import Load, Warehouse
+from clickmart.sources.warehouse import Load, Warehouse, tagged_load
 
 
 def load_register(warehouse: Warehouse) -> StoredTable:
@@ -18,11 +17,9 @@ def load_register(warehouse: Warehouse) -> StoredTable:
 def register_load(warehouse: Warehouse, digest: int) -> Load:
     """The load of a snapshot: the latest one if that had the same contents, else a new one above all others."""
     latest = _latest_entry(warehouse)
-    highest = _highest_in_history(warehouse)
-    if latest and latest.load_id >= highest:
-        if latest.digest == digest:
-            return Load(latest.load_id, latest.loaded_at)
-        highest = latest.load_id
+    highest = _highest_in_history(warehouse, latest.load_id if latest else 0)
+    if latest and latest.load_id == highest and latest.digest == digest:
+        return Load(latest.load_id, latest.loaded_at)
 
     load = Load(highest + 1, utc_now())
     entry = {"load_id": F.lit(load.load_id), "loaded_at": moment(load.loaded_at), "digest": F.lit(digest)}
@@ -43,6 +40,20 @@ def _latest_entry(warehouse: Warehouse) -> Row | None:
     return load_register(warehouse).read().orderBy(F.desc("load_id")).first()
 
 
-def _highest_in_history(warehouse: Warehouse) -> int:
-    load_ids = union_all(warehouse.history(feed).read().select("load_id") for feed in FEEDS)
-    return load_ids.agg(F.max("load_id")).first()[0] or 0
+def _highest_in_history(warehouse: Warehouse, known: int) -> int:
+    """The highest load number in use, and at least `known`.
+
+    An appended load is named by its tag. In imported, streamed and compacted files, the statistics of Parquet rule
+    out every row group without a higher number, so no rows are read unless there is one.
+    """
+    unnamed = []
+    for table in map(warehouse.history, FEEDS):
+        for write in table.live_writes():
+            if (load_id := tagged_load(write.tag)) is None:
+                unnamed.append(f"{table.path}/{write.name}")
+            else:
+                known = max(known, load_id)
+    if not unnamed:
+        return known
+    higher = warehouse.spark.read.schema("load_id bigint").parquet(*unnamed).where(F.col("load_id") > known)
+    return higher.agg(F.max("load_id")).first()[0] or known

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickmart.feeds import BROWSER, DEVICE, GEO, LOCATION
 from clickmart.ingest.drift import field_drift
 from clickmart.ingest.parsing import parse_feed, rejected_lines
+from clickmart.operators.joins import lookup
 from clickmart.sources.archives import LINE, MEMBER, is_heading, unpack_objects
 from clickmart.sources.inputs import read_input
 from clickmart.sources.warehouse import Warehouse
@@ -16,8 +17,9 @@ def archive_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     warehouse = Warehouse(spark, warehouse_dir)
     entries = warehouse.store("derived/archive_entries", unpack_objects(read_input(spark, data_dir, "bucket_objects")))
     unreadable = entries.where(F.col("error").isNotNull()).select(*MEMBER, "member_name", "feed", "error")
-    warehouse.store("audit/unreadable_members", unreadable)
-    return entries.where(~is_heading()).select(*LINE, "member_name", "feed", "line")
+    unreadable = warehouse.store("audit/unreadable_members", unreadable)
+    lines = lookup(entries.where(~is_heading()), unreadable, MEMBER, "left_anti")
+    return lines.select(*LINE, "member_name", "feed", "line")
 
 
 def parse_browser_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,8 @@ class RejectedMembersError(Exception):
 
 
 def stage_entries(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """Unpack and parse each archive once, and keep the result as columns for the report and the four tables.
-
-    Compressed data can only be read from its start, so a huge member is unpacked by one task. Its lines are
-    spread over many before the parsing, which is the costly part.
-    """
-    checked = check_lines(entries.hint("rebalance"))
+    """Unpack and parse each archive once, and keep the result as columns for the report and the four tables."""
+    checked = check_lines(entries)
     return scratch.stage(checked.withColumn("digest", F.xxhash64(*LINE, "line")).drop("line", "member_name"))
 
 

@@ -50,11 +50,17 @@ def append_history(warehouse: Warehouse, snapshot: FeedReader, load: Load) -> No
 
 
 def import_history(warehouse: Warehouse, delivered: FeedReader) -> None:
-    """Take over, once, loads that were kept elsewhere so far. Their rows keep `load_id` and `row_seq`."""
+    """Take over loads that were kept elsewhere so far. Their rows keep `load_id` and `row_seq`.
+
+    A feed is recognised by its contents, so the same rows are imported once, and other rows are added to them.
+    """
     now = insert_time()
 
     def copy(feed: Feed) -> None:
-        warehouse.history(feed).append(delivered(feed).withColumn("insert_time", now), "import")
+        rows = delivered(feed)
+        row_hash = F.xxhash64(*feed.columns, *ARRIVAL).cast("decimal(20,0)")
+        digest = feed.normalize(rows).agg(F.zeroifnull(F.sum(row_hash))).first()[0]
+        warehouse.history(feed).append(rows.withColumn("insert_time", now), f"import-{int(digest) % 2**64:016x}")
 
     concurrently(warehouse.spark, copy, FEEDS)
 

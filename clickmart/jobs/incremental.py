@@ -1,86 +1,111 @@
-"""A mart that is kept up to date load by load, instead of being published anew."""
+"""A mart that is kept up to date load by load, instead of being published anew.
 
-from datetime import date
+The job keeps what it has counted in two tables of its own: each event's latest halves, and each click's tallies.
+From history it reads only the rows of new loads, so compacting history at any time does not disturb it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.feeds import BROWSER, DEVICE, LOCATION
-from clickmart.functions.numbers import sums
+from clickmart.feeds import ARRIVAL, BROWSER, DEVICE, LOCATION
+from clickmart.functions.pages import is_confirmation, is_product
 from clickmart.operators.joins import lookup
-from clickmart.operators.relational import union_all
 from clickmart.plans.clickstream import Clickstream
-from clickmart.plans.restatements import purchase_changes
-from clickmart.session import materialize
 from clickmart.sources.folders import Scratch
+from clickmart.sources.live import KeyedTable, summed
 from clickmart.sources.tables import StoredTable
 from clickmart.sources.warehouse import Warehouse, load_tag, tagged_load
 
 _GROUP = ("event_date", "utm_source", "utm_campaign")
+_GROUP_SCHEMA = "event_date date, utm_source string, utm_campaign string"
+_SUM_TALLIES = summed("row_cnt")
+_SUM_PURCHASES = summed("user_buy_cnt")
 
 
 def daily_campaign_purchases(warehouse: Warehouse) -> StoredTable:
     """Purchases of clicks with a device row per day, source and campaign, partitioned by day."""
-    schema = "event_date date, utm_source string, utm_campaign string, user_buy_cnt bigint"
+    schema = f"{_GROUP_SCHEMA}, user_buy_cnt bigint"
     return warehouse.table("marts/daily_campaign_purchases", schema, partition_by="event_date")
 
 
 def last_applied_load(warehouse: Warehouse) -> int | None:
-    """The last load in the mart. It is recorded by the very write that applies it, so the two cannot disagree."""
-    tag = daily_campaign_purchases(warehouse).last_tag()
+    """The last load that was applied in full. It is recorded by the last write that applies it."""
+    tag = _counted_events(warehouse).table.last_tag()
     return tagged_load(tag) if tag else None
 
 
 def apply_new_loads(warehouse: Warehouse, shop: Clickstream | None = None) -> list[int]:
     """Apply, in order, each load of `shop` that the mart lacks, and return their numbers.
 
-    One pass over the clicks that they touch finds what all of them change, so catching up costs little more than
-    a single load. Each then rewrites only the dates on which a figure moves. `shop` is by default the warehouse's
-    own history. Run this only once a load has reached all of its tables.
+    Each rewrites only the dates on which a figure moves. `shop` is by default the warehouse's own history. Run this
+    only once a load has reached all of its tables.
     """
     shop = shop or Clickstream(warehouse.read_history)
     applied = last_applied_load(warehouse)
-    pending = [load_id for load_id in shop.load_ids(BROWSER, LOCATION, DEVICE) if applied is None or load_id > applied]
-    if not pending:
-        return []
+    unapplied = shop if applied is None else shop.where(F.col("load_id") > applied)
+    pending = unapplied.load_ids(BROWSER, LOCATION, DEVICE)
+    for load_id in pending:
+        _apply(warehouse, shop.where(F.col("load_id") == load_id), load_tag(load_id))
+    return pending
 
+
+def _apply(warehouse: Warehouse, load: Clickstream, tag: str) -> None:
+    """A table is written before those that its changes come from, so a rerun after a stop finds the same inputs."""
+    mart, tallies, events = daily_campaign_purchases(warehouse), _click_tallies(warehouse), _counted_events(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        touched = shop if applied is None else _touched_clicks(shop, applied, scratch)
-        changes = purchase_changes(touched, _GROUP, base_load=pending[0] - 1, needs_device=True)
-        changes = materialize(changes.where(F.col("load_id") >= pending[0]))
+        delivered = scratch.stage(_latest_halves(_halves(load)))
+        counted = scratch.stage(events.matching(delivered))
+        recounted = _tallies(_latest_halves(counted.unionByName(delivered)), 1).unionByName(_tallies(counted, -1))
+        devices = load.history(DEVICE).selectExpr("click_id", "'device' AS kind", "1 AS row_cnt")
+        changes = scratch.stage(_SUM_TALLIES(recounted.unionByName(devices, allowMissingColumns=True)))
+        moves = scratch.stage(_purchase_moves(scratch.stage(tallies.matching(changes)), changes))
+
+        dates = moves.agg(F.collect_set("event_date")).first()[0]
+        updated = _SUM_PURCHASES(mart.read(dates).unionByName(moves))
+        mart.replace_partitions(updated.hint("rebalance", "event_date"), dates, tag)
+        tallies.apply(changes, tag)
+        events.apply(delivered, tag)
+
+
+def _counted_events(warehouse: Warehouse) -> KeyedTable:
+    schema = (
+        "event_id string, browser struct<load_id: bigint, row_seq: bigint, click_id: string, event_date: date>, "
+        "location struct<load_id: bigint, row_seq: bigint, kind: string, utm_source: string, utm_campaign: string>"
+    )
+    return KeyedTable(warehouse, "derived/campaign_events", schema, "event_id", _latest_halves)
 
-    affected_dates = dict(changes.groupBy("load_id").agg(F.collect_set("event_date")).collect())  # loads times days
-    for load_id in pending:
-        _apply(daily_campaign_purchases(warehouse), changes, load_id, affected_dates.get(load_id, []))
-    return pending
 
+def _click_tallies(warehouse: Warehouse) -> KeyedTable:
+    """Per click, its device rows, its confirmations, and its product views by day, source and campaign."""
+    schema = f"click_id string, kind string, {_GROUP_SCHEMA}, row_cnt bigint"
+    return KeyedTable(warehouse, "derived/campaign_tallies", schema, "click_id", _SUM_TALLIES)
 
-def _touched_clicks(shop: Clickstream, since: int, scratch: Scratch) -> Clickstream:
-    """The whole history of just those clicks whose purchases a load after `since` can have changed.
 
-    These are the clicks with a new device row, and those that a newly delivered event has ever belonged to.
-    """
-    is_new = F.col("load_id") > since
-    browser, location, device = map(shop.history, (BROWSER, LOCATION, DEVICE))
-
-    def keys(name: str, *parts: DataFrame) -> DataFrame:
-        return scratch.stage(union_all(part.select(name) for part in parts).distinct())
-
-    new_events = keys("event_id", browser.where(is_new), location.where(is_new))
-    clicks = keys("click_id", lookup(browser, new_events, "event_id", "left_semi"), device.where(is_new))
-    events = keys("event_id", lookup(browser, clicks, "click_id", "left_semi"))
-    wanted = {"event_id": events, "click_id": clicks}
-    return Clickstream(lambda feed: lookup(shop.history(feed), wanted[feed.key], feed.key, "left_semi"))
-
-
-def _apply(mart: StoredTable, changes: DataFrame, load_id: int, dates: list[date]) -> None:
-    updated = (
-        changes.where(F.col("load_id") == load_id)
-        .select(*_GROUP, F.col("weight").alias("user_buy_cnt"))
-        .unionByName(mart.read(dates))
-        .repartition(mart.spark.sparkContext.defaultParallelism, "event_date")  # one file per date
-        .groupBy(*_GROUP)
-        .agg(*sums("user_buy_cnt"))
-        .where(F.col("user_buy_cnt") != 0)
-    )
-    mart.replace_partitions(updated, dates, load_tag(load_id))
+def _halves(load: Clickstream) -> DataFrame:
+    kind = F.when(is_product(), "product").when(is_confirmation(), "confirmation").alias("kind")
+    browser = F.struct(*ARRIVAL, "click_id", F.to_date("event_timestamp").alias("event_date")).alias("browser")
+    location = F.struct(*ARRIVAL, kind, "utm_source", "utm_campaign").alias("location")
+    pages = load.history(LOCATION).select("event_id", location)
+    return load.history(BROWSER).select("event_id", browser).unionByName(pages, allowMissingColumns=True)
+
+
+def _latest_halves(halves: DataFrame) -> DataFrame:
+    return halves.groupBy("event_id").agg(F.max("browser").alias("browser"), F.max("location").alias("location"))
+
+
+def _tallies(events: DataFrame, sign: int) -> DataFrame:
+    views = events.select("browser.*", "location.*").drop(*ARRIVAL).dropna()
+    group = [F.when(F.col("kind") == "product", F.col(name)).alias(name) for name in _GROUP]
+    return views.select("click_id", "kind", *group, F.lit(sign).alias("row_cnt"))
+
+
+def _purchase_moves(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """The purchases of the changed clicks as they stand now, less those that they had."""
+    both = before.withColumn("old_cnt", F.col("row_cnt")).unionByName(changes.withColumn("old_cnt", F.lit(0)))
+
+    def weight(count: str) -> str:
+        return f"sum(if(kind = 'confirmation', {count}, 0)) * int(any(kind = 'device' AND {count} > 0))"
+
+    weights = both.groupBy("click_id").agg(F.expr(f"{weight('old_cnt')} AS old"), F.expr(f"{weight('row_cnt')} AS new"))
+    products = lookup(both.where("kind = 'product'"), weights, "click_id")
+    return _SUM_PURCHASES(products.selectExpr(*_GROUP, "row_cnt * new - old_cnt * old AS user_buy_cnt"))

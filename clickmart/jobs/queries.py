@@ -10,7 +10,7 @@ from clickmart.jobs import history, incremental, refresh, versions
 from clickmart.plans.clickstream import Clickstream
 from clickmart.plans.dashboard import chart_extracts
 from clickmart.plans.quality import keyed_rows
-from clickmart.sources.inputs import folder_feeds, listed_loads, read_input
+from clickmart.sources.inputs import folder_feeds, listed_loads, read_input, require_superseded_rows
 from clickmart.sources.warehouse import Warehouse
 
 
@@ -57,6 +57,7 @@ def validity_columns(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def device_version_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every version of each click's device record, with the dates between which it held."""
+    require_superseded_rows(spark, data_dir)
     shop, load_runs = Clickstream.from_folder(spark, data_dir), read_input(spark, data_dir, "load_runs")
     device_versions = versions.version_history(shop, DEVICE, load_runs)
     return Warehouse(spark, warehouse_dir).store("derived/device_versions", device_versions)

@@ -15,7 +15,7 @@ from clickmart.plans.flat import FlatClickstream
 from clickmart.plans.marts import MARTS, Mart
 from clickmart.session import concurrently
 from clickmart.sources.bucket import Bucket
-from clickmart.sources.folders import Scratch
+from clickmart.sources.folders import Folder, Scratch
 from clickmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def refresh_marts(warehouse: Warehouse, shop: Clickstream | None = None, names:
     """Recompute the named marts from all of `shop`, by default the warehouse's own history.
 
     All are written before readers are switched to any, so the dashboard never mixes old and new for long. A mart
-    that fails to compute stops the run, and leaves every mart as it was.
+    that fails to compute stops the run, and leaves every mart as it was. Views made by `expose_marts` follow.
     """
     marts = [MARTS[name] for name in dict.fromkeys(names)]
     with Scratch(warehouse.spark) as scratch:
@@ -34,6 +34,8 @@ def refresh_marts(warehouse: Warehouse, shop: Clickstream | None = None, names:
     for mart, switch_over in zip(marts, switches):
         switch_over()
         log.info("Published %s.", mart.name)
+    for database in Folder(warehouse.spark, warehouse.root).names("exposed"):
+        expose_marts(warehouse, database)
 
 
 def published_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -42,11 +44,17 @@ def published_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def expose_marts(warehouse: Warehouse, database: str) -> None:
-    """Point one view per mart in `database` at its published files, so that SQL tools find it under a steady name."""
+    """Point one view per mart in `database` at its published files, so that SQL tools find it under a steady name.
+
+    The warehouse remembers the database, and every later refresh points the views at the new files.
+    """
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, mart in MARTS.items():
         for folder in mart.table(warehouse).live_folders():  # none before its first publication, and one after
             warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS SELECT * FROM parquet.`{folder}`")
+    root = Folder(warehouse.spark, warehouse.root)
+    if not root.has(f"exposed/{database}"):
+        root.make_marker(f"exposed/{database}")
 
 
 def mart_totals(warehouse: Warehouse) -> DataFrame:

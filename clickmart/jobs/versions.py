@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.feeds import ARRIVAL, DEVICE, FEEDS, Feed
-from clickmart.operators.joins import lookup
 from clickmart.operators.relational import latest_by_key
 from clickmart.plans.clickstream import Clickstream
 from clickmart.session import concurrently
-from clickmart.sources.tables import StoredTable
+from clickmart.sources.live import LiveTable
 from clickmart.sources.warehouse import Warehouse, load_tag
 
 # The end date of a version that still holds.
@@ -18,12 +17,12 @@ OPEN_END = date(2077, 1, 1)
 
 
 def _load_dates(load_runs: DataFrame) -> DataFrame:
-    return load_runs.select("load_id", F.to_date("loaded_at").alias("dt_from"))
+    return F.broadcast(load_runs.select("load_id", F.to_date("loaded_at").alias("dt_from")))  # one row per load
 
 
 def with_validity(rows: DataFrame, load_runs: DataFrame) -> DataFrame:
     """Mark current rows as valid from the date of their load, which is null if `load_runs` lacks it."""
-    dated = lookup(rows, _load_dates(load_runs), "load_id", "left")
+    dated = rows.join(_load_dates(load_runs), "load_id", "left")
     return dated.select(*rows.columns, "dt_from", F.lit(OPEN_END).alias("dt_to"), F.lit(1).alias("is_active"))
 
 
@@ -46,7 +45,8 @@ def version_history(shop: Clickstream, feed: Feed, load_runs: DataFrame) -> Data
     state = F.struct(*feed.attributes)
     next_start = F.lead("dt_from").over(in_load_order)
     return (
-        lookup(latest_by_key(shop.history(feed), [feed.key, "load_id"], ["row_seq"]), _load_dates(load_runs), "load_id")
+        latest_by_key(shop.history(feed), [feed.key, "load_id"], ["row_seq"])
+        .join(_load_dates(load_runs), "load_id")
         .withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(in_load_order)))
         .where("is_change")
         .select(
@@ -61,28 +61,24 @@ def version_history(shop: Clickstream, feed: Feed, load_runs: DataFrame) -> Data
     )
 
 
-def current_devices(warehouse: Warehouse) -> StoredTable:
-    """Each click's current device row, partitioned by the load that first held the click."""
-    schema = f"{DEVICE.raw_schema}, first_load_id bigint"
-    return warehouse.table("derived/current_devices", schema, partition_by="first_load_id")
+def current_devices(warehouse: Warehouse) -> LiveTable:
+    """Each click's current device row, with the load that first held the click."""
+    table = warehouse.table("derived/current_devices", f"{DEVICE.raw_schema}, first_load_id bigint")
+    return LiveTable(table, _latest_devices)
 
 
 def merge_devices(warehouse: Warehouse, delivered: DataFrame, load_id: int) -> None:
     """Merge the device rows of one load into `current_devices`. Loads may come in any order, and more than once.
 
-    A snapshot mostly repeats recent clicks, so only the partitions in which it changes a click are rewritten.
+    A snapshot reaches clicks of every age, so its rows are appended and the table is not rewritten for it.
     """
-    table = current_devices(warehouse)
-    if table.holds(load_tag(load_id)):
-        return
-    snapshot = DEVICE.normalize(delivered.where(F.col("load_id") == load_id)).select(*DEVICE.columns, *ARRIVAL)
-
-    known = table.read().join(snapshot.select("click_id").distinct(), "click_id", "left_semi")
-    touched = {load_id, *known.agg(F.collect_set("first_load_id")).first()[0]}  # at most one value per load
-    merged = (
-        table.read(touched)
-        .unionByName(snapshot.withColumn("first_load_id", F.col("load_id")))
-        .groupBy("click_id")
-        .agg(F.max(F.struct(*ARRIVAL, *DEVICE.attributes)).alias("last"), F.min("first_load_id").alias("first_load_id"))
+    snapshot = DEVICE.normalize(delivered.where(F.col("load_id") == load_id))
+    latest = _latest_devices(snapshot.withColumn("first_load_id", F.col("load_id")))
+    current_devices(warehouse).apply(latest, load_tag(load_id))
+
+
+def _latest_devices(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("click_id").agg(
+        F.max(F.struct(*ARRIVAL, *DEVICE.attributes)).alias("last"), F.min("first_load_id").alias("first_load_id")
     )
-    table.replace_partitions(merged.select("click_id", "last.*", "first_load_id"), touched, load_tag(load_id))
+    return merged.select("click_id", *[f"last.{name}" for name in (*DEVICE.attributes, *ARRIVAL)], "first_load_id")

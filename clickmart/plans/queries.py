@@ -19,7 +19,7 @@ from clickmart.plans import (
     sketches,
 )
 from clickmart.plans.clickstream import Clickstream
-from clickmart.sources.inputs import read_input
+from clickmart.sources.inputs import read_input, require_superseded_rows
 from clickmart.sources.warehouse import Warehouse
 
 
@@ -213,16 +213,19 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 64-bit fingerprint of every delivered row."""
+    require_superseded_rows(spark, data_dir)
     return quality.row_fingerprints(Clickstream.from_folder(spark, data_dir))
 
 
 def load_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that each load added, changed, repeated and lacked."""
+    require_superseded_rows(spark, data_dir)
     return quality.load_change_report(Clickstream.from_folder(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each day was after each load."""
+    require_superseded_rows(spark, data_dir)
     load_runs = read_input(spark, data_dir, "load_runs")
     return quality.late_arrival_report(Clickstream.from_folder(spark, data_dir), load_runs)
 
@@ -234,6 +237,7 @@ def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly purchase figures that the latest load changed."""
+    require_superseded_rows(spark, data_dir, of_last_load=True)
     return restatements.purchase_restatements(Clickstream.from_folder(spark, data_dir))
 
 

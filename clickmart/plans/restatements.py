@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.feeds import ARRIVAL, BROWSER, DEVICE, LOCATION
+from clickmart.feeds import ARRIVAL, BROWSER, LOCATION
 from clickmart.functions.pages import is_confirmation, is_product
 from clickmart.functions.times import hour_start
 from clickmart.operators.changes import join_changes, net_changes, state_changes
@@ -18,7 +18,7 @@ from clickmart.plans.clickstream import Clickstream
 from clickmart.session import materialize
 
 
-def purchase_changes(shop: Clickstream, by: Sequence[str], base_load: int, needs_device: bool = False) -> DataFrame:
+def purchase_changes(shop: Clickstream, by: Sequence[str], base_load: int) -> DataFrame:
     """By how much (`weight`) each load changes the purchases per `by`. Loads up to `base_load` count as that one.
 
     `by` may name `dt_hour`, `event_date` and any column of the browser or location feed.
@@ -35,9 +35,6 @@ def purchase_changes(shop: Clickstream, by: Sequence[str], base_load: int, needs
     views = materialize(join_changes(changes_of(events, "click_id"), pages, "event_id"))
 
     confirmations = net_changes(views.where(is_confirmation()), "click_id")
-    if needs_device:
-        devices = shop.history(DEVICE).groupBy("click_id").agg(F.min(load_id).alias("load_id"))
-        confirmations = join_changes(confirmations, devices.withColumn("weight", F.lit(1)), "click_id")
     return net_changes(join_changes(views.where(is_product()), confirmations, "click_id", spread_by=["event_id"]), *by)
 
 

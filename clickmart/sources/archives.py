@@ -1,8 +1,10 @@
 """Unpacking ZIP archives of JSON Lines on the executors, as Spark has no reader for them.
 
-Unpacking gives *entries*. Each member has a heading entry with `line_no` 0, whose `error` says why the member
-cannot be read, and then one entry per line that is not blank. An object that is no ZIP at all has only a
-heading, with `member_no` 0.
+Unpacking gives *entries*. Each member has one per line that is not blank, and a heading with `line_no` 0, whose
+`error` says why the member cannot be read. Damage shows only at a member's end, so the lines of a member with an
+error must be left out. An object that is no ZIP at all has only a heading, with `member_no` 0.
+
+Python decompresses each member once and hands it over in chunks of whole lines, which the JVM splits.
 """
 
 import io
@@ -96,41 +98,72 @@ def is_heading() -> Column:
     return F.col("line_no") == 0
 
 
+def list_archives(spark: SparkSession, bucket: Bucket) -> DataFrame:
+    """The `object_key` and `size` of every archive that is in the bucket now."""
+    return materialize(bucket.list_objects(spark).where(F.col("object_key").endswith(ARCHIVE_SUFFIX)))
+
+
 def unpack_bucket(spark: SparkSession, bucket: Bucket, share_bytes: int = BYTES_PER_TASK) -> DataFrame:
-    """The entries of all archives in a bucket. No archive or member is ever held in memory whole.
+    """The entries of all archives in a bucket."""
+    return unpack_listed(list_archives(spark, bucket), bucket, share_bytes)
+
+
+def unpack_listed(archives: DataFrame, bucket: Bucket, share_bytes: int = BYTES_PER_TASK) -> DataFrame:
+    """The entries of the listed archives. No archive or member is ever held in memory whole.
 
-    The members of a large archive are dealt out among several tasks, one for each `share_bytes` of its size.
+    The members of a large archive are dealt out among several tasks, one for each `share_bytes` of its size. One
+    task must still decompress a huge member, so the chunks of large archives are shuffled before they are split.
     """
-    archives = materialize(bucket.list_objects(spark).where(F.col("object_key").endswith(ARCHIVE_SUFFIX)))
-    total_cost = archives.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
-    task_cnt = max(spark.sparkContext.defaultParallelism, total_cost // BYTES_PER_TASK)
-    shares = (
-        archives.withColumn("share_cnt", F.floor(F.col("size") / share_bytes) + 1)
-        .withColumn("share_no", F.explode(F.sequence(F.lit(0), F.col("share_cnt") - 1)))
-        .repartition(task_cnt, "object_key", "share_no")
-    )
-    return _unpack(shares, lambda row: io.BufferedReader(_StoredObject(bucket.open(row["object_key"])), _CHUNK_BYTES))
+    total_cost, largest = archives.agg(F.sum(F.col("size") + _OPENING_BYTES), F.max("size")).fillna(0).first()
+    task_cnt = max(archives.sparkSession.sparkContext.defaultParallelism, total_cost // BYTES_PER_TASK)
+
+    def open_archive(row: dict) -> BinaryIO:
+        return io.BufferedReader(_StoredObject(bucket.open(row["object_key"])), _CHUNK_BYTES)
+
+    def chunks(chosen: Column) -> DataFrame:
+        shares = (
+            archives.where(chosen)
+            .withColumn("share_cnt", F.floor(F.col("size") / share_bytes) + 1)
+            .withColumn("share_no", F.explode(F.sequence(F.lit(0), F.col("share_cnt") - 1)))
+        )
+        return _unpack(shares.repartition(task_cnt, "object_key", "share_no"), open_archive)
+
+    is_small = F.col("size") < share_bytes
+    small = chunks(is_small)
+    return _split(small if largest < share_bytes else small.union(chunks(~is_small).hint("rebalance")))
 
 
 def unpack_objects(objects: DataFrame) -> DataFrame:
     """The entries of the archives in a table of objects (`object_key`, `content`).
 
-    A few small files of such a table can hold a lot of work, so the archives are first spread over all tasks.
+    A few small files of such a table can hold a lot of work, so first the archives and then their chunks are spread
+    over all tasks.
     """
     archives = objects.where(F.col("object_key").endswith(ARCHIVE_SUFFIX))
     shares = archives.select("object_key", "content", F.lit(0).alias("share_no"), F.lit(1).alias("share_cnt"))
-    return _unpack(shares.hint("rebalance"), lambda row: io.BytesIO(row["content"]))
+    return _split(_unpack(shares.hint("rebalance"), lambda row: io.BytesIO(row["content"])).hint("rebalance"))
 
 
 def _unpack(shares: DataFrame, open_archive: Callable[[dict], BinaryIO]) -> DataFrame:
+    """Headings, and chunks as entries whose `line` holds many lines and whose `line_no` is that of the first."""
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for row in batch.to_pylist():
                 with open_archive(row) as file:
                     yield from _archive_entries(row["object_key"], file, row["share_no"], row["share_cnt"])
 
-    unpacked = shares.mapInArrow(lambda batches: _in_batches(entries(batches)), from_arrow_schema(_ENTRIES))
-    return unpacked.withColumn("feed", feed_name())
+    return shares.mapInArrow(lambda batches: _in_batches(entries(batches)), from_arrow_schema(_ENTRIES))
+
+
+def _split(chunks: DataFrame) -> DataFrame:
+    lines = chunks.select("*", F.posexplode_outer(F.split("line", "\n")).alias("place", "text"))
+    line = "if(endswith(text, '\\r'), left(text, length(text) - 1), text) AS line"
+    return (
+        lines.where(is_heading() | F.col("text").rlike(f"[^{BLANK}]"))
+        .selectExpr(*MEMBER, "member_name", "line_no + zeroifnull(place) AS line_no", line, "error")
+        .withColumn("feed", feed_name())
+    )
 
 
 def _archive_entries(object_key: str, file: BinaryIO, share_no: int, share_cnt: int) -> Iterator[tuple]:
@@ -141,28 +174,15 @@ def _archive_entries(object_key: str, file: BinaryIO, share_no: int, share_cnt:
             yield object_key, 0, None, 0, None, _describe(error)
         return
     for member_no, member in list(enumerate(archive.infolist(), 1))[share_no::share_cnt]:
-        error = _find_damage(archive, member)
-        yield object_key, member_no, member.filename, 0, None, error
-        if error is None:
-            for line_no, line in enumerate(_open_text(archive, member), 1):
-                text = line.removesuffix("\n").removesuffix("\r")
-                if text.strip(BLANK):
-                    yield object_key, member_no, member.filename, line_no, text, None
-
-
-def _open_text(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> io.TextIOWrapper:
-    return io.TextIOWrapper(archive.open(member), encoding="utf-8", newline="\n")
-
-
-def _find_damage(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str | None:
-    """Read a member through before any of it is used, as its checksum is known only at the end."""
-    try:
-        with _open_text(archive, member) as text:
-            while text.read(_CHUNK_BYTES):
-                pass
-    except _DAMAGE as error:
-        return _describe(error)
-    return None
+        line_no, damage = 1, None
+        try:
+            with io.BufferedReader(archive.open(member)) as content:
+                while chunk := content.read(_CHUNK_BYTES) + content.readline():
+                    yield object_key, member_no, member.filename, line_no, chunk.decode(), None
+                    line_no += chunk.count(b"\n")
+        except _DAMAGE as error:
+            damage = _describe(error)
+        yield object_key, member_no, member.filename, 0, None, damage
 
 
 def _describe(error: Exception) -> str:

@@ -1,6 +1,6 @@
 """The source bucket: a folder tree into which the tracker drops its archives.
 
-A snapshot is read through Arrow's file systems and not as `binaryFile`, which silently skips empty files and
+It is read through Arrow's file systems and not as `binaryFile`, which silently skips empty files and
 names that start with `_` or `.`, holds each file in memory whole, and fails on files above 2 GiB.
 """
 
@@ -15,7 +15,6 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.sources.folders import Folder
-from clickmart.sources.inputs import landing_files
 
 _LISTING_SCHEMA = "object_key string, size bigint, is_folder boolean"
 _LISTING = pa.schema([("object_key", pa.string()), ("size", pa.int64()), ("is_folder", pa.bool_())])
@@ -25,23 +24,33 @@ _FOLDERS_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Bucket:
-    """The objects under `root`. An object's key is its path below that folder.
-
-    For a public S3-compatible store, pass `pyarrow.fs.S3FileSystem(anonymous=True, endpoint_override=...)`.
-    """
+    """The objects under `root`. An object's key is its path below that folder."""
 
     files: fs.FileSystem
     root: str
 
     @classmethod
-    def at(cls, location: "str | os.PathLike | Bucket") -> "Bucket":
-        """The bucket at a path or URI, such as `/mnt/exports`, `s3://exports/shop` or `hdfs://host/exports`."""
+    def at(
+        cls, location: "str | os.PathLike | Bucket", anonymous: bool = False, endpoint: str | None = None
+    ) -> "Bucket":
+        """The bucket at a URI such as `s3://exports/shop`, or at a path on the session's default file system.
+
+        An S3 bucket can be read without credentials, and from the `endpoint` of another provider.
+        """
         if isinstance(location, Bucket):
             return location
-        location = re.sub(r"^file:(//)?", "", os.fspath(location))
-        if "://" not in location:
-            return cls(fs.LocalFileSystem(), os.path.abspath(location))
-        files, root = fs.FileSystem.from_uri(re.sub(r"^s3a://", "s3://", location))
+        uri = os.fspath(location)
+        if "://" not in uri:
+            uri = Folder(SparkSession.active(), uri).uri
+        scheme, path = re.fullmatch(r"([^:]+):(?://)?(.*?)/?", uri, re.DOTALL).groups()
+        if anonymous or endpoint:
+            if scheme not in ("s3", "s3a"):
+                raise ValueError(f"Anonymous access and endpoints apply to S3, not to {uri}.")
+            region = None if endpoint else fs.resolve_s3_region(path.partition("/")[0])
+            return cls(fs.S3FileSystem(anonymous=anonymous, endpoint_override=endpoint, region=region), path)
+        if scheme == "file":
+            return cls(fs.LocalFileSystem(), path)
+        files, root = fs.FileSystem.from_uri(re.sub(r"^s3a://", "s3://", uri))
         return cls(files, root.rstrip("/"))
 
     def path(self, object_key: str) -> str:
@@ -89,14 +98,3 @@ class Bucket:
             }
             for info in self.files.get_file_info(fs.FileSelector(self.path(folder_key).rstrip("/")))
         ]
-
-
-def stream_bucket(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land under the Hadoop path `root`, as a stream of `object_key` and `content`.
-
-    This does use `binaryFile`, so an upload can hide under a name that starts with `_` or `.` until it is whole.
-    """
-    folder = Folder(spark, root).uri
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = landing_files(spark, schema, files_per_batch).load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr(f"substring(path, {len(folder) + 2}) AS object_key", "content")

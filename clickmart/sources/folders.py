@@ -30,6 +30,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._locate(inside))]
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._locate(name))
 

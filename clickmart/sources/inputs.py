@@ -31,6 +31,14 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def require_superseded_rows(spark: SparkSession, data_dir: str, of_last_load: bool = False) -> None:
+    """Refuse a warehouse in which compaction has dropped the rows that any load, or just the last one, replaced."""
+    for feed in FEEDS:
+        writes = Warehouse(spark, data_dir).history(feed).live_writes()
+        if writes and writes[-1 if of_last_load else 0].mode == "replace":
+            raise ValueError(f"This report needs superseded rows, but {feed.name} in {data_dir} has been compacted.")
+
+
 def landing_files(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes every new file. By default Spark skips those a week older than the newest."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")

@@ -7,8 +7,8 @@ write goes to a new subfolder, and counts only once its marker file exists:
     history/geo_events/00000002-append-load-2/                  stopped half way, ignored
     history/geo_events/00000003-append-load-2/_COMPLETE
 
-Readers start at the newest complete `replace`. Nothing is ever removed, so a reader keeps the files that it
-started with. A table has one writer at a time.
+Readers start at the newest complete `replace`; a `replace7` takes the place of only the writes from number 7 on.
+Nothing is ever removed, so a reader keeps the files that it started with. A table has one writer at a time.
 """
 
 import logging
@@ -24,7 +24,8 @@ from clickmart.sources.folders import Folder
 
 _MARKER = "_COMPLETE"
 _PARTITION = "part"
-_WRITE_NAME = re.compile(r"([0-9]+)-(replace|append)-?(.*)")
+_WRITE_NAME = re.compile(r"([0-9]+)-(replace[0-9]*|append)-?(.*)")
+_OF_STREAM = "-of-"
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,11 @@ class Write(NamedTuple):
     name: str
 
 
+def batch_tag(stream_id: str, batch_id: int) -> str:
+    """The tag of the writes that store a micro-batch. A table takes those of one stream only."""
+    return f"batch-{batch_id}{_OF_STREAM}{stream_id}"
+
+
 class StoredTable:
     """A table with a fixed schema, optionally partitioned by one date or integer column.
 
@@ -66,9 +72,28 @@ class StoredTable:
         """The tag of the newest complete write, or None if there is no such write."""
         return next((write.tag for write in reversed(self._writes()) if self._is_complete(write)), None)
 
+    def live_writes(self) -> list[Write]:
+        """The writes that make up the table now, oldest first."""
+        live, replaced_from = [], float("inf")
+        for write in reversed(self._writes()):
+            if write.number < replaced_from and self._is_complete(write):
+                live.append(write)
+                if write.mode != "append":
+                    replaced_from = int(write.mode.removeprefix("replace") or 0)
+        return live[::-1]
+
+    def live_sizes(self) -> list[int]:
+        return [self._folder.size(write.name) for write in self.live_writes()]
+
+    def superseded_files(self) -> list[str]:
+        """The data that no new reader needs. Markers are not among it, as they remember which tags were stored."""
+        live = self.live_writes()
+        dead = [write.name for write in self._writes() if live and write < live[-1] and write not in live]
+        return [f"{self.path}/{name}/{file}" for name in dead for file in self._folder.names(name) if file != _MARKER]
+
     def live_folders(self, partitions: Collection | None = None) -> list[str]:
         """The folders of Parquet files that make up the table now, or only the given partitions of it."""
-        names = [write.name for write in self._live_writes()]
+        names = [write.name for write in self.live_writes()]
         if self._partition_by:
             newest = {part: name for name in names for part in self._folder.names(name) if part.startswith(_PARTITION)}
             wanted = newest if partitions is None else {_partition_folder(value) for value in partitions}
@@ -80,6 +105,10 @@ class StoredTable:
         """The table as it stands. Later writes do not change the returned DataFrame."""
         return self.spark.read.schema(self.schema).parquet(*self.live_folders(partitions))
 
+    def read_latest(self, write_cnt: int) -> DataFrame:
+        """The rows of the last `write_cnt` live writes of an unpartitioned table."""
+        return self.spark.read.schema(self.schema).parquet(*self.live_folders()[-write_cnt:])
+
     def create(self) -> None:
         """Store the table without rows unless it exists, so that other tools can see its schema."""
         if not self.exists():
@@ -89,6 +118,11 @@ class StoredTable:
         """Make `rows` the whole table."""
         self._write(rows, "replace", tag)
 
+    def replace_latest(self, write_cnt: int, rows: DataFrame, tag: str) -> None:
+        """Put `rows` in the place of those of `read_latest`."""
+        staying = self.live_writes()[:-write_cnt]
+        self._write(rows, f"replace{staying[-1].number + 1}" if staying else "replace", tag)
+
     def prepare(self, rows: DataFrame) -> Callable[[], None]:
         """Write `rows` out of sight, and return the function that makes them the whole table in an instant."""
         name = self._write_files(rows, "replace")
@@ -108,12 +142,20 @@ class StoredTable:
         if tag and self.holds(tag):
             log.info("%s already holds %s.", self.path, tag)
             return
+        if _OF_STREAM in tag:
+            self._require_stream(tag.partition(_OF_STREAM)[2])
         name = self._write_files(rows, mode, tag)
         if partitions:
             for emptied in set(map(_partition_folder, partitions)).difference(self._folder.names(name)):
                 self._folder.make_folder(f"{name}/{emptied}")
         self._mark_complete(name)
 
+    def _require_stream(self, stream_id: str) -> None:
+        """A stream with a new checkpoint reads its input again, and would count all of it twice."""
+        foreign = (write for write in self._writes() if write.tag.partition(_OF_STREAM)[2] not in ("", stream_id))
+        if any(map(self._is_complete, foreign)):
+            raise RuntimeError(f"{self.path} was filled under another checkpoint. Restore it or use a new warehouse.")
+
     def _write_files(self, rows: DataFrame, mode: str, tag: str = "") -> str:
         number = max((write.number for write in self._writes()), default=0) + 1
         name = f"{number:08d}-{mode}-{tag}".rstrip("-")
@@ -135,14 +177,6 @@ class StoredTable:
     def _is_complete(self, write: Write) -> bool:
         return self._folder.has(f"{write.name}/{_MARKER}")
 
-    def _live_writes(self) -> list[Write]:
-        live = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            live.append(write)
-            if write.mode == "replace":
-                break
-        return live[::-1]
-
 
 def _partition_folder(value) -> str:
     return f"{_PARTITION}={value}"

@@ -8,9 +8,11 @@
     live/<name>         tables that streaming jobs keep up to date
     audit/<name>        the register of loads, load reports and rejected lines
     checkpoints/<name>  progress and state of streaming jobs
+    exposed/<database>  marks a database whose views follow the marts
 """
 
 import os
+from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
 
@@ -18,17 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.feeds import Feed
 from clickmart.session import fresh_folder
+from clickmart.sources.folders import Folder
 from clickmart.sources.tables import StoredTable
 
+_TABLE_LAYERS = ("raw", "history", "marts", "derived", "landed", "live", "audit")
+
 
 def load_tag(load_id: int) -> str:
     """The tag of the writes that store a load, so that each table takes it only once."""
     return f"load-{load_id}"
 
 
-def tagged_load(tag: str) -> int:
-    """The inverse of `load_tag`."""
-    return int(tag.removeprefix("load-"))
+def tagged_load(tag: str) -> int | None:
+    """The inverse of `load_tag`, and None for any other tag."""
+    return int(tag.removeprefix("load-")) if tag.startswith("load-") else None
 
 
 class Load(NamedTuple):
@@ -78,5 +83,12 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def superseded_files(self) -> Iterator[str]:
+        """The data of all tables that later writes have replaced. It may go once no running job reads it."""
+        folder = Folder(self.spark, self.root)
+        for layer in _TABLE_LAYERS:
+            for name in folder.names(layer):
+                yield from self.table(f"{layer}/{name}", "struct<>").superseded_files()
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"

@@ -1,16 +1,14 @@
 """Running a stream as micro-batches that are each stored exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmart.functions.numbers import sums
-from clickmart.session import is_local
+from clickmart.session import is_local, unless_set
 from clickmart.sources.folders import Scratch
-from clickmart.sources.tables import StoredTable
+from clickmart.sources.tables import batch_tag
 
 # State is never expired, so it has to live on disk and be checkpointed by its changes, not kept on the heap.
 _STATE_SETTINGS = {
@@ -21,11 +19,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# How many batches a large table collects before they are folded into it.
-BATCHES_PER_FOLD = 24
-
-Fold = Callable[[DataFrame], DataFrame]
-
 
 def start_batches(
     stream: DataFrame, store: Callable[[DataFrame, str], None], checkpoint: str, every: str | None = None
@@ -34,8 +27,12 @@ def start_batches(
 
     With `every`, such as "5 minutes", the query keeps running. Without, it ends once it has caught up.
     """
+
+    def store_batch(rows: DataFrame, batch_id: int) -> None:
+        store(rows, batch_tag(stream.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda rows, batch_id: store(rows, f"batch-{batch_id}"))
+    writer = stream.writeStream.foreachBatch(store_batch)
     return writer.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -52,7 +49,7 @@ def start_stateful_batches(
     spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
     if is_local(spark):  # Each partition opens a store of its own, and Spark's default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _unless_set(spark, settings):
+    with unless_set(spark, settings):
         return start_batches(stream, store_staged, checkpoint, every)
 
 
@@ -67,65 +64,24 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch in which it first appears.
-
-    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them before the
-    shuffle. A batch keeps its timestamp when it is replayed, so a row is new if it has met only one timestamp.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+def with_batch_mark(stream: DataFrame) -> DataFrame:
+    """Mark rows with their batch, for `only_in_this_batch`. The mark is the batch's start, which a replay keeps."""
+    return stream.withColumn("batch_mark", F.current_timestamp())
 
 
-class LiveTable:
-    """A stored table that takes changes batch by batch. `fold` combines rows and changes into up-to-date rows.
+def only_in_this_batch(condition: Column) -> Column:
+    """An aggregate: whether this batch is the first in which a row of the group meets `condition`.
 
-    Changes are appended and folded in by readers, so a batch costs only its own size. Every `batches_per_fold`
-    batches the table is rewritten folded; with 1, as suits a small mart, it is always stored that way.
+    Marks are only tested for being equal, so a clock that was set back between two batches changes nothing.
     """
+    mark = F.when(condition, F.col("batch_mark"))
+    return (F.min(mark) == F.current_timestamp()) & (F.max(mark) == F.current_timestamp())
 
-    def __init__(self, table: StoredTable, fold: Fold, batches_per_fold: int = BATCHES_PER_FOLD):
-        self.table = table
-        self._fold = fold
-        self._batches_per_fold = batches_per_fold
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The up-to-date rows, or only those whose key columns occur in `matching`."""
-        rows = self.table.read()
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._fold(rows)
-
-    def apply(self, changes: DataFrame, tag: str) -> None:
-        if len(self.table.live_folders()) < self._batches_per_fold:
-            self.table.append(changes, tag)
-        else:
-            self.table.replace(self._fold(self.table.read().unionByName(changes)), tag)
-
-
-def summed(*counts: str) -> Fold:
-    """The fold that adds up signed `counts` over the other columns, and drops groups in which all are 0."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        keys = [name for name in rows.columns if name not in counts]
-        return rows.groupBy(*keys).agg(*sums(*counts)).where(" OR ".join(f"{name} != 0" for name in counts))
-
-    return fold
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch in which it first appears.
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
-    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in missing.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them before the shuffle.
+    """
+    seen = with_batch_mark(stream).groupBy(*stream.columns).agg(only_in_this_batch(F.lit(True)).alias("is_new"))
+    return seen.where("is_new").drop("is_new")

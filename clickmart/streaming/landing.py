@@ -1,5 +1,7 @@
 """Moving data into the warehouse as it lands, instead of reloading whole snapshots."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,9 @@ from clickmart.feeds import FEEDS, Feed
 from clickmart.functions.times import insert_time
 from clickmart.ingest.snapshot import REPORT_SCHEMA, loaded_rows, member_report, stage_entries
 from clickmart.plans.quality import keyed_rows
-from clickmart.session import concurrently
-from clickmart.sources.archives import LINE, unpack_objects
+from clickmart.session import concurrently, fresh_folder
+from clickmart.sources.archives import LINE, list_archives, unpack_listed, unpack_objects
+from clickmart.sources.bucket import Bucket
 from clickmart.sources.folders import Scratch
 from clickmart.sources.inputs import FeedReader
 from clickmart.sources.tables import StoredTable
@@ -45,17 +48,50 @@ def start_archive_ingest(warehouse: Warehouse, objects: DataFrame, every: str |
     """Load each archive in a stream of objects (`object_key`, `content`) once, by the rules of a snapshot load."""
 
     def store(arrived: DataFrame, tag: str) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            checked = stage_entries(unpack_objects(arrived), scratch)
-            members = scratch.stage(member_report(checked))
+        _land(warehouse, unpack_objects(arrived), tag)
 
-            def append(feed: Feed) -> None:
-                landed_rows(warehouse, feed).append(loaded_rows(checked, members, feed), tag)
+    return start_batches(objects, store, warehouse.checkpoint("archive_ingest"), every)
 
-            concurrently(arrived.sparkSession, append, FEEDS)
-            landing_report(warehouse).append(members, tag)
 
-    return start_batches(objects, store, warehouse.checkpoint("archive_ingest"), every)
+def ingest_new_archives(warehouse: Warehouse, bucket: Bucket, files_per_batch: int | None = None) -> None:
+    """Load each archive of a bucket that has not landed yet, by the rules of a snapshot load.
+
+    Spark's file streams skip empty files and hidden names, so new keys are found by listing. They are noted in
+    `audit/arrivals` before they are loaded, and a stopped batch is finished with the very same archives.
+    """
+    arrivals = warehouse.table("audit/arrivals", "object_key string, size bigint")
+    listed = list_archives(warehouse.spark, bucket)
+    while True:
+        if (tag := arrivals.last_tag()) and not landing_report(warehouse).holds(tag):
+            _land(warehouse, unpack_listed(arrivals.read_latest(1), bucket), tag)
+        new = listed.join(arrivals.read(), "object_key", "left_anti")
+        if new.isEmpty():
+            return
+        arrivals.append(new.limit(files_per_batch) if files_per_batch else new, f"arrival-{uuid.uuid4().hex}")
+
+
+def watch_bucket(
+    warehouse: Warehouse, bucket: Bucket, every: str, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep running `ingest_new_archives`. The stream is only a clock, so its checkpoint need not last."""
+
+    def look(tick: DataFrame, tag: str) -> None:
+        ingest_new_archives(warehouse, bucket, files_per_batch)
+
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start_batches(ticks, look, fresh_folder(warehouse.spark, "clock"), every)
+
+
+def _land(warehouse: Warehouse, entries: DataFrame, tag: str) -> None:
+    with Scratch(warehouse.spark) as scratch:
+        checked = stage_entries(entries, scratch)
+        members = scratch.stage(member_report(checked))
+
+        def append(feed: Feed) -> None:
+            landed_rows(warehouse, feed).append(loaded_rows(checked, members, feed), tag)
+
+        concurrently(entries.sparkSession, append, FEEDS)
+        landing_report(warehouse).append(members, tag)
 
 
 def landed_keys(warehouse: Warehouse) -> DataFrame:

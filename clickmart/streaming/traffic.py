@@ -10,8 +10,9 @@ from clickmart.feeds import BROWSER
 from clickmart.functions.times import period_no, period_start
 from clickmart.operators.sequences import merge_spans
 from clickmart.sources.inputs import FeedReader
+from clickmart.sources.live import LiveTable, summed
 from clickmart.sources.warehouse import Warehouse
-from clickmart.streaming.batches import LiveTable, first_sightings, start_stateful_batches, summed
+from clickmart.streaming.batches import first_sightings, only_in_this_batch, start_stateful_batches, with_batch_mark
 
 WINDOW_LENGTH = timedelta(hours=1)
 WINDOW_SLIDE = timedelta(minutes=15)
@@ -50,16 +51,13 @@ def _newly_entered_windows(ids: DataFrame) -> DataFrame:
     """
     newest, oldest = F.col("newest"), F.col("newest") - (WINDOW_LENGTH // WINDOW_SLIDE - 1)
     bases = F.sequence(oldest - oldest % _WINDOWS_PER_ENTRY, newest, F.lit(_WINDOWS_PER_ENTRY))
-    first_seen = [
-        F.min(F.when((F.col("base") + offset).between(oldest, newest), F.col("batch_time")))
-        for offset in range(_WINDOWS_PER_ENTRY)
-    ]
+    entered = [(F.col("base") + offset).between(oldest, newest) for offset in range(_WINDOWS_PER_ENTRY)]
     return (
-        ids.withColumn("newest", period_no(F.col("event_timestamp"), WINDOW_SLIDE))
-        .withColumn("batch_time", F.current_timestamp())
+        with_batch_mark(ids)
+        .withColumn("newest", period_no(F.col("event_timestamp"), WINDOW_SLIDE))
         .withColumn("base", F.explode(bases))
         .groupBy("browser_name", "kind", "id", "base")
-        .agg(F.array(*[time == F.max("batch_time") for time in first_seen]).alias("are_new"))
+        .agg(F.array(*map(only_in_this_batch, entered)).alias("are_new"))
         .select("browser_name", "kind", "base", F.posexplode("are_new").alias("offset", "is_new"))
         .where("is_new")
         .withColumn("window_start", period_start(F.col("base") + F.col("offset"), WINDOW_SLIDE))

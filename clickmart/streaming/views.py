@@ -5,7 +5,9 @@ it. Within a batch, a table is written before those that its changes were worked
 stop interrupts, the replay finds the same inputs for the tables that are still due.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,8 +18,9 @@ from clickmart.operators.relational import latest_by_key
 from clickmart.plans.clickstream import confirmations, credit_products, page_tallies
 from clickmart.sources.folders import Scratch
 from clickmart.sources.inputs import FeedReader
+from clickmart.sources.live import KeyedTable, LiveTable, summed
 from clickmart.sources.warehouse import Warehouse
-from clickmart.streaming.batches import LiveTable, start_stateful_batches, summed
+from clickmart.streaming.batches import only_in_this_batch, start_stateful_batches, with_batch_mark
 
 _VIEW_SCHEMA = (
     "event_id string, click_id string, event_timestamp timestamp_ntz, dt_hour timestamp_ntz, browser_name string, "
@@ -29,39 +32,52 @@ _SUM_PURCHASES = summed("purchase_cnt", "click_cnt")
 
 
 def view_updates(streams: FeedReader) -> DataFrame:
-    """The stream of views that a batch completes or touches, each with a `version` that never falls.
+    """The stream of views that a batch completes (`is_new`) or may have corrected, with a `version` that never falls.
 
     A stream-stream join would pair every version of one half with every version of the other. This keeps just
-    the latest of each half per event in state, however far apart they arrive.
+    the latest of each half per event in state, however far apart they arrive. The state also tells which events
+    have only ever been delivered again unchanged, and those are left out.
     """
 
     def half(feed: Feed, name: str, *columns: str) -> DataFrame:
         return feed.normalize(streams(feed)).select("event_id", F.struct(*ARRIVAL, *columns).alias(name))
 
+    def is_first(name: str) -> Column:
+        return only_in_this_batch(F.col(name).isNotNull())
+
+    def has_varied(name: str) -> Column:
+        values = F.when(F.col(name).isNotNull(), F.xxhash64(F.col(name).dropFields(*ARRIVAL)))
+        return F.min(values) != F.max(values)
+
     browser = half(BROWSER, "browser", "click_id", "event_timestamp", "browser_name")
     location = half(LOCATION, "location", "page_url_path", "utm_source", "utm_campaign")
     version = F.array(*[F.col(side)[column] for side in ("browser", "location") for column in ARRIVAL])
     return (
-        browser.unionByName(location, allowMissingColumns=True)
+        with_batch_mark(browser.unionByName(location, allowMissingColumns=True))
         .groupBy("event_id")
-        .agg(F.max("browser").alias("browser"), F.max("location").alias("location"))
-        .dropna()
-        .select("event_id", "browser.*", "location.*", version.alias("version"))
+        .agg(
+            F.max("browser").alias("browser"),
+            F.max("location").alias("location"),
+            (is_first("browser") | is_first("location")).alias("is_new"),
+            (has_varied("browser") | has_varied("location")).alias("has_varied"),
+        )
+        .where("browser IS NOT NULL AND location IS NOT NULL AND (is_new OR has_varied)")
+        .select("event_id", "browser.*", "location.*", version.alias("version"), "is_new")
         .drop(*ARRIVAL)
         .withColumn("dt_hour", hour_start())
     )
 
 
-def live_views(warehouse: Warehouse, name: str = "page_views") -> LiveTable:
+def live_views(warehouse: Warehouse, name: str = "page_views") -> KeyedTable:
     """The current version of every view."""
-    table = warehouse.table(f"live/{name}", _VIEW_SCHEMA)
-    return LiveTable(table, lambda rows: latest_by_key(rows, ["event_id"], ["version"]))
+    latest = partial(latest_by_key, keys=["event_id"], order=["version"])
+    return KeyedTable(warehouse, f"live/{name}", _VIEW_SCHEMA, "event_id", latest)
 
 
 def start_page_views(warehouse: Warehouse, streams: FeedReader, every: str | None = None) -> StreamingQuery:
     """Upsert views into `live_views`."""
-    store = live_views(warehouse).apply
-    return start_stateful_batches(view_updates(streams), store, warehouse.checkpoint("page_views"), every)
+    updates = view_updates(streams).drop("is_new")
+    return start_stateful_batches(updates, live_views(warehouse).apply, warehouse.checkpoint("page_views"), every)
 
 
 def live_funnel(warehouse: Warehouse) -> LiveTable:
@@ -78,7 +94,7 @@ def start_hourly_funnel(warehouse: Warehouse, streams: FeedReader, every: str |
     def store(updates: DataFrame, tag: str) -> None:
         counts = [(F.col("view_cnt") * matches.cast("int")).alias(name) for name, matches in funnel_classes().items()]
         funnel.apply(_SUM_FUNNEL(_signed_views(updates, counted).select("dt_hour", "view_cnt", *counts)), tag)
-        counted.apply(updates, tag)
+        counted.apply(updates.drop("is_new"), tag)
 
     return start_stateful_batches(view_updates(streams), store, warehouse.checkpoint("hourly_funnel"), every)
 
@@ -93,24 +109,24 @@ def start_product_purchases(warehouse: Warehouse, streams: FeedReader, every: st
     """Keep `live_purchases` up to date, by counting the clicks that a batch changes before and after it."""
     counted, purchases = live_views(warehouse, "product_purchases_views"), live_purchases(warehouse)
     tally_schema = "click_id string, page_url_path string, confirms boolean, view_cnt bigint"
-    tallies = LiveTable(warehouse.table("live/product_purchases_tallies", tally_schema), _SUM_TALLIES)
+    tallies = KeyedTable(warehouse, "live/product_purchases_tallies", tally_schema, "click_id", _SUM_TALLIES)
 
     def store(updates: DataFrame, tag: str) -> None:
         with Scratch(warehouse.spark) as scratch:
             changes = scratch.stage(page_tallies(_signed_views(updates, counted)).where(F.col("view_cnt") != 0))
-            before = scratch.stage(tallies.read(matching=changes.select("click_id").distinct()))
+            before = scratch.stage(tallies.matching(changes))
             after = _SUM_TALLIES(before.unionByName(changes))
             purchases.apply(_SUM_PURCHASES(_signed_purchases(after, 1).unionByName(_signed_purchases(before, -1))), tag)
             tallies.apply(changes, tag)
-        counted.apply(updates, tag)
+        counted.apply(updates.drop("is_new"), tag)
 
     return start_stateful_batches(view_updates(streams), store, warehouse.checkpoint("product_purchases"), every)
 
 
-def _signed_views(updates: DataFrame, counted: LiveTable) -> DataFrame:
+def _signed_views(updates: DataFrame, counted: KeyedTable) -> DataFrame:
     """The updated views with a `view_cnt` of 1, and the versions that they replace with -1."""
-    replaced = counted.read(matching=updates.select("event_id"))
-    return updates.withColumn("view_cnt", F.lit(1)).unionByName(replaced.withColumn("view_cnt", F.lit(-1)))
+    replaced = counted.matching(updates.where(~F.col("is_new"))).withColumn("view_cnt", F.lit(-1))
+    return updates.drop("is_new").withColumn("view_cnt", F.lit(1)).unionByName(replaced)
 
 
 def _signed_purchases(tallies: DataFrame, sign: int) -> DataFrame:

@@ -32,6 +32,9 @@ def test_the_jobs_one_by_one(spark, warehouse, golden_dir, tmp_path):
     assert spark.table("shop.hourly_funnel").isEmpty()
     assert_matches_sql(daily_campaign_purchases(warehouse).read(), "incremental_campaign_refresh", golden_dir)
 
+    main(["refresh", "--marts", "hourly_funnel", "--warehouse", warehouse.root])
+    assert_matches_sql(spark.table("shop.hourly_funnel"), "hourly_funnel", golden_dir)
+
 
 def test_a_stream_in_small_batches(warehouse, tmp_path):
     for part in range(2):

@@ -13,7 +13,7 @@ from clickmart.sources.archives import unpack_bucket
 from clickmart.sources.bucket import Bucket
 from tests.compare import assert_rows
 from tests.exports import bucket_objects, json_lines, messy_bucket, read_members, write_bucket, zipped
-from tests.shops import uid
+from tests.shops import uid, write_table
 from tests.stops import stopped_at
 
 
@@ -92,6 +92,38 @@ def test_a_member_larger_than_a_batch_comes_through_whole(spark, tmp_path):
     assert_rows(entries.select("line_no", "line"), enumerate(lines, 1))
 
 
+def test_a_member_whose_damage_shows_only_at_its_end_gives_no_lines(spark, tmp_path):
+    content = zipped((b"x" * 999 + b"\n") * 5000 + b"\xff", "sound")  # deliberately not UTF-8
+    write_table(tmp_path / "bucket_objects.parquet", "bucket_objects", [{"object_key": "a.zip", "content": content}])
+    assert_rows(queries.archive_lines(spark, str(tmp_path)).select("member_no", "line"), [(2, "sound")])
+
+
+def test_numbers_are_taken_as_they_are_written(spark, tmp_path):
+    lines = [
+        (GEO, '{"geo_latitude": 55.123456789012345678901, "geo_longitude": -0.0005 }'),
+        (GEO, f'{{"note": "\\" 1, 2]", "extra": [{"7" * 1500}], "geo_latitude": "{"a, 1}" * 20_000}"}}'),
+        (GEO, '{"geo_latitude": 055}'),
+        (GEO, '{1: 2}'),
+        (BROWSER, '{"event_timestamp": -0}'),
+        (BROWSER, '{"event_timestamp": 0}'),
+    ]
+    rows = [
+        {"object_key": f"{feed.name}.jsonl.zip", "member_no": no, "line_no": 1, "line": line}
+        for no, (feed, line) in enumerate(lines)
+    ]
+    write_table(tmp_path / "export_lines.parquet", "export_lines", rows)
+    places = queries.parse_geo_events(spark, str(tmp_path)).select("member_no", "geo_latitude", "geo_longitude")
+    assert_rows(places, [(0, "55.123456789012345678901", "-0.0005"), (1, "a, 1}" * 20_000, "")])
+    assert_rows(queries.parse_browser_events(spark, str(tmp_path)).select("member_no"), [(5,)])
+
+
+def test_a_public_bucket_of_another_provider(spark, tmp_path):
+    bucket = Bucket.at("s3://exports/shop/", anonymous=True, endpoint="https://storage.example.org")
+    assert (bucket.files.type_name, bucket.root) == ("s3", "exports/shop")
+    with pytest.raises(ValueError, match="apply to S3"):
+        Bucket.at(tmp_path, anonymous=True)
+
+
 def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
     objects = {f"{a}/{b}/deep/er/file": b"x" * b for a in range(12) for b in range(12)} | {"top": b""}
     listed = Bucket.at(write_bucket(tmp_path, objects)).list_objects(spark)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from clickmart.feeds import BROWSER, DEVICE, FEEDS, LOCATION
 from clickmart.jobs import history, incremental, queries, refresh, versions
+from clickmart.plans import queries as reports
 from clickmart.plans.clickstream import Clickstream
-from clickmart.plans.marts import MARTS
+from clickmart.plans.marts import MARTS, count_purchases
 from clickmart.sources.inputs import folder_feeds
+from clickmart.sources.warehouse import Load
 from tests.compare import assert_matches_sql, assert_rows, select
 from tests.exports import json_lines, write_bucket, zipped
 from tests.shops import at, golden_shop, uid
@@ -37,6 +39,7 @@ def test_init_creates_every_layer_and_refuses_to_run_twice(spark, golden_dir, wa
         ("append_history", "history/device_events", "load-3"),
         ("upsert_current_devices", "derived/current_devices", "load-5"),
         ("incremental_campaign_refresh", "marts/daily_campaign_purchases", "load-5"),
+        ("incremental_campaign_refresh", "derived/campaign_events", "load-3"),
         ("device_version_history", "derived/device_versions", ""),
     ],
 )
@@ -61,6 +64,27 @@ def test_compaction_keeps_whole_current_rows_and_survives_a_stop(spark, messy_di
     assert history.compact_history(warehouse).agg(F.sum("dropped_cnt")).first()[0] == 0
 
 
+def test_the_daily_mart_stays_right_when_every_load_is_compacted_first(spark, messy_dir, warehouse):
+    shop, group = Clickstream.from_folder(spark, messy_dir), ("event_date", "utm_source", "utm_campaign")
+    for load_id in shop.load_ids(*FEEDS):
+        history.append_history(warehouse, shop.delivered, Load(load_id, at("20 08:00")))
+        history.compact_history(warehouse)
+        incremental.apply_new_loads(warehouse)
+        purchases = shop.where(F.col("load_id") <= load_id).purchases(*group, joined=[DEVICE])
+        assert_rows(incremental.daily_campaign_purchases(warehouse).read(), count_purchases(purchases, *group))
+
+    for report in (reports.purchase_restatements, reports.load_change_report, reports.late_arrival_report):
+        with pytest.raises(ValueError, match="compacted"):
+            report(spark, warehouse.root)
+
+
+def test_each_different_import_is_stored_once(spark, golden_dir, messy_dir, warehouse):
+    golden, messy = folder_feeds(spark, golden_dir), folder_feeds(spark, messy_dir)
+    for delivered in (golden, messy, golden):
+        history.import_history(warehouse, delivered)
+    assert_rows(warehouse.read_history(BROWSER).drop("insert_time"), golden(BROWSER).union(messy(BROWSER)))
+
+
 def test_validity_tables_hold_the_whole_current_rows(spark, messy_dir, warehouse):
     queries.validity_columns(spark, messy_dir, warehouse.root)
     for feed in FEEDS:

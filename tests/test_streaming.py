@@ -1,14 +1,19 @@
 """Streaming jobs give the batch answer whatever the order of arrival, the batch borders and the stops."""
 
+from unittest.mock import patch
+
 import pytest
 
-from clickmart.feeds import FEEDS
+from clickmart.feeds import BROWSER, FEEDS, LOCATION
+from clickmart.ingest.snapshot import load_raw_snapshot
+from clickmart.sources.bucket import Bucket
 from clickmart.sources.inputs import folder_feeds, streamed_feeds
+from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming import landing, queries, views
-from clickmart.streaming.batches import LiveTable, summed
+from clickmart.streaming.batches import await_all, start_stateful_batches
 from tests.compare import assert_matches_sql, assert_rows
-from tests.exports import messy_bucket, read_members
-from tests.shops import golden_shop, messy_shop
+from tests.exports import messy_bucket, read_members, write_bucket, zipped
+from tests.shops import Shop, at, golden_shop, messy_shop, uid, write_table
 from tests.stops import stopped_at
 
 
@@ -91,10 +96,43 @@ def test_a_missing_folder_is_not_an_empty_stream(spark, tmp_path):
         queries.stream_hourly_funnel(spark, str(tmp_path / "mistyped"))
 
 
-def test_a_live_table_folds_its_batches_from_time_to_time(spark, warehouse):
-    live = LiveTable(warehouse.table("t", "id bigint, n bigint"), summed("n"), batches_per_fold=3)
-    for batch in range(5):
-        for _ in range(2):
-            live.apply(spark.range(2).selectExpr("id", "id AS n"), f"batch-{batch}")
-    assert len(live.table.live_folders()) == 2
-    assert_rows(live.read(), [(1, 5)])
+def test_a_watched_bucket_gives_the_report_of_a_snapshot_load(spark, tmp_path, warehouse):
+    first = {"_late/geo_events.jsonl.zip": zipped("{}"), "empty.zip": b"", "notes.txt": b"no archive"}
+    later = {".hidden/geo_events.jsonl.zip": zipped("{}", "{"), "a/geo_events.jsonl.zip": zipped("{}")}
+    bucket = Bucket.at(write_bucket(tmp_path / "bucket", first))
+    with stopped_at("audit/landing_report"):
+        landing.ingest_new_archives(warehouse, bucket)
+    write_bucket(tmp_path / "bucket", later)
+    query = landing.watch_bucket(warehouse, bucket, every="1 hour", files_per_batch=1)
+    while not (query.awaitTermination(1) or query.lastProgress):
+        pass
+    query.stop()
+
+    assert_rows(landing.landing_report(warehouse).read(), load_raw_snapshot(spark, bucket, warehouse.root))
+    assert [row.row_cnt for row in landing.landed_keys(warehouse).collect()] == [3]
+
+
+def test_a_stream_with_a_new_checkpoint_is_refused(spark, golden_dir, tmp_path, warehouse):
+    queries.stream_history(spark, golden_dir, warehouse.root)
+    with patch.object(Warehouse, "checkpoint", lambda _, name: str(tmp_path / name)):
+        with pytest.raises(Exception, match="another checkpoint"):
+            queries.stream_history(spark, golden_dir, warehouse.root)
+
+
+def test_only_corrected_views_have_to_be_looked_up(spark, tmp_path):
+    shop, batches = Shop(), []
+
+    def deliver_everything() -> None:
+        for feed in (BROWSER, LOCATION):
+            write_table(tmp_path / f"{feed.name}.parquet/{len(batches)}.parquet", feed.name, shop.tables[feed.name])
+        updates = views.view_updates(streamed_feeds(spark, str(tmp_path))).select("event_id", "is_new")
+        await_all(start_stateful_batches(updates, lambda rows, _: batches.append(rows.collect()), f"{tmp_path}/state"))
+
+    for event in (1, 2):
+        shop.view(event, 1, at("06 10:00"), "/home")
+    shop.add(BROWSER, event_id=uid(3))
+    deliver_everything()
+    for event, path in ((1, "/home"), (2, "/cart"), (3, "/home")):
+        shop.add(LOCATION, event_id=uid(event), page_url_path=path)
+    deliver_everything()
+    assert list(map(sorted, batches)) == [[(uid(1), True), (uid(2), True)], [(uid(2), False), (uid(3), True)]]

@@ -1,11 +1,16 @@
 """Stored tables show a write whole or not at all, and jobs keep their intermediate results in the shared folder."""
 
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
 
-from clickmart.session import fresh_folder, shared_folder
+from clickmart.session import concurrently, fresh_folder, shared_folder
 from clickmart.sources.folders import Scratch
+from clickmart.sources.live import KeyedTable, LiveTable, summed
+from tests.compare import assert_rows
 from tests.stops import stopped_at
 
 
@@ -52,6 +57,59 @@ def test_partitions_are_replaced_and_emptied_one_by_one(spark, warehouse):
     assert ids(table.read([1, 2, 3])) == [15]
 
 
+def test_a_load_is_stored_once_even_after_superseded_files_are_gone(spark, warehouse):
+    table = warehouse.table("history/t", "id bigint")
+    table.append(spark.range(2), "load-1")
+    table.replace(table.read())
+    unpublished = table.prepare(spark.range(5))
+    superseded = list(map(Path, warehouse.superseded_files()))
+    assert {path.parent.name for path in superseded} == {"00000001-append-load-1"}
+    for path in superseded:
+        path.unlink()
+
+    table.append(spark.range(2), "load-1")
+    assert ids(table.read()) == [0, 1]
+    unpublished()
+    assert ids(table.read()) == [0, 1, 2, 3, 4]
+
+
+def test_small_batches_are_folded_together_and_leave_a_large_write_alone(spark, warehouse):
+    live = LiveTable(warehouse.table("t", "id bigint, n bigint"), summed("n"), batches_per_fold=3)
+    live.apply(spark.range(50_000).selectExpr("id", "1 AS n"), "large")
+    (large,) = live.table.live_folders()
+    for batch in range(5):
+        for _ in range(2):
+            live.apply(spark.range(2).selectExpr("id", "id AS n"), f"batch-{batch}")
+        assert live.table.live_folders()[0] == large and len(live.table.live_folders()) <= 3
+    assert_rows(live.read().groupBy("n").count(), [(1, 49_999), (6, 1)])
+
+
+def test_looking_up_a_few_keys_reads_little_of_a_large_table(spark, warehouse, settings):
+    settings({"parquet.block.size": "16384"})
+    keyed = KeyedTable(warehouse, "t", "id bigint, n bigint", "id", summed("n"))
+    keyed.apply(spark.range(300_000).selectExpr("id", "1 AS n"), "large")
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = keyed.matching(spark.range(20))
+    assert_rows(found, [(key, 1) for key in range(20)])
+
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    row_groups = [group.num_rows for file in ds.dataset(keyed.table.path).get_fragments() for group in file.row_groups]
+    assert "parquet" in scan.nodeName()
+    # The rows of a key's bucket may straddle two row groups.
+    assert scan.metrics().apply("numOutputRows").value() <= 20 * 2 * max(row_groups) < sum(row_groups) / 10
+
+
+def test_a_failure_cancels_the_jobs_that_run_beside_it(spark):
+    def job(row_cnt: int) -> None:
+        spark.range(row_cnt, numPartitions=1).selectExpr("bit_xor(xxhash64(id))").collect()
+        raise LookupError
+
+    start = time.monotonic()
+    with pytest.raises(LookupError):
+        concurrently(spark, job, [10**11, 1])
+    assert time.monotonic() - start < 30
+
+
 def test_a_scratch_folder_lies_in_the_shared_folder_and_goes_away(spark):
     with Scratch(spark) as scratch:
         assert scratch.path.startswith(shared_folder(spark))
