@@ -102,17 +102,25 @@ def stored_loads(warehouse: Warehouse) -> DataFrame:
 
 def history_growth(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
     """Per feed and given load, even one without rows: what it appended, and the rows and keys stored after it."""
-    rows = _stored_rows(warehouse)
-    appended = rows.groupBy("feed", "load_id").agg(F.max("insert_time").alias("stamp"), F.count("*").alias("row_cnt"))
-    first_loads = rows.groupBy("feed", "record_key").agg(F.min("load_id").alias("load_id"))
-    new_keys = first_loads.groupBy("feed", "load_id").agg(F.count("*").alias("new_cnt"))
+    is_key = F.col("record_key").isNotNull()
+    appended = (
+        _stored_rows(warehouse)
+        .groupingSets([["feed", "load_id"], ["feed", "record_key"]], "feed", "load_id", "record_key")
+        .agg(F.min("load_id").alias("first_load_id"), F.max("insert_time").alias("stamp"), F.count("*").alias("size"))
+        .groupBy("feed", F.col("first_load_id").alias("load_id"))
+        .agg(
+            F.max(F.when(~is_key, F.col("stamp"))).alias("stamp"),
+            F.max(F.when(~is_key, F.col("size"))).alias("row_cnt"),
+            F.count_if(is_key).alias("new_cnt"),
+        )
+    )
 
     runs = pa.table({"load_id": [load.load_id for load in loads], "planned": [load.insert_time for load in loads]})
     so_far = Window.partitionBy("feed").orderBy("load_id")
     return (
         warehouse.spark.createDataFrame(runs, "load_id bigint, planned timestamp_ntz")
         .withColumn("feed", F.explode(F.lit(list(FEED_NAMES))))
-        .join(appended.join(new_keys, ["feed", "load_id"], "left"), ["feed", "load_id"], "full")
+        .join(appended, ["feed", "load_id"], "full")
         .fillna(0)
         .withColumn("history_row_cnt", F.sum("row_cnt").over(so_far))
         .withColumn("history_key_cnt", F.sum("new_cnt").over(so_far))
