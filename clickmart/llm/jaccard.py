@@ -8,6 +8,8 @@ Equal texts are joined as one. Shingles are compared by 64-bit hashes, so two of
 each other with a chance of about 1e-13. Null texts and texts without words have an empty set and link to nothing.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
@@ -23,7 +25,7 @@ from clickmart.llm.shingles import shingle_sets
 from clickmart.llm.tables import broadcast_if_few, uniform
 from clickmart.operators.components import connected_components
 from clickmart.operators.joins import lookup
-from clickmart.session import materialize
+from clickmart.session import materialize, unless_set
 from clickmart.sources.folders import Scratch
 
 # The screening looks at this many times as many shingles as a text may have outside a partner.
@@ -32,6 +34,9 @@ _SCREEN_FACTOR = Fraction(3, 2)
 # Each round of linking takes this many times as many pivots per list as the one before.
 _PIVOT_GROWTH = 64
 
+# Every step's result is stored, so its shuffle files can go at once instead of waiting for a garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -65,8 +70,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), t
 
     Repeated rows and ids each get a row. A text with a null id links like any other, but names no component.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        join = _PrefixJoin(docs, similarity, text, scratch)
+    with _joined(docs, similarity, text) as join:
         members = lookup(join.rows.drop("text"), join.classes(), "digest")
         lowest = F.when(F.col("size") > 0, F.col("leader.first_id")).otherwise(F.col("doc_id"))
         return materialize(members.select("doc_id", F.col("size").alias("n_shingles"), lowest.alias("component_id")))
@@ -77,8 +81,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), text:
 
     A group of near copies has links by the square of its size. `similarity_classes` never forms them all.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        join = _PrefixJoin(docs, similarity, text, scratch)
+    with _joined(docs, similarity, text) as join:
         links = _with_both(join.links(join.entries.withColumn("is_pivot", F.lit(True))), join.texts, "first_id")
         ids = F.array_sort(F.array("first_id_a", "first_id_b"))
         return materialize(links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "n_shared", "n_union"))
@@ -86,8 +89,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), text:
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
     """Keep one row of each component, one with the lowest `doc_id`. Rows without words all stay."""
-    with Scratch(docs.sparkSession) as scratch:
-        classes = _PrefixJoin(docs, similarity, text, scratch).classes()
+    with _joined(docs, similarity, text) as join:
+        classes = join.classes()
         leads = F.col("digest") == F.col("leader.digest")
         affected = classes.where((F.col("size") > 0) & (~leads | (F.col("row_cnt") > 1)))
         digest, first_id, stays = map(unused_name, ("digest", "first_id", "stays"))
@@ -98,6 +101,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     return judged.where(F.col(stays).isNull()).union(leaders).drop(digest, first_id, stays)
 
 
+@contextmanager
+def _joined(docs: DataFrame, similarity: Similarity, text: str) -> Iterator["_PrefixJoin"]:
+    with Scratch(docs.sparkSession) as scratch, unless_set(docs.sparkSession, _PROMPT_CLEANUP):
+        yield _PrefixJoin(docs, similarity, text, scratch)
+
+
 class _PrefixJoin:
     """The tables of one join.
 
