@@ -131,7 +131,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = pages.where(~is_revisit)
     responses = stored.select("response_id", "payload_bytes", F.col("page_id").alias("refers_to")).distinct()
-    revisits = lookup(pages.where(is_revisit).drop("payload_bytes"), responses, "response_id", "left")
+    # Spark guesses the size of the records from that of the file listing, and would broadcast any number of them.
+    revisits = lookup(pages.where(is_revisit).drop("payload_bytes"), responses.hint("merge"), "response_id", "left")
     resolved = stored.unionByName(revisits, allowMissingColumns=True)
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "error")
 
