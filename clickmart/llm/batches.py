@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +22,18 @@ def unused_name(purpose: str) -> str:
     return f"_{purpose}_{uuid.uuid4().int % 10**18}"
 
 
+def per_worker(spark: SparkSession, make: Callable[[], object]) -> Callable[[], object]:
+    """A function that tasks call to get what `make` returns, which each worker process builds once for the job."""
+    holder = spark.sparkContext.broadcast([])  # A worker keeps a broadcast value from one task to the next.
+
+    def get() -> object:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return get
+
+
 def slices(arrays: Sequence[pa.Array], most_bytes: int = SLICE_BYTES) -> Iterator[Sequence[pa.Array]]:
     """Halve the rows of equally long arrays until each part is within `most_bytes`, or is a single row."""
     row_cnt = len(arrays[0])

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -9,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.batches import whole_text, with_computed
+from clickmart.llm.batches import per_worker, unused_name, whole_text, with_computed
+from clickmart.session import materialize
 
 # Words are runs of digits, ASCII letters (made lower case) and anything outside ASCII. All else becomes a space.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 
-_SCHEMA = "n_words bigint, n_hit bigint, item_ids array<string>, hit_spans array<struct<start: bigint, end: bigint>>"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def find_contamination(
@@ -23,7 +25,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     item_texts: tuple[str, ...] = ("text",),
-    most_benchmark_bytes: int = 4 << 20,
+    bytes_per_pass: int = 2 << 20,
     text: str = "text",
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids`, `hit_spans` and `contaminated` to each document.
@@ -36,24 +38,42 @@ def find_contamination(
     Null and empty texts have no words, in documents and items alike. An item with a null `item_id` hits but is not
     listed, repeated items count once, and an empty benchmark hits nothing.
 
-    Each text is scanned once, with no shuffle. Every worker holds the automaton, which takes some 400 bytes per
-    byte of benchmark, so a benchmark above `most_benchmark_bytes` is refused.
+    Each text is scanned once, with no shuffle. Every worker builds the automaton, which takes some 400 bytes per
+    byte of benchmark. A benchmark above `bytes_per_pass` is applied in parts of about that size, with the same result.
     """
-    automaton = _automaton(_items(benchmark, item_texts, most_benchmark_bytes), window_words)
+    texts = F.explode(F.array(*map(whole_text, item_texts))).alias("text")
+    items = benchmark.select(F.col("item_id").cast("string"), texts).where("text != ''").distinct()
+    byte_cnt = items.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", "item_id", "text"))))).first()[0]
+    part_cnt = byte_cnt // bytes_per_pass + 1
 
-    def scan(texts: pa.Array) -> zip:
-        return zip(*(_scan(automaton, data) for data in texts.cast(pa.large_binary()).to_pylist()))
+    hit_words = unused_name("hit_words")
+    found = docs.withColumns({"item_ids": F.array().cast("array<string>"), hit_words: F.array().cast(_SPANS)})
+    for part_no in range(part_cnt):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(part_cnt)) == part_no).collect()
+        found = _with_hits(materialize(found) if part_no else found, part, window_words, text, hit_words)
+    return found.drop(hit_words).withColumn("contaminated", F.col("n_hit") > 0)
 
-    return with_computed(docs, [whole_text(text)], scan, _SCHEMA).withColumn("contaminated", F.col("n_hit") > 0)
 
+def _with_hits(docs: DataFrame, items: list[tuple], window_words: int, text: str, hit_words: str) -> DataFrame:
+    """Add the hits of `items` to those in the columns `item_ids` and `hit_words`, which holds spans of word numbers."""
+    automaton = per_worker(docs.sparkSession, lambda: _automaton(items, window_words))
 
-def _items(benchmark: DataFrame, item_texts: tuple[str, ...], most_bytes: int) -> list[tuple[str | None, str]]:
-    texts = F.explode(F.array(*map(whole_text, item_texts)))
-    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).where("text != ''").distinct()
-    byte_cnt = items.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", "item_id", "text"))))).first()[0]
-    if byte_cnt > most_bytes:
-        raise ValueError(f"The benchmark has {byte_cnt} bytes. Raise most_benchmark_bytes, or apply it in parts.")
-    return items.collect()
+    def scan_text(data: bytes, item_ids: list[str], earlier: list[dict]) -> tuple:
+        words, owners = data.translate(_FOLD).split(), {frozenset(item_ids)}
+        is_hit = bytearray(len(words))
+        for start, end in map(dict.values, earlier):
+            is_hit[start:end] = b"\1" * (end - start)
+        for start, end, window_owners in _occurrences(automaton(), words):
+            is_hit[start:end] = b"\1" * (end - start)
+            owners.add(window_owners)
+        covered = [run.span() for run in re.finditer(b"\1+", is_hit)]
+        return len(words), is_hit.count(1), sorted(set().union(*owners)), _in_original(data, covered), covered
+
+    def scan(texts: pa.Array, item_ids: pa.Array, earlier: pa.Array) -> zip:
+        return zip(*map(scan_text, texts.cast(pa.large_binary()).tolist(), item_ids.tolist(), earlier.tolist()))
+
+    schema = f"n_words bigint, n_hit bigint, item_ids array<string>, hit_spans {_SPANS}, {hit_words} {_SPANS}"
+    return with_computed(docs, [whole_text(text), F.col("item_ids"), F.col(hit_words)], scan, schema)
 
 
 def _automaton(items: list[tuple[str | None, str]], window_words: int) -> ahocorasick.Automaton:
@@ -76,22 +96,19 @@ def _spaced(words: list[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
 
 
-def _scan(automaton: ahocorasick.Automaton, data: bytes) -> tuple[int, int, list[str], list[tuple[int, int]]]:
-    words = data.translate(_FOLD).split()
+def _occurrences(automaton: ahocorasick.Automaton, words: list[bytes]) -> Iterator[tuple[int, int, frozenset]]:
+    """Each occurring window's first word, the word after its last, and its items."""
     spaced = _spaced(words)
-    covered, owners = [], set()
     end_word = counted_to = 0
     for last_space, (word_cnt, item_ids) in automaton.iter(spaced) if len(automaton) else ():
         end_word += spaced.count(" ", counted_to, last_space)
         counted_to = last_space
-        first_word = end_word - word_cnt
-        while covered and covered[-1][1] >= first_word:
-            first_word = min(first_word, covered.pop()[0])
-        covered.append((first_word, end_word))
-        owners.add(item_ids)
-    if not covered:
-        return len(words), 0, [], []
-
-    original = np.fromiter((word.span() for word in _WORD.finditer(data.decode())), (np.int64, 2), covered[-1][1])
-    spans = [(original[first, 0], original[end - 1, 1]) for first, end in covered]
-    return len(words), sum(end - first for first, end in covered), sorted(set().union(*owners)), spans
+        yield end_word - word_cnt, end_word, item_ids
+
+
+def _in_original(data: bytes, word_spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Turn spans of word numbers into spans of code points."""
+    if not word_spans:
+        return []
+    words = np.fromiter((word.span() for word in _WORD.finditer(data.decode())), (np.int64, 2), word_spans[-1][1])
+    return [(words[start, 0], words[end - 1, 1]) for start, end in word_spans]

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from clickmart.llm.arrays import cut_bytes, flat_bytes, segment_sums
-from clickmart.llm.batches import whole_text, with_computed
+from clickmart.llm.batches import per_worker, whole_text, with_computed
+from clickmart.llm.chunks import chunk_cuts, is_plain_byte_level
 from clickmart.llm.tables import vocabulary_file
 
 # A worker remembers the counts of this many short chunks, in about 100 MB.
@@ -30,36 +31,24 @@ def count_tokens(docs: DataFrame, vocabulary: str | os.PathLike | None = None, t
     texts have 0 tokens. Rows are independent, so repeated rows get equal counts.
     """
     counter = MergeCounter(json.loads(vocabulary_file(vocabulary, "byte_bpe_50k.json").read_bytes()))
-    # A worker holds on to a broadcast value from task to task, so each gets a memo that lasts for the job.
-    worker_memo = docs.sparkSession.sparkContext.broadcast({})
+    memo = per_worker(docs.sparkSession, dict)
 
     def count(texts: pa.Array) -> tuple:
         data, offsets = flat_bytes(texts)
-        cuts = _chunk_cuts(data, offsets)
+        cuts = chunk_cuts(data, offsets)
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        counts = counter.count_chunks(chunks.dictionary.to_numpy(zero_copy_only=False), worker_memo.value)
+        counts = counter.count_chunks(chunks.dictionary.to_numpy(zero_copy_only=False), memo())
         return np.diff(offsets), segment_sums(counts[chunks.indices.to_numpy()], np.searchsorted(cuts, offsets))
 
     return with_computed(docs, [whole_text(text)], count, "n_bytes bigint, n_tokens bigint", _SLICE_BYTES)
 
 
-def _chunk_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where a word is sure to start: at a blank after a visible ASCII sign, or a space before a letter."""
-    is_visible = (data > 32) & (data < 127)
-    is_letter = (data | 32) - np.uint8(ord("a")) < 26
-    is_space = data == ord(" ")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & (is_space | (data == ord("\n")))[1:]
-    is_cut[:-2] |= is_space[:-1] & is_letter[1:]
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
-
-
 class MergeCounter:
     """The merge rules of a vocabulary."""
 
     def __init__(self, spec: dict):
-        _require_plain_byte_level(spec)
+        if not is_plain_byte_level(spec):
+            raise ValueError("Only byte-level BPE without normalisation, affixes or word-like special tokens will do.")
         ids = spec["model"]["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         self._byte_symbols = [ids[letter] for letter in _byte_alphabet()]
@@ -135,18 +124,3 @@ def _byte_alphabet() -> list[str]:
     """How vocabulary files spell bytes: a visible Latin-1 sign as itself, and the others from U+0100 on."""
     spare = map(chr, range(256, 512))
     return [sign if sign.isprintable() and sign != " " else next(spare) for sign in map(chr, range(256))]
-
-
-def _require_plain_byte_level(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    is_plain = (
-        model["type"] == "BPE"
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or spec["normalizer"])
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
-        and not any(token[rule] for token in spec["added_tokens"] for rule in ("single_word", "lstrip", "rstrip"))
-        and all(re.fullmatch(r"[^A-Za-z\s]\S*", token["content"]) for token in spec["added_tokens"])
-    )
-    if not is_plain:
-        raise ValueError("Only byte-level BPE without normalisation, affixes or word-like special tokens is supported.")

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from clickmart.llm import queries
@@ -43,10 +42,14 @@ def test_the_documents(spark, small_dir):
 
 def test_empty_tables(spark):
     found = find_contamination(numbered(spark, ["some words", None]), frame(spark, [], ITEMS))
-    assert_rows(found.drop("text"), [(0, 2, 0, [], [], False), (1, 0, 0, [], [], False)])
+    assert_rows(found.drop("text"), [(0, [], 2, 0, [], False), (1, [], 0, 0, [], False)])
     assert find_contamination(numbered(spark, []), frame(spark, [(1, "a question")], ITEMS)).collect() == []
 
 
-def test_an_oversized_benchmark_is_refused(spark):
-    with pytest.raises(ValueError, match="most_benchmark_bytes"):
-        find_contamination(numbered(spark, []), frame(spark, [(1, prose(1))], ITEMS), most_benchmark_bytes=100)
+def test_a_large_benchmark_gives_the_same_result_in_several_passes(spark):
+    passage = prose(1, 200).split()
+    benchmark = frame(spark, [(no, " ".join(passage[no : no + 12])) for no in (0, 5, 9, 40, 52, 100, 188)], ITEMS)
+    docs = numbered(spark, [prose(1, 200), prose(1, 50), prose(2), None])
+    at_once = find_contamination(docs, benchmark).collect()
+    assert sorted(row.n_hit for row in at_once) == [0, 0, 31, 69]
+    assert_rows(find_contamination(docs, benchmark, bytes_per_pass=150), at_once)
