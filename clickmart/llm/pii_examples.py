@@ -44,7 +44,7 @@ def sample_passages(docs: DataFrame, most_passages: int, seed: int, text: str =
     texts = docs.select(whole_text(text).alias("text"))
     start = 1 + uniform(seed, "text") * F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0))
     passages = texts.select(F.substring("text", start.cast("int"), PASSAGE_CHARS).alias("passage"))
-    sample = passages.orderBy(uniform(seed, "passage")).head(most_passages)
+    sample = passages.distinct().orderBy(uniform(seed, "passage")).head(most_passages)
     return [row.passage for row in sample if not re.search(r"[0-9@]|[\[(]at[\])]", row.passage)]
 
 
