@@ -13,7 +13,7 @@ Nothing is ever removed, so a reader keeps the files that it started with. A tab
 
 import logging
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,11 +85,15 @@ class StoredTable:
     def live_sizes(self) -> list[int]:
         return [self._folder.size(write.name) for write in self.live_writes()]
 
-    def superseded_files(self) -> list[str]:
+    def superseded_files(self) -> Iterator[str]:
         """The data that no new reader needs. Markers are not among it, as they remember which tags were stored."""
-        live = self.live_writes()
-        dead = [write.name for write in self._writes() if live and write < live[-1] and write not in live]
-        return [f"{self.path}/{name}/{file}" for name in dead for file in self._folder.names(name) if file != _MARKER]
+        live, newer_partitions = self.live_writes(), set()
+        for write in reversed([write for write in self._writes() if live and write <= live[-1]]):
+            names = set(self._folder.names(write.name)) - {_MARKER}
+            for name in sorted(names & newer_partitions if write in live else names):
+                yield f"{self.path}/{write.name}/{name}"
+            if write in live:
+                newer_partitions |= {name for name in names if name.startswith(_partition_folder(""))}
 
     def live_folders(self, partitions: Collection | None = None) -> list[str]:
         """The folders of Parquet files that make up the table now, or only the given partitions of it."""

@@ -17,7 +17,7 @@ from tests.exports import json_lines, write_bucket, zipped
 from tests.shops import golden_shop
 
 
-def test_the_jobs_one_by_one(spark, warehouse, golden_dir, tmp_path):
+def test_the_jobs_one_by_one(spark, warehouse, golden_dir, tmp_path, capsys):
     tables = golden_shop().tables
     archives = {f"2025/{feed.name}.jsonl.zip": zipped(json_lines(tables[feed.name])) for feed in FEEDS}
     source = str(write_bucket(tmp_path / "bucket", archives))
@@ -34,6 +34,8 @@ def test_the_jobs_one_by_one(spark, warehouse, golden_dir, tmp_path):
 
     main(["refresh", "--marts", "hourly_funnel", "--warehouse", warehouse.root])
     assert_matches_sql(spark.table("shop.hourly_funnel"), "hourly_funnel", golden_dir)
+    main(["superseded", "--warehouse", warehouse.root])
+    assert "history/geo_events/00000001-append-load-1/part-" in capsys.readouterr().out
 
 
 def test_a_stream_in_small_batches(warehouse, tmp_path):

@@ -55,6 +55,7 @@ def test_partitions_are_replaced_and_emptied_one_by_one(spark, warehouse):
     table.replace_partitions(rows.where("id = 15"), [1, 2])
     assert ids(table.read()) == [0, 5, 15]
     assert ids(table.read([1, 2, 3])) == [15]
+    assert list(table.superseded_files()) == [f"{table.path}/00000001-append/part={tens}" for tens in (1, 2)]
 
 
 def test_a_load_is_stored_once_even_after_superseded_files_are_gone(spark, warehouse):
