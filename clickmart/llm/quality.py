@@ -41,12 +41,12 @@ def classify_quality(
     ignored. Unless there are both good and bad labels, everything is kept.
     """
     known = labels.select("doc_id", "quality").dropna()
-    verdicts = known.groupBy("doc_id").agg((F.max("quality") == 1).alias("is_good"))
-    target_ids = verdicts.where("is_good").orderBy(uniform(seed, "doc_id")).limit(most_target_docs).select("doc_id")
+    judged = known.groupBy("doc_id").agg((F.max("quality") == 1).alias("is_good"))
+    target_ids = judged.where("is_good").orderBy(uniform(seed, "doc_id")).limit(most_target_docs).select("doc_id")
     target = docs.select("doc_id", text).join(F.broadcast(target_ids), "doc_id", "left_semi")
 
     def sample_size(weights: DataFrame) -> int:
-        levels = weights.join(verdicts, "doc_id", "left").groupBy(F.floor("log_weight"))
+        levels = weights.join(judged, "doc_id", "left").groupBy(F.floor("log_weight"))
         histogram = levels.agg(F.count("*"), F.count_if("is_good"), F.count_if(~F.col("is_good"))).collect()
         _, doc_cnts, good_cnts, bad_cnts = np.array(sorted(histogram), np.int64).reshape(-1, 4).T
         cost_of_dropping = np.cumsum([0, *(loss_cost * good_cnts - bad_cnts)])
