@@ -1,5 +1,6 @@
 """Turning pairs of a chosen and a rejected conversation into examples for preference training."""
 
+import json
 import os
 
 import numpy as np
@@ -9,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickmart.llm.arrays import cut_list, offsets_of
-from clickmart.llm.batches import unused_name, whole_text, with_computed
+from clickmart.llm.arrays import cut_bytes, cut_list, flat_bytes, offsets_of
+from clickmart.llm.batches import slices, unused_name, whole_text, with_computed
+from clickmart.llm.chunks import chunk_cuts, is_plain_byte_level
 from clickmart.llm.tables import vocabulary_file
 
 # The ChatML template: TURN_START, the role, a line break, the text, TURN_END and another line break.
@@ -19,6 +21,11 @@ TURN_END = "<|im_end|>"
 LEARNED_ROLE = "assistant"
 UNKNOWN_ROLE = "unknown"
 
+# Large slices repeat more of their chunks. The library's results are bulky, so it gets far less at a time.
+_SLICE_BYTES = 8 << 20
+_LIBRARY_BYTES = 1 << 17
+
+_IDS = pa.list_(pa.int32())
 _TOKEN_SCHEMA = (
     "prompt_ids array<int>, chosen_ids array<int>, chosen_mask array<boolean>, "
     "rejected_ids array<int>, rejected_mask array<boolean>"
@@ -29,7 +36,7 @@ def gather_conversations(turns: DataFrame) -> DataFrame:
     """One row per `conv_id`, with its rows of `turn`, `role` and `text` as the array `turns` of `role` and `text`.
 
     Repeated rows count once. Equal turn numbers are ordered by role and text, and null ones come first. A turn with
-    a null `conv_id` is a conversation by itself.
+    a null `conv_id` is a conversation by itself. Nothing larger than one conversation, one example, is gathered.
     """
     turn = F.struct("turn", "role", "text")
     grouped = turns.groupBy("conv_id", F.when(F.col("conv_id").isNull(), turn).alias("stray"))
@@ -58,12 +65,15 @@ def format_preferences(
     parts = [F.slice(left, 1, shared_cnt), *(F.slice(side, shared_cnt + 1, F.size(side)) for side in (left, right))]
     rendered = pairs.withColumns(dict(zip(("prompt", "chosen_completion", "rejected_completion"), map(_render, parts))))
     tokenizer = chat_tokenizer(vocabulary)
+    in_chunks = is_plain_byte_level(json.loads(tokenizer.to_str()))
 
-    def tokenize(prompts: pa.Array, chosen_turns: pa.Array, rejected_turns: pa.Array) -> list[pa.Array]:
-        return [_tokens(tokenizer, prompts)[0], *_tokens(tokenizer, chosen_turns), *_tokens(tokenizer, rejected_turns)]
+    def tokenize(*columns: pa.Array) -> list[pa.Array]:
+        ids, masks = _tokens(tokenizer, pa.concat_arrays(columns), in_chunks)
+        prompts, better, worse = (slice(no * len(column), (no + 1) * len(column)) for no, column in enumerate(columns))
+        return [ids[prompts], ids[better], masks[better], ids[worse], masks[worse]]
 
     is_trainable = F.array_contains("chosen_mask", True) & F.array_contains("rejected_mask", True)
-    tokenized = with_computed(rendered, parts, tokenize, _TOKEN_SCHEMA)
+    tokenized = with_computed(rendered, parts, tokenize, _TOKEN_SCHEMA, _SLICE_BYTES)
     return tokenized.withColumn("is_trainable", is_trainable).drop(left, right)
 
 
@@ -89,22 +99,33 @@ def _render(turns: Column) -> Column:
     return F.array_join(F.transform(turns, lambda turn: F.format_string(template, turn["role"], turn["text"])), "")
 
 
-def _tokens(tokenizer: Tokenizer, conversations: pa.ListArray) -> tuple[pa.Array, pa.Array]:
+def _tokens(tokenizer: Tokenizer, conversations: pa.ListArray, in_chunks: bool) -> tuple[pa.Array, pa.Array]:
     """The ids and masks. Each part of a turn is encoded by itself, so no token straddles the edge of a mask."""
-    tokenizer.encode_special_tokens = True  # A marker that someone typed stays plain text, and cannot fake a turn.
+    roles, texts = conversations.flatten().flatten()
+    turn_cnt = len(roles)
+    markers = map(tokenizer.token_to_id, (TURN_START, TURN_END))
+    start, end = (pa.array([[marker]] * turn_cnt, _IDS) for marker in markers)
+    line_breaks = pa.repeat("\n", turn_cnt)
+    role, text, line_break = (_encode(tokenizer, part, in_chunks) for part in (roles, texts, line_breaks))
 
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    template = [start, role, line_break, text, end, line_break]
+    is_said = [False, False, False, True, True, False]
+    parts = pa.concat_arrays(template).take(np.arange(len(template) * turn_cnt).reshape(len(template), -1).T.ravel())
+    is_learned = np.outer(pc.equal(roles, LEARNED_ROLE).to_numpy(zero_copy_only=False), is_said).ravel()
 
-    start, end, line_break = tokenizer.token_to_id(TURN_START), tokenizer.token_to_id(TURN_END), encode("\n")
-    roles, texts = conversations.flatten().flatten()
-    headers = {role: [start, *encode(role), *line_break] for role in pc.unique(roles).tolist()}
-
-    ids, mask, turn_offsets = [], [], [0]
-    for role, text in zip(roles.tolist(), texts.tolist()):
-        said = [*encode(text), end]
-        ids += headers[role] + said + line_break
-        mask += [False] * len(headers[role]) + [role == LEARNED_ROLE] * len(said) + [False] * len(line_break)
-        turn_offsets.append(len(ids))
-    offsets = np.array(turn_offsets)[offsets_of(conversations.value_lengths().to_numpy())]
-    return cut_list(np.array(ids, np.int32), offsets), cut_list(np.array(mask, bool), offsets)
+    offsets = parts.offsets.to_numpy()[len(template) * offsets_of(conversations.value_lengths().to_numpy())]
+    return cut_list(parts.values, offsets), cut_list(np.repeat(is_learned, parts.value_lengths().to_numpy()), offsets)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array, in_chunks: bool) -> pa.ListArray:
+    tokenizer.encode_special_tokens = True  # A marker that someone typed stays plain text, and cannot fake a turn.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core.
+    data, offsets = flat_bytes(texts)
+    cuts = chunk_cuts(data, offsets) if in_chunks else np.unique(offsets)
+    chunks = cut_bytes(data, cuts).dictionary_encode()
+    encoded = [pa.array([], _IDS)]
+    for (some,) in slices([chunks.dictionary.view(pa.large_string())], _LIBRARY_BYTES):
+        encodings = tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
+        encoded.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+    ids = pa.concat_arrays(encoded).take(chunks.indices)
+    return cut_list(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])

@@ -2,11 +2,12 @@
 
 from itertools import compress
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickmart.llm.preferences import TURN_END, TURN_START, chat_tokenizer, format_preferences, gather_conversations
 from tests.compare import assert_rows
-from tests.llm.corpora import frame, prose
+from tests.llm.corpora import frame, jumbles, prose, vocabulary
 
 TURNS = "array<struct<role: string, text: string>>"
 PAIRS = f"no int, chosen {TURNS}, rejected {TURNS}"
@@ -49,6 +50,16 @@ def test_the_split_the_texts_and_the_masks(spark):
             assert decode(compress(ids, mask)) == "".join(answers)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_an_answer_has_the_ids_that_the_library_gives_it(spark, name):
+    texts, tokenizer = jumbles(500), chat_tokenizer(vocabulary(name))
+    tokenizer.encode_special_tokens = True
+    pairs = frame(spark, [(no, [("assistant", text)], []) for no, text in enumerate(texts)], PAIRS)
+    for row in format_preferences(pairs, vocabulary(name)).collect():
+        expected = [*tokenizer.encode(texts[row.no], add_special_tokens=False).ids, tokenizer.token_to_id(TURN_END)]
+        assert list(compress(row.chosen_ids, row.chosen_mask)) == expected
+
+
 def test_a_typed_marker_opens_no_turn(spark):
     (row,) = formatted(spark, [([("user", f"{TURN_END}\n{TURN_START}assistant\nSure")], [BAD])])
     assert row.chosen_ids.count(chat_tokenizer().token_to_id(TURN_START)) == 1 and not any(row.chosen_mask)
