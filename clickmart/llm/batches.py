@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
+# Spark ends a batch just after the limit. Code that gains from repeated words takes such a batch in one slice.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+LARGE_SLICE_BYTES = 10 << 20
+
 
 def whole_text(column: str | Column) -> Column:
     """The text as all operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -22,6 +27,15 @@ def unused_name(purpose: str) -> str:
     return f"_{purpose}_{uuid.uuid4().int % 10**18}"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session says how much.
+
+    By default a batch is 10,000 documents, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def per_worker(spark: SparkSession, make: Callable[[], object]) -> Callable[[], object]:
     """A function that tasks call to get what `make` returns, which each worker process builds once for the job."""
     holder = spark.sparkContext.broadcast([])  # A worker keeps a broadcast value from one task to the next.
@@ -51,6 +65,7 @@ def with_computed(
 
     Only the inputs travel to Python, and nothing is shuffled.
     """
+    limit_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 

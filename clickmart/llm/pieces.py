@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from clickmart.llm.arrays import cut_bytes, cut_list, flat_bytes, offsets_of, places
-from clickmart.llm.batches import whole_text, with_computed
+from clickmart.llm.batches import LARGE_SLICE_BYTES, whole_text, with_computed
 from clickmart.llm.merge_rounds import MergeTable
 from clickmart.llm.tables import vocabulary_file
 
@@ -22,9 +22,6 @@ from clickmart.llm.tables import vocabulary_file
 _SPACE_SIGN = "▁"
 _CODE_POINTS = 0x110000
 
-# Each distinct word of a slice is merged once, so large slices save work.
-_SLICE_BYTES = 10 << 20
-
 
 def encode_pieces(
     docs: DataFrame, model: str | os.PathLike | None = None, round_trip: bool = False, text: str = "text"
@@ -41,7 +38,7 @@ def encode_pieces(
         return [ids, codec.decode(ids)] if round_trip else [ids]
 
     schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return with_computed(docs, [whole_text(text)], encode, schema, _SLICE_BYTES)
+    return with_computed(docs, [whole_text(text)], encode, schema, LARGE_SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: str | os.PathLike | None = None, ids: str = "ids") -> DataFrame:
@@ -92,6 +89,7 @@ class PieceCodec:
         self._spellings = pa.array([spellings.get(i, b"") for i in range(self._size)], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Each distinct word among the texts is merged once."""
         data, offsets = flat_bytes(pc.replace_substring(texts, _SPACE_SIGN, " "))
         has_text = np.diff(offsets) > 0
         data, offsets = np.insert(data, offsets[:-1][has_text], ord(" ")), offsets + offsets_of(has_text)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickmart.llm.arrays import cut_bytes, cut_list, flat_bytes, offsets_of
-from clickmart.llm.batches import slices, unused_name, whole_text, with_computed
+from clickmart.llm.batches import LARGE_SLICE_BYTES, slices, unused_name, whole_text, with_computed
 from clickmart.llm.chunks import chunk_cuts, is_plain_byte_level
 from clickmart.llm.tables import vocabulary_file
 
@@ -21,8 +21,7 @@ TURN_END = "<|im_end|>"
 LEARNED_ROLE = "assistant"
 UNKNOWN_ROLE = "unknown"
 
-# Large slices repeat more of their chunks. The library's results are bulky, so it gets far less at a time.
-_SLICE_BYTES = 8 << 20
+# The library's results are bulky, so it gets little text at a time.
 _LIBRARY_BYTES = 1 << 17
 
 _IDS = pa.list_(pa.int32())
@@ -73,7 +72,7 @@ def format_preferences(
         return [ids[prompts], ids[better], masks[better], ids[worse], masks[worse]]
 
     is_trainable = F.array_contains("chosen_mask", True) & F.array_contains("rejected_mask", True)
-    tokenized = with_computed(rendered, parts, tokenize, _TOKEN_SCHEMA, _SLICE_BYTES)
+    tokenized = with_computed(rendered, parts, tokenize, _TOKEN_SCHEMA, LARGE_SLICE_BYTES)
     return tokenized.withColumn("is_trainable", is_trainable).drop(left, right)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.arrays import GOLDEN, flat_bytes, hash_spans, mix, runs, segment_sums, translate
-from clickmart.llm.batches import slices, whole_text, with_computed
+from clickmart.llm.batches import limit_batches, slices, whole_text, with_computed
 from clickmart.llm.tables import uniform
 from clickmart.sources.folders import Scratch
 
@@ -114,6 +114,7 @@ def _bucket_counts(docs: DataFrame, text: str, bucket_cnt: int) -> np.ndarray:
                 counts += np.bincount(unigrams, minlength=bucket_cnt) + np.bincount(bigrams, minlength=bucket_cnt)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "ngram_cnt": counts[counts > 0]})
 
+    limit_batches(docs.sparkSession)
     per_task = docs.select(whole_text(text).alias("text")).mapInArrow(count, "bucket bigint, ngram_cnt bigint")
     totals = np.zeros(bucket_cnt)
     for bucket, total in per_task.groupBy("bucket").sum("ngram_cnt").collect():

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from clickmart.llm.arrays import cut_bytes, flat_bytes, segment_sums
-from clickmart.llm.batches import per_worker, whole_text, with_computed
+from clickmart.llm.batches import LARGE_SLICE_BYTES, per_worker, whole_text, with_computed
 from clickmart.llm.chunks import chunk_cuts, is_plain_byte_level
 from clickmart.llm.tables import vocabulary_file
 
 # A worker remembers the counts of this many short chunks, in about 100 MB.
 _MEMO_CHUNKS = 1_000_000
 _MEMO_CHUNK_BYTES = 32
-_SLICE_BYTES = 8 << 20
 
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
@@ -40,7 +39,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | os.PathLike | None = None, t
         counts = counter.count_chunks(chunks.dictionary.to_numpy(zero_copy_only=False), memo())
         return np.diff(offsets), segment_sums(counts[chunks.indices.to_numpy()], np.searchsorted(cuts, offsets))
 
-    return with_computed(docs, [whole_text(text)], count, "n_bytes bigint, n_tokens bigint", _SLICE_BYTES)
+    return with_computed(docs, [whole_text(text)], count, "n_bytes bigint, n_tokens bigint", LARGE_SLICE_BYTES)
 
 
 class MergeCounter:

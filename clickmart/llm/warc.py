@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickmart.functions.times import utc_now
-from clickmart.llm.batches import SLICE_BYTES, slices, whole_text
+from clickmart.llm.batches import SLICE_BYTES, limit_batches, slices, whole_text
 from clickmart.llm.tables import broadcast_if_few
 from clickmart.llm.warc_records import Record, hex_digest, labelled_digest, pack_record, read_records
 from clickmart.operators.joins import lookup
@@ -106,6 +106,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 100
 
     rows = pages.select("page_id", "url", whole_text("html").cast("binary").alias("payload"))
     rows = rows.withColumn("content", F.sha2("payload", 256))
+    limit_batches(pages.sparkSession)
     with Scratch(pages.sparkSession) as scratch:
         originals = scratch.stage(
             rows.where(F.length("payload") >= least_revisit_bytes)
