@@ -1,7 +1,7 @@
 """Finding and removing personal data, with a character-level BiLSTM-CRF on top of exact patterns.
 
 The tagger reads every character of every text. It finds what the patterns cannot: masked mail addresses, IPv6,
-phone numbers without a country code and mistyped card numbers.
+phone numbers without a country code, mistyped card numbers, and numbers that follow each other in a list.
 """
 
 import re
@@ -40,7 +40,7 @@ def fit_corpus_tagger(docs: DataFrame, most_passages: int = 4000, seed: int = 0,
 
 
 def fit_tagger(
-    examples: Sequence[tuple[str, Sequence[Span]]], width: int = 8, steps: int = 500, batch: int = 32, seed: int = 0
+    examples: Sequence[tuple[str, Sequence[Span]]], width: int = 8, steps: int = 800, batch: int = 48, seed: int = 0
 ) -> Tagger:
     """Train on short texts with labelled spans of the `KINDS`. The same examples and seed give the same weights."""
     length = max([PASSAGE_CHARS, *(len(text) for text, _ in examples)]) + 1
@@ -142,13 +142,13 @@ def _is_plausible(text: str, span: Span) -> bool:
 
 
 def _all_spans(tagger: Tagger, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
-    """Per text, the patterns' spans and all spans. A tagged span counts where no pattern has matched."""
+    """Per text, the patterns' spans and all spans. A tagged span counts if the patterns missed a letter or digit."""
     results = []
     for text, tagged in zip(texts, tagged_spans(tagger, texts)):
-        certain, covered = pattern_spans(text), np.zeros(len(text) if tagged else 0, bool)
+        certain, missed = pattern_spans(text), np.ones(len(text) if tagged else 0, bool)
         for _, start, end in certain:
-            covered[start:end] = True
-        added = [span for span in tagged if not covered[span.start : span.end].any()]
+            missed[start:end] = False
+        added = [span for span in tagged if any(missed[i] and text[i].isalnum() for i in range(span.start, span.end))]
         results.append((certain, sorted(certain + added, key=lambda span: (KINDS.index(span.kind), span.start))))
     return results
 

@@ -38,6 +38,10 @@ _LOOK_ALIKES = (
 _TOP_DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk")
 _ENDINGS = (" ", " ", " ", " ", ". ", ", ", ".\n", "\n", "; ", "!! ", "%%% ", "? ")
 
+# Values also come in lists, where the patterns run from one into the next and so reject both.
+_LIST_CHANCE = 0.4
+_SEPARATORS = (" ", " ", " ", " ", ", ", "\n")
+
 
 def sample_passages(docs: DataFrame, most_passages: int, seed: int, text: str = "text") -> list[str]:
     """A random passage each from at most `most_passages` documents, with no sign that hints at personal data."""
@@ -68,16 +72,30 @@ def planted_examples(passages: list[str], example_cnt: int, seed: int) -> list[t
         "T": lambda: chance.choice(_TOP_DOMAINS),
     }
 
+    def filled(forms: tuple[str, ...]) -> str:
+        return "".join(fillers[sign]() if sign in fillers else sign for sign in chance.choice(forms))
+
+    def values() -> tuple[str, list[Span]]:
+        """A look-alike, or a list of one or more pieces of personal data."""
+        if (kind := chance.choice((*_FORMS, None, None, None))) is None:
+            return filled(_LOOK_ALIKES), []
+        listed = filled(_FORMS[kind])
+        spans = [Span(kind, 0, len(listed))]
+        while chance.random() < _LIST_CHANCE:
+            kind, before = chance.choice((kind, *_FORMS)), listed + chance.choice(_SEPARATORS)
+            if len(longer := before + filled(_FORMS[kind])) < PASSAGE_CHARS:
+                listed = longer
+                spans.append(Span(kind, len(before), len(listed)))
+        return listed, spans
+
     def example() -> tuple[str, list[Span]]:
         from_corpus = passages and chance.random() < 0.7
         passage = chance.choice(passages) if from_corpus else " ".join(word() for _ in range(chance.randrange(14)))
-        kind = chance.choice((*_FORMS, None, None, None))
-        form = chance.choice(_FORMS.get(kind, _LOOK_ALIKES))
-        value = "".join(fillers[sign]() if sign in fillers else sign for sign in form)
-        room = passage[: PASSAGE_CHARS - len(value) - 1]
-        start = chance.choice([0, *(gap.end() for gap in re.finditer(r"\s", room))])
-        after = chance.choice(_ENDINGS) + passage[start:] if chance.random() < 0.9 else ""
-        spans = [Span(kind, start, start + len(value))] if kind else []
-        return (passage[:start] + value + after)[:PASSAGE_CHARS], spans
+        planted, spans = values()
+        room = passage[: PASSAGE_CHARS - len(planted) - 1]
+        place = chance.choice([0, *(gap.end() for gap in re.finditer(r"\s", room))])
+        after = chance.choice(_ENDINGS) + passage[place:] if chance.random() < 0.9 else ""
+        spans = [Span(kind, place + start, place + end) for kind, start, end in spans]
+        return (passage[:place] + planted + after)[:PASSAGE_CHARS], spans
 
     return [example() for _ in range(example_cnt)]

@@ -123,6 +123,20 @@ def test_redaction(spark, tagger):
     assert pii.find_personal_data(numbered(spark, []), tagger).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("listed", "marks"),
+    [
+        ("4111111111111111 5500005555555559", "<CARD> <CARD>"),
+        ("+1 (555) 010-0199 192.168.10.254", "<PHONE> <IP>"),
+        ("+1-555-010-0199 4111111111111111", "<PHONE> <CARD>"),
+        ("josé.garcia@example.org", "<EMAIL>"),
+    ],
+)
+def test_nothing_is_left_where_the_patterns_match_too_much_or_too_little(spark, tagger, listed, marks):
+    docs = numbered(spark, [f"{prose(1)} {listed} {prose(2)}"])
+    assert pii.redact_personal_data(docs, tagger).first().redacted == f"{prose(1)} {marks} {prose(2)}"
+
+
 def test_the_documents(spark, small_dir):
     rows = {row.doc_id: row for row in queries.personal_data(spark, small_dir).collect()}
     for doc in stored(small_dir, "documents"):
