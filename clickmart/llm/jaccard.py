@@ -68,16 +68,18 @@ class Similarity:
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the lowest id that any chain of links reaches.
 
+    `representative_id` is the lowest id with the very same text, which stands for the row in `similar_pairs`.
     Repeated rows and ids each get a row. A text with a null id links like any other, but names no component.
     """
     with _joined(docs, similarity, text) as join:
         members = lookup(join.rows.drop("text"), join.classes(), "digest")
         lowest = F.when(F.col("size") > 0, F.col("leader.first_id")).otherwise(F.col("doc_id"))
-        return materialize(members.select("doc_id", F.col("size").alias("n_shingles"), lowest.alias("component_id")))
+        members = members.select("doc_id", "size", lowest, "first_id")
+        return materialize(members.toDF("doc_id", "n_shingles", "component_id", "representative_id"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
-    """Every link between different texts: their lowest ids `doc_id` <= `other_id`, `n_shared` and `n_union`.
+    """Every link between different texts: their representatives `doc_id` <= `other_id`, `n_shared` and `n_union`.
 
     A group of near copies has links by the square of its size. `similarity_classes` never forms them all.
     """

@@ -1,10 +1,12 @@
 WITH RECURSIVE worded AS (
-    SELECT doc_id, regexp_extract_all({{folded_text}}, '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all({{folded_text}}, '[^\x20\x09-\x0D]+') AS words,
+        min(doc_id) OVER (PARTITION BY coalesce(text, '')) AS representative_id
+    FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest([array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, representative_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n_shared FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
 ), links AS (
@@ -15,4 +17,5 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other_id
 )
-SELECT doc_id, n_shingles, min(other_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(other_id) AS component_id, representative_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL

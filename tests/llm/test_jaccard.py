@@ -34,7 +34,8 @@ def expected_classes(texts: list[str | None], similarity: Similarity) -> list[tu
         low, high = sorted((lowest[a], lowest[b]))
         if low != high:
             lowest = [low if label == high else label for label in lowest]
-    return [(no, len(sets[no]), label) for no, label in enumerate(lowest)]
+    filled = [text or "" for text in texts]
+    return [(no, len(sets[no]), label, filled.index(filled[no])) for no, label in enumerate(lowest)]
 
 
 def edited(tokens: list[str], edit_cnt: int, chance: random.Random) -> list[str]:
