@@ -7,13 +7,14 @@ Products are never paired with each other, nor users with products that they wil
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.pages import is_product
 from clickmart.functions.times import moment
 from clickmart.operators.joins import lookup
 from clickmart.operators.relational import top_per_group
+from clickmart.operators.sequences import with_running
 from clickmart.plans.clickstream import Clickstream
 from clickmart.session import materialize
 
@@ -23,6 +24,9 @@ _SMOOTHING = 0.1
 # A user's starting pull towards every taste. Having seen the product that it grows out of adds 1.
 _BASE_PULL = 1e-3
 
+# A robot has as many candidates as it has seen products. They are listed in blocks of this many, by several tasks.
+_PLACES_PER_BLOCK = 256
+
 
 def product_recommendations(
     shop: Clickstream, train_before: datetime, picks: int = 5, tastes: int = 24, steps: int = 2
@@ -75,14 +79,16 @@ def _fit_users(seen: DataFrame, chances: DataFrame, tastes: int) -> DataFrame:
 
 def _best_unseen(users: DataFrame, chances: DataFrame, seen: DataFrame, picks: int) -> DataFrame:
     """A user who has seen n products finds their best unseen ones among the first n + `picks` of their taste."""
-    rankings = chances.select("page_url_path", F.posexplode("chance").alias("taste", "score")).withColumn(
-        "place", F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "page_url_path"))
-    )
-    wanted = users.select(
+    scored = chances.select("page_url_path", F.posexplode("chance").alias("taste", "score"))
+    scored = scored.withColumn("best_first", -F.col("score"))
+    rankings = with_running(scored, "taste", ["best_first", "page_url_path"], place=(F.sum, F.lit(1)))
+    blocks = users.select(
         "user_custom_id",
         (F.array_position("fit", F.array_max("fit")) - 1).cast("int").alias("taste"),
-        F.explode(F.sequence(F.lit(1), F.col("seen_cnt") + picks)).alias("place"),
-    )
+        (F.col("seen_cnt") + picks).alias("last_place"),
+    ).withColumn("first_place", F.explode(F.sequence(F.lit(1), "last_place", F.lit(_PLACES_PER_BLOCK))))
+    places = F.sequence("first_place", F.least(F.col("first_place") + _PLACES_PER_BLOCK - 1, "last_place"))
+    wanted = blocks.hint("rebalance").select("user_custom_id", "taste", F.explode(places).alias("place"))
     unseen = lookup(wanted, rankings, ["taste", "place"]).join(seen, ["user_custom_id", "page_url_path"], "left_anti")
     best = top_per_group(unseen, ["user_custom_id"], ["place"], picks, "pick_no")
     return best.select("user_custom_id", "pick_no", "page_url_path", "score")
