@@ -61,6 +61,15 @@ def test_purchase_marts_scan_each_feed_once_and_stay_in_the_jvm(spark, small_dir
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("mart", "shuffle_cnt"),
+    [(marts.hourly_funnel, 3), (marts.hourly_product_purchases, 7), (marts.buyer_profile, 9)],
+)
+def test_marts_keep_to_their_number_of_shuffles(spark, small_dir, final_plan, mart, shuffle_cnt):
+    plan = final_plan(mart(Clickstream.from_folder(spark, small_dir)))
+    assert plan.count("- Exchange ") == shuffle_cnt
+
+
 def test_url_sketches_are_merged_in_two_levels(spark, small_dir, final_plan):
     plan = final_plan(sketches.approx_frequent_urls(Clickstream.from_folder(spark, small_dir)))
     assert re.findall(r"Exchange (?:hashpartitioning\()?(\w+)", plan)[1:] == ["merger", "event_id"]
