@@ -8,7 +8,6 @@ A fingerprint is written as `<number of features>:<the filters in Base64>`.
 """
 
 import base64
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -45,6 +44,7 @@ _CROWDING_STEPS = np.diff(np.rint(_CROWDING / _CROWDING[-1] * (_TOP_ENTROPY << _
 # Texts are worked through in blocks that fit the processor's cache. A place in a block takes _PLACE_BITS.
 _BLOCK = 1 << 16
 _PLACE_BITS = 17
+_FILTER_PAIRS_AT_ONCE = 1 << 11
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -59,8 +59,11 @@ def add_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
 def compare_fingerprints(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Add the `likeness` of two columns of stored fingerprints, which is null if either is."""
 
-    def compare(lefts: pa.Array, rights: pa.Array) -> list[list]:
-        return [[likeness(a, b) if a and b else None for a, b in zip(lefts.tolist(), rights.tolist())]]
+    def compare(*sides: pa.Array) -> list[pa.Array]:
+        prints = np.array([side.tolist() for side in sides], object)
+        has_both, found = prints.astype(bool).all(axis=0), np.zeros(prints.shape[1])
+        found[has_both] = likenesses(*prints[:, has_both])
+        return [pa.array(found, mask=~has_both)]
 
     return with_computed(pairs, [F.col(left), F.col(right)], compare, "likeness double")
 
@@ -68,10 +71,10 @@ def compare_fingerprints(pairs: DataFrame, left: str, right: str) -> DataFrame:
 def compare_texts(rows: DataFrame, others: Sequence[str], text: str = "text") -> DataFrame:
     """Both steps in one pass: add `fingerprint`, and `<other>_fingerprint` and `near_<other>` for other texts."""
 
-    def compare(*columns: pa.Array) -> list[list]:
+    def compare(*columns: pa.Array) -> list[np.ndarray]:
         texts = pa.concat_arrays(columns).dictionary_encode()
         prints = np.array(fingerprints(texts.dictionary), object)[texts.indices.to_numpy()].reshape(len(columns), -1)
-        return [*prints, *(list(map(likeness, prints[0], other)) for other in prints[1:])]
+        return [*prints, *(likenesses(prints[0], other) for other in prints[1:])]
 
     added = [*(f"{name}_fingerprint string" for name in others), *(f"near_{name} double" for name in others)]
     inputs = [whole_text(name) for name in (text, *others)]
@@ -99,18 +102,33 @@ def fingerprints(texts: pa.Array) -> list[str]:
     return [f"{feature_cnt}:{base64.b64encode(chain).decode()}" for feature_cnt, chain in zip(feature_cnts, chains)]
 
 
-def likeness(left: str, right: str) -> float:
-    """The share of both fingerprints' features that the other has too: 1 for equal ones, and 0 for unrelated ones.
+def likenesses(lefts: Sequence[str], rights: Sequence[str]) -> np.ndarray:
+    """Per pair, the share of both fingerprints' features that the other has too: 1 if equal, and 0 if unrelated.
 
     An insertion shifts features along the chain, so a filter is held against the best two neighbours in the other.
     """
-    lefts, rights = _filters(left), _filters(right)
-    found = 0.0
-    for own, others in ((lefts, rights), (rights, lefts)):
-        for bits, bit_cnt, feature_cnt in own:
-            shares = [_share_in(bits, bit_cnt, other_bits, other_cnt) for other_bits, other_cnt, _ in others]
-            found += feature_cnt * min(1.0, max(map(sum, zip(shares, [0.0, *shares]))))
-    return found / sum(feature_cnt for *_, feature_cnt in lefts + rights)
+    if not len(lefts):
+        return np.zeros(0)
+    filters, feature_cnts, offsets = _filters([*lefts, *rights])
+    bit_cnts, chain_lengths = _bit_counts(filters), np.diff(offsets)
+    other_chains = np.repeat(np.roll(np.arange(len(chain_lengths)), len(lefts)), chain_lengths)
+    other_starts, other_cnts = offsets[other_chains], chain_lengths[other_chains]
+
+    best = np.zeros(len(filters))
+    block_nos = offsets_of(other_cnts)[:-1] // _FILTER_PAIRS_AT_ONCE
+    for block in np.split(np.arange(len(filters)), np.flatnonzero(np.diff(block_nos)) + 1):
+        own, place = np.repeat(block, other_cnts[block]), places(other_cnts[block])
+        other = other_starts[own] + place
+        common = filters.take(own, axis=0)
+        common &= filters.take(other, axis=0)
+        shares = _shares(_bit_counts(common), bit_cnts[own], bit_cnts[other])
+        shares[1:] += shares[:-1] * (place[1:] > 0)
+        best[block] = np.maximum.reduceat(shares, np.flatnonzero(place == 0))
+
+    def per_pair(per_filter: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_filter, offsets[:-1]).reshape(2, -1).sum(axis=0)
+
+    return per_pair(best.clip(max=1) * feature_cnts) / per_pair(feature_cnts)
 
 
 def feature_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -156,18 +174,23 @@ def window_entropies(data: np.ndarray) -> np.ndarray:
     return _TOP_ENTROPY - (np.cumsum(changes, dtype=np.int32)[WINDOW_BYTES - 1 :] >> _PRECISION_BITS)
 
 
-def _filters(fingerprint: str) -> list[tuple[int, int, int]]:
-    """Each filter's bits, how many of them are set, and how many features it holds."""
-    total, _, encoded = fingerprint.partition(":")
-    chain = base64.b64decode(encoded)
-    filters = [int.from_bytes(chain[start : start + _FILTER_BYTES]) for start in range(0, len(chain), _FILTER_BYTES)]
-    remaining = range(int(total), 0, -_FILTER_FEATURES)
-    return [(bits, bits.bit_count(), min(left, _FILTER_FEATURES)) for bits, left in zip(filters, remaining)]
+def _filters(prints: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All filters as rows of 64-bit words, how many features each holds, and the fingerprints' offsets among them."""
+    totals, chains = zip(*(fingerprint.split(":") for fingerprint in prints))
+    totals = np.array(totals, np.int64)
+    chain_lengths = -(-totals // _FILTER_FEATURES)
+    remaining = np.repeat(totals, chain_lengths) - places(chain_lengths) * _FILTER_FEATURES
+    filters = np.frombuffer(b"".join(map(base64.b64decode, chains)), np.uint64)
+    filters = filters.reshape(len(remaining), _FILTER_BITS // 64)
+    return filters, remaining.clip(max=_FILTER_FEATURES), offsets_of(chain_lengths)
 
 
-def _share_in(bits: int, bit_cnt: int, other_bits: int, other_cnt: int) -> float:
+def _bit_counts(filters: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(filters).sum(axis=1, dtype=np.int16)
+
+
+def _shares(overlaps: np.ndarray, bit_cnts: np.ndarray, other_cnts: np.ndarray) -> np.ndarray:
     """The overlap of two filters, from 0 at three standard deviations above chance to 1 at all bits of the first."""
-    density = other_cnt / _FILTER_BITS
-    chance = bit_cnt * density + 3 * math.sqrt(bit_cnt * density * (1 - density))
-    overlap = (bits & other_bits).bit_count()
-    return (overlap - chance) / (bit_cnt - chance) if overlap > chance else 0.0
+    density = other_cnts / _FILTER_BITS
+    chance = bit_cnts * density + 3 * np.sqrt(bit_cnts * density * (1 - density))
+    return np.divide(overlaps - chance, bit_cnts - chance, out=np.zeros(len(chance)), where=overlaps > chance)

@@ -20,7 +20,7 @@ def fingerprint(text: str | None) -> str:
 
 
 def near(left: str, right: str) -> float:
-    return digests.likeness(fingerprint(left), fingerprint(right))
+    return digests.likenesses([fingerprint(left)], [fingerprint(right)]).item()
 
 
 def test_sliding_entropies_equal_counted_ones():
@@ -52,6 +52,15 @@ def test_likeness_follows_the_shared_part(word_cnt):
         assert near(other[cut:] + text[:cut], text) == pytest.approx(share, abs=0.17)
 
 
+def test_a_likeness_depends_on_its_pair_alone(monkeypatch):
+    texts = [*ODD_TEXTS, prose(1, 9000), prose(1, 5000) + prose(2, 900), prose(2, 900), prose(2, 300)]
+    alone = list(map(near, texts, texts[1:]))
+    monkeypatch.setattr(digests, "_FILTER_PAIRS_AT_ONCE", 3)
+    prints = list(map(fingerprint, texts))
+    assert digests.likenesses(prints[:-1], prints[1:]).tolist() == alone
+    assert digests.likenesses([], []).tolist() == []
+
+
 def test_a_fingerprint_depends_on_its_text_alone(spark):
     texts = [*ODD_TEXTS, *long_texts(), *map(prose, range(20))]
     prints = digests.add_fingerprints(numbered(spark, texts).withColumn("fingerprint", F.lit(0)).coalesce(1))
