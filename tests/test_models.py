@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from clickmart.models import forecast, propensity, queries, segments, walks
+from clickmart.models import forecast, propensity, queries, recommendations, segments, walks
 from clickmart.sql_definitions import sql_definition
 from tests.compare import assert_rows, connect, select
 from tests.shops import Shop, at
@@ -182,6 +182,12 @@ def test_each_user_gets_five_unseen_products_or_all_that_remain(spark, data_dir)
         assert scores == sorted(scores, reverse=True)
 
 
+def test_recommendations_do_not_depend_on_the_size_of_blocks(spark, small_dir, monkeypatch):
+    whole = queries.product_recommendations(spark, small_dir).drop("score").collect()
+    monkeypatch.setattr(recommendations, "_PLACES_PER_BLOCK", 2)
+    assert_rows(queries.product_recommendations(spark, small_dir).drop("score"), whole)
+
+
 def test_recommendations_beat_the_most_popular_products(spark, large_dir):
     seen, later = products_by_user(large_dir, "< '2025-04-14'"), products_by_user(large_dir, ">= '2025-04-14'")
     user_cnts = Counter(path for products in seen.values() for path in products)
