@@ -18,10 +18,13 @@ from clickmart.llm.batches import whole_text, with_computed
 from clickmart.llm.pii_examples import PASSAGE_CHARS, planted_examples, sample_passages
 from clickmart.llm.pii_patterns import KINDS, Span, digits, pattern_spans
 from clickmart.llm.tagger import Tagger
+from clickmart.llm.viterbi import best_path
 
+# The network reads windows that overlap. Near its edges a window lacks context, so its neighbour's scores count there.
 WINDOW = 320
 OVERLAP = 48
 _STRIDE = WINDOW - OVERLAP
+_MARGIN = OVERLAP // 2
 _WINDOWS_AT_ONCE = 640
 _SLICE_BYTES = 2 << 20
 
@@ -87,8 +90,8 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") ->
 
 
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
-    """Decode overlapping windows of each text, reconcile them into one path, and read the spans off it."""
-    symbols = list(map(_symbols, texts))
+    """Score overlapping windows of each text, reconcile them into its one best path, and read the spans off that."""
+    symbols = [_PADDING * (_MARGIN - 1) + _symbols(text) for text in texts]
     window_cnts = np.array([len(text) // _STRIDE + 1 for text in texts])
     padded_lengths = window_cnts * _STRIDE + OVERLAP
     padded = b"".join(part.ljust(length, _PADDING) for part, length in zip(symbols, padded_lengths))
@@ -97,33 +100,19 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     windows = sliding_window_view(np.frombuffer(padded, np.uint8), WINDOW)
 
     groups = np.array_split(window_starts, len(window_starts) // _WINDOWS_AT_ONCE + 1)
-    tags = np.concatenate([tagger.best_tags(tagger.scores(windows[group].T.copy())).T for group in groups])
-    path, offsets = reconcile(tags, np.flatnonzero(window_nos)), offsets_of(window_cnts) * _STRIDE
+    scores = (tagger.scores(windows[group].T.copy())[_MARGIN:-_MARGIN] for group in groups)
+    path, offsets = best_path(scores, tagger.transitions, window_nos > 0), offsets_of(window_cnts) * _STRIDE
 
     found = [[] for _ in texts]
     starts, ends, _ = runs(path, offsets)
     for start, end, text_no in zip(starts, ends, np.searchsorted(offsets, starts, "right") - 1):
-        origin, text = offsets[text_no] + len(_PADDING), texts[text_no]
-        first = max(int(start - origin), 0)
-        span = Span(KINDS[path[start] - 1], first, first + len(text[first : end - origin].rstrip()))
+        first, text = int(start - offsets[text_no]), texts[text_no]
+        span = Span(KINDS[path[start] - 1], first, first + len(text[first : end - offsets[text_no]].rstrip()))
         if _is_plausible(text, span):
             found[text_no].append(span)
     return found
 
 
-def reconcile(tags: np.ndarray, continuing: np.ndarray) -> np.ndarray:
-    """Join the paths of windows, of which those in `continuing` overlap the one before.
-
-    The path changes from one window to the next where both agree, as near as can be to the middle of their overlap.
-    So it has only steps that one of them decoded, and keeps away from the edges, where a window lacks context.
-    """
-    tails, heads, place = tags[continuing - 1, _STRIDE:], tags[continuing, :OVERLAP], np.arange(OVERLAP, dtype=np.int16)
-    seams = (abs(place - OVERLAP // 2) + np.int16(OVERLAP) * (tails != heads)).argmin(axis=1)
-    path = tags[:, :_STRIDE].copy()
-    path[continuing, :OVERLAP] = np.where(place < seams[:, None], tails, heads)
-    return path.ravel()
-
-
 def _symbols(text: str) -> bytes:
     return _PADDING + text.encode().translate(_SYMBOLS, _CONTINUATION_BYTES)
 

@@ -50,22 +50,6 @@ class Tagger(NamedTuple):
             np.matmul(self.outputs, inputs[:, feature_cnt:], out=scores[time])
         return scores[:, 0] + scores[::-1, 1]
 
-    def best_tags(self, scores: np.ndarray) -> np.ndarray:
-        """The Viterbi path of each sequence, as (time, sequence)."""
-        best = scores.copy()
-        for time in range(1, len(best)):
-            best[time] += (best[time - 1, :, None] + self.transitions[..., None]).max(axis=0)
-
-        # Most paths end on tag 0 and never have a better way into it, so there is nothing to trace back.
-        into_zero = best + self.transitions[:, :1]
-        into_zero[-1] = best[-1]
-        eventful = np.flatnonzero((into_zero[:, 1:].max(axis=1) > into_zero[:, 0]).any(axis=0))
-        best, tags = best[..., eventful], np.zeros(scores[:, 0].shape, np.uint8)
-        tags[-1, eventful] = current = best[-1].argmax(axis=0)
-        for time in reversed(range(len(best) - 1)):
-            tags[time, eventful] = current = (best[time] + self.transitions[:, current]).argmax(axis=0)
-        return tags
-
     def trained(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], learning_rates: Iterable[float]) -> "Tagger":
         """Take an Adam step on each batch of symbols and their true tags.
 

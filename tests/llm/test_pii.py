@@ -13,6 +13,7 @@ from clickmart.llm import pii, queries
 from clickmart.llm.pii_examples import planted_examples
 from clickmart.llm.pii_patterns import KINDS, pattern_spans
 from clickmart.llm.tagger import Tagger
+from clickmart.llm.viterbi import SCALE, best_path
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, stored
 
@@ -71,9 +72,26 @@ def test_patterns_stay_fast_on_long_runs():
 def test_viterbi_finds_the_best_of_all_paths(tiny):
     tagger, symbols = tiny
     scores = tagger.scores(symbols) + np.linspace(-3, 9, 40) * np.array([[1], [0], [0]])
-    for lane, path in enumerate(tagger.best_tags(scores).T):
+    for lane, path in enumerate(best_path([scores], tagger.transitions, np.zeros(40, bool)).reshape(40, -1)):
         all_paths = path_scores(tagger, scores[..., lane])
-        assert tuple(path) == max(all_paths, key=all_paths.get)
+        assert tuple(path) == max(all_paths, key=lambda tags: tagger.transitions[0, tags[0]] + all_paths[tags])
+
+
+@pytest.mark.parametrize("stickiness", [0, 4, 40])
+def test_windows_are_reconciled_into_the_best_path_of_the_whole_text(stickiness):
+    """The stickier the tags, the more windows away one of them is decided."""
+    chance, window_cnts, length = np.random.default_rng(stickiness), [1, 70, 2, 1, 26], 30
+    transitions = np.rint(chance.normal(size=(4, 4)) * SCALE) / SCALE + stickiness * np.eye(4)
+    scores = np.rint(chance.normal(size=(100 * length, 4)) * SCALE) / SCALE
+    groups = np.array_split(scores.reshape(100, length, 4).transpose(1, 2, 0), 7, axis=2)
+    path = best_path(groups, transitions, np.concatenate([np.arange(cnt) > 0 for cnt in window_cnts]))
+
+    cuts = np.cumsum(window_cnts[:-1]) * length
+    for tags, text_scores in zip(np.split(path, cuts), np.split(scores, cuts)):
+        best = transitions[0] + text_scores[0]
+        for step_scores in text_scores[1:]:
+            best = (best[:, None] + transitions).max(axis=0) + step_scores
+        assert text_scores[range(len(tags)), tags].sum() + transitions[[0, *tags[:-1]], tags].sum() == best.max()
 
 
 def test_the_loss_and_its_gradients(tiny):
@@ -99,17 +117,11 @@ def test_held_out_spans_are_found(tagger):
 
 def test_a_span_is_whole_wherever_the_windows_meet(tagger):
     value, filler = "kim.lee [at] example.org", prose(7, 200)
-    starts = range(pii.WINDOW - 2 * pii.OVERLAP, pii.WINDOW + 5)
+    starts = range(pii.WINDOW - 2 * pii.OVERLAP, 2 * pii.WINDOW)
     found = pii.tagged_spans(tagger, [f"{filler[: start - 1]} {value} {filler}" for start in starts])
     assert found == [[("email", start, start + len(value))] for start in starts]
 
 
-def test_windows_are_spliced_where_they_agree():
-    tags, middle = np.zeros((2, pii.WINDOW), np.uint8), pii.OVERLAP // 2
-    tags[0, -middle - 9 : -middle + 3] = 1
-    assert pii.reconcile(tags, np.array([1])).sum() == 12
-
-
 def test_redaction(spark, tagger):
     long = prose(5, 60_000)
     cases = [(text, None) for text in [*ODD_TEXTS, long, "Version 2.0 of 2024-05-01 costs $12.50, see page 1234."]]
