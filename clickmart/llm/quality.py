@@ -24,6 +24,8 @@ _BYTE_CLASSES = bytes(0 if byte <= 32 else 1 if byte > 127 or chr(byte).isalnum(
 _SCALE = 1 << 24
 _DIGIT_BITS = 16
 
+_FOLDS = 8
+
 
 def classify_quality(
     docs: DataFrame,
@@ -35,10 +37,13 @@ def classify_quality(
 ) -> DataFrame:
     """Resample `docs` towards those whose `quality` in `labels` is 1, adding the columns of `importance_resample`.
 
-    The target model is fitted on a random sample of at most `most_target_docs` good documents; the raw model counts
+    The target model is fitted on a random sample of at most `most_target_docs` good documents; the raw counts cover
     every document. The sample size is the one that agrees best with the labels, where losing a good document costs
     `loss_cost` times as much as keeping a bad one. A document's highest label counts, and null labels and ids are
     ignored. Unless there are both good and bad labels, everything is kept.
+
+    No text is weighed by models that have seen it. The labelled ones would look better than all others, and the size
+    that suits them would lose good documents without a label.
     """
     known = labels.select("doc_id", "quality").dropna()
     judged = known.groupBy("doc_id").agg((F.max("quality") == 1).alias("is_good"))
@@ -46,13 +51,14 @@ def classify_quality(
     target = docs.select("doc_id", text).join(F.broadcast(target_ids), "doc_id", "left_semi")
 
     def sample_size(weights: DataFrame) -> int:
-        levels = weights.join(judged, "doc_id", "left").groupBy(F.floor("log_weight"))
-        histogram = levels.agg(F.count("*"), F.count_if("is_good"), F.count_if(~F.col("is_good"))).collect()
-        _, doc_cnts, good_cnts, bad_cnts = np.array(sorted(histogram), np.int64).reshape(-1, 4).T
-        cost_of_dropping = np.cumsum([0, *(loss_cost * good_cnts - bad_cnts)])
-        return int(doc_cnts[cost_of_dropping.argmin() if good_cnts.any() else 0 :].sum())
+        by_level = weights.join(judged, "doc_id", "left").groupBy(F.floor("log_weight"))
+        histogram = by_level.agg(F.count("*"), F.count_if("is_good"), F.count_if(~F.col("is_good"))).collect()
+        levels, doc_cnts, good_cnts, bad_cnts = np.array(sorted(histogram), np.int64).reshape(-1, 4).T
+        if not good_cnts.any():
+            return int(doc_cnts.sum())
+        return int(doc_cnts[levels > _best_cut(levels, loss_cost * good_cnts - bad_cnts)].sum())
 
-    return importance_resample(docs, target, sample_size, seed=seed, text=text)
+    return importance_resample(docs, target, sample_size, sharpen_short=True, fold_cnt=_FOLDS, seed=seed, text=text)
 
 
 def importance_resample(
@@ -61,24 +67,31 @@ def importance_resample(
     sample_size: int | Callable[[DataFrame], int],
     bucket_cnt: int = 1 << 14,
     passage_features: int = 512,
+    sharpen_short: bool = False,
+    fold_cnt: int = 1,
     seed: int = 0,
     text: str = "text",
 ) -> DataFrame:
     """Add `n_features`, `log_weight`, `sample_key` and `keep`, which marks the `sample_size` sampled rows.
 
     The size may also be a function of the table of all `doc_id` and `log_weight`. Every n-gram of a text counts, but
-    the sum for a long text is scaled down to `passage_features` of them, or length would outweigh content.
+    the sum for a long text is scaled down to `passage_features` of them, or length would outweigh content. With
+    `sharpen_short`, that of a shorter text is scaled up until chance spreads it as widely, so one cut suits both.
+
+    Where the target is part of `docs`, give a `fold_cnt` above 1. Texts are then dealt into folds by their words, and
+    each is weighed by the target and raw models of the other folds, which know neither it nor its copies.
 
     Null and empty texts have no features and a log weight of 0, as have all texts if the target is empty. The noise
     follows from `seed`, `doc_id` (which may be null) and the weight, so repeated rows tie. Rows that tie with the
     last one sampled are kept as well.
     """
-    log_ratios = _log_ratios(_bucket_counts(target, text, bucket_cnt), _bucket_counts(docs, text, bucket_cnt))
+    log_ratios = _log_ratios(*(_bucket_counts(texts, text, bucket_cnt, fold_cnt) for texts in (target, docs))).ravel()
 
     def weigh(texts: pa.Array) -> tuple:
-        unigrams, bigrams, offsets = _hashed_ngrams(texts, bucket_cnt)
+        unigrams, bigrams, offsets = _hashed_ngrams(texts, bucket_cnt, fold_cnt)
         feature_cnts, sums = 2 * np.diff(offsets), segment_sums(log_ratios[unigrams] + log_ratios[bigrams], offsets)
-        return feature_cnts, sums / _SCALE / np.maximum(feature_cnts / passage_features, 1)
+        passages = feature_cnts.clip(1) / passage_features
+        return feature_cnts, sums / _SCALE / np.maximum(passages, np.sqrt(passages) if sharpen_short else 1)
 
     weighed = with_computed(docs, [whole_text(text)], weigh, "n_features bigint, log_weight double")
     sample_key = F.col("log_weight") - F.log(-F.log(uniform(seed, "doc_id", "log_weight")))
@@ -92,8 +105,18 @@ def importance_resample(
     return weighed.withColumns({"sample_key": sample_key, "keep": keep})
 
 
-def _hashed_ngrams(texts: pa.Array, bucket_cnt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token its own bucket and that of the bigram that it ends, and the texts' offsets among the tokens."""
+def _best_cut(levels: np.ndarray, costs: np.ndarray) -> float:
+    """The middle of the stretch where it costs least to drop all lower `levels`, given what dropping each one costs."""
+    totals, edges = np.cumsum([0, *costs]), [-np.inf, *levels, np.inf]
+    first, last = np.flatnonzero(totals == totals.min())[[0, -1]]
+    return (edges[first] + edges[last + 1]) / 2 if first else -np.inf
+
+
+def _hashed_ngrams(texts: pa.Array, bucket_cnt: int, fold_cnt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token its own bucket and that of the bigram that it ends, and the texts' offsets among the tokens.
+
+    Each fold has `bucket_cnt` buckets of its own, numbered on from those of the fold before.
+    """
     data, offsets = flat_bytes(texts)
     starts, ends, offsets = runs(translate(data, _BYTE_CLASSES), offsets)
     tokens = hash_spans(data, starts, ends)
@@ -102,31 +125,35 @@ def _hashed_ngrams(texts: pa.Array, bucket_cnt: int) -> tuple[np.ndarray, np.nda
     before = before[:-1]
     # All doubled tokens share one bucket, so that stuttering is noticed even in words too rare to be counted well.
     bigrams = np.where(before == tokens, 0, mix(before * GOLDEN + tokens))
-    return *(((hashes >> 32) * bucket_cnt >> 32).view(np.int64) for hashes in (tokens, bigrams)), offsets
+    unigrams, bigrams = (((hashes >> 32) * bucket_cnt >> 32).view(np.int64) for hashes in (tokens, bigrams))
+    first_buckets = np.repeat(segment_sums(unigrams, offsets) % fold_cnt * bucket_cnt, np.diff(offsets))
+    return first_buckets + unigrams, first_buckets + bigrams, offsets
+
 
+def _bucket_counts(docs: DataFrame, text: str, bucket_cnt: int, fold_cnt: int) -> np.ndarray:
+    """The counts of n-grams by which each fold is weighed, as (fold, bucket): those of all other folds, if any."""
+    size = fold_cnt * bucket_cnt
 
-def _bucket_counts(docs: DataFrame, text: str, bucket_cnt: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(bucket_cnt, np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in batches:
             for (texts,) in slices(batch.columns):
-                unigrams, bigrams, _ = _hashed_ngrams(texts, bucket_cnt)
-                counts += np.bincount(unigrams, minlength=bucket_cnt) + np.bincount(bigrams, minlength=bucket_cnt)
+                unigrams, bigrams, _ = _hashed_ngrams(texts, bucket_cnt, fold_cnt)
+                counts += np.bincount(unigrams, minlength=size) + np.bincount(bigrams, minlength=size)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "ngram_cnt": counts[counts > 0]})
 
     limit_batches(docs.sparkSession)
     per_task = docs.select(whole_text(text).alias("text")).mapInArrow(count, "bucket bigint, ngram_cnt bigint")
-    totals = np.zeros(bucket_cnt)
-    for bucket, total in per_task.groupBy("bucket").sum("ngram_cnt").collect():
-        totals[bucket] = total
-    return totals
+    buckets, totals = per_task.groupBy("bucket").sum("ngram_cnt").toArrow().columns
+    own = np.bincount(buckets.to_numpy(), totals.to_numpy(), size).reshape(fold_cnt, bucket_cnt)
+    return own.sum(axis=0) - own if fold_cnt > 1 else own
 
 
 def _log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     """The target model is smoothed towards the raw one, so that a small target does not condemn what it never saw."""
-    bucket_cnt = len(raw_counts)
-    raw = (raw_counts + 1) / (raw_counts.sum() + bucket_cnt)
-    target = (target_counts + bucket_cnt * raw) / (target_counts.sum() + bucket_cnt)
+    bucket_cnt = raw_counts.shape[1]
+    raw = (raw_counts + 1) / (raw_counts.sum(axis=1, keepdims=True) + bucket_cnt)
+    target = (target_counts + bucket_cnt * raw) / (target_counts.sum(axis=1, keepdims=True) + bucket_cnt)
     return np.rint(np.log(target / raw) * _SCALE).astype(np.int64)
 
 

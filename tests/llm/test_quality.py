@@ -53,6 +53,25 @@ def test_held_out_labels_are_predicted(spark, large_dir):
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
+def test_a_small_corpus_keeps_its_unlabelled_good_documents(spark, large_dir):
+    labels = read_table(spark, large_dir, "labels")
+    docs = read_table(spark, large_dir, "documents").where("doc_id % 10 < 3")
+    judged = classify_quality(docs, labels.where("doc_id % 20 < 10")).join(labels, "doc_id")
+    groups = judged.groupBy("quality", F.expr("doc_id % 20 < 10")).agg(F.expr("avg(int(keep))"), F.median("log_weight"))
+    unlabelled_bad, _, unlabelled_good, labelled_good = (row[2:] for row in sorted(groups.collect()))
+    assert unlabelled_good[0] > 0.99 and unlabelled_bad[0] < 0.05
+    assert unlabelled_good[1] == pytest.approx(labelled_good[1], abs=2)
+
+
+def test_a_crowd_of_copies_does_not_sway_its_own_weight(spark):
+    def weight(copy_cnt: int) -> float:
+        docs = numbered(spark, [prose(0)] * copy_cnt + [prose(no) for no in range(1, 100)])
+        weighed = importance_resample(docs, docs.where("length(text) % 2 = 0 OR doc_id = 0"), 0, fold_cnt=4)
+        return weighed.where("doc_id = 0").first().log_weight
+
+    assert weight(1) == weight(500) != 0
+
+
 def test_odd_rows_are_all_kept_without_usable_labels(spark):
     docs = frame(spark, [*enumerate(ODD_TEXTS), (None, prose(1)), (50, prose(2)), (50, prose(2))])
     labels = frame(spark, [(None, 0), (1, None), (50, 0), (50, 1), (99, 0)], LABELS)
