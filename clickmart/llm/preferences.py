@@ -13,7 +13,10 @@ from tokenizers import Tokenizer
 from clickmart.llm.arrays import cut_bytes, cut_list, flat_bytes, offsets_of
 from clickmart.llm.batches import LARGE_SLICE_BYTES, slices, unused_name, whole_text, with_computed
 from clickmart.llm.chunks import chunk_cuts, is_plain_byte_level
-from clickmart.llm.tables import vocabulary_file
+from clickmart.llm.tables import broadcast_if_few, vocabulary_file
+from clickmart.operators.joins import lookup
+from clickmart.operators.sequences import with_running
+from clickmart.session import materialize
 
 # The ChatML template: TURN_START, the role, a line break, the text, TURN_END and another line break.
 TURN_START = "<|im_start|>"
@@ -31,20 +34,34 @@ _TOKEN_SCHEMA = (
 )
 
 
-def gather_conversations(turns: DataFrame) -> DataFrame:
-    """One row per `conv_id`, with its rows of `turn`, `role` and `text` as the array `turns` of `role` and `text`.
+def gather_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+    """The rows of `turn`, `role` and `text` of each `conv_id`, in order, as the array `turns` of `role` and `text`.
 
-    Repeated rows count once. Equal turn numbers are ordered by role and text, and null ones come first. A turn with
-    a null `conv_id` is a conversation by itself. Nothing larger than one conversation, one example, is gathered.
+    A row holds at most `turns_per_part`. A longer conversation goes on in further rows, which `part` numbers from 0,
+    and its turns are put in order by many tasks. Repeated rows count once. Equal turn numbers are ordered by role
+    and text, and null ones come first. A turn with a null `conv_id` is a conversation by itself.
     """
-    turn = F.struct("turn", "role", "text")
-    grouped = turns.groupBy("conv_id", F.when(F.col("conv_id").isNull(), turn).alias("stray"))
-    ordered = F.transform(F.sort_array(F.collect_set(turn)), lambda numbered: numbered.dropFields("turn"))
-    return grouped.agg(ordered.alias("turns")).drop("stray")
+    order = ["turn", "role", "text"]
+    turns = turns.select("conv_id", *order)
+    long_ids = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id")
+    long_ids = broadcast_if_few(materialize(long_ids))
+    long = materialize(lookup(turns, long_ids, "conv_id", "left_semi").distinct())
+    numbered = with_running(long, "conv_id", order, place=(F.sum, F.lit(1)))
+    parted = numbered.withColumn("part", F.expr(f"(place - 1) div {turns_per_part}")).drop("place")
+    short = lookup(turns, long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0))
+
+    turn = F.struct(*order)
+    stray = F.when(F.col("conv_id").isNull(), turn).alias("stray")
+    ordered = F.transform(F.sort_array(F.collect_set(turn)), lambda entry: entry.dropFields("turn"))
+    return short.unionByName(parted).groupBy("conv_id", "part", stray).agg(ordered.alias("turns")).drop("stray")
 
 
 def format_preferences(
-    pairs: DataFrame, vocabulary: str | os.PathLike | None = None, chosen: str = "chosen", rejected: str = "rejected"
+    pairs: DataFrame,
+    vocabulary: str | os.PathLike | None = None,
+    chosen: str = "chosen",
+    rejected: str = "rejected",
+    parts_of: str | None = None,
 ) -> DataFrame:
     """Split each pair of arrays of turns (`role`, `text`) after their longest common prefix, and render the parts.
 
@@ -53,12 +70,18 @@ def format_preferences(
     assistant says and for the end of its turns. `is_trainable` says that both completions have such tokens.
 
     Equal conversations are all prompt, and one that the other merely continues has an empty completion. A null
-    conversation has no turns, a null text is empty and a null role is `unknown`. Rows are independent.
+    conversation has no turns, a null text is empty and a null role is `unknown`.
+
+    Rows are independent, unless `parts_of` names the id of pairs that come in rows numbered by `part`, as those of
+    `gather_conversations` do. The prefix then runs through the parts, and a pair's texts, ids and masks are those of
+    its parts put together.
     """
     left, right = unused_name("chosen"), unused_name("rejected")
     pairs = pairs.withColumns({left: _filled(chosen), right: _filled(rejected)})
     agreement = F.array_append(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False)
     pairs = pairs.withColumn("n_prompt_turns", (F.array_position(agreement, False) - 1).cast("int"))
+    if parts_of:
+        pairs = _ending_prompts_at_forks(pairs, parts_of, F.col(left) != F.col(right))
 
     shared_cnt = F.col("n_prompt_turns")
     parts = [F.slice(left, 1, shared_cnt), *(F.slice(side, shared_cnt + 1, F.size(side)) for side in (left, right))]
@@ -85,6 +108,17 @@ def chat_tokenizer(vocabulary: str | os.PathLike | None = None) -> Tokenizer:
     return tokenizer
 
 
+def _ending_prompts_at_forks(parts: DataFrame, pair_id: str, differs: Column) -> DataFrame:
+    """Turns that agree again after a pair's first differing part are no prompt."""
+    key, fork = unused_name("pair"), unused_name("fork")
+    parts = parts.withColumn(key, F.col(pair_id))
+    forks = parts.groupBy(key).agg(F.min(F.when(differs, F.col("part"))).alias(fork), F.max("part").alias("last"))
+    early_forks = materialize(forks.where(F.col(fork) < F.col("last")).drop("last"))
+    shared_cnt = F.when(F.col("part") > F.col(fork), 0).otherwise(F.col("n_prompt_turns"))
+    marked = lookup(parts, broadcast_if_few(early_forks), key, "left")
+    return marked.withColumn("n_prompt_turns", shared_cnt).drop(key, fork)
+
+
 def _filled(conversation: str) -> Column:
     def fill(turn: Column) -> Column:
         role = whole_text(F.coalesce(turn["role"], F.lit(UNKNOWN_ROLE)))

@@ -1,6 +1,8 @@
 """Preference pairs share their prompt, and only the assistant's words are learned. All turns here are made up."""
 
+from functools import reduce
 from itertools import compress
+from operator import add
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tests.llm.corpora import frame, jumbles, prose, vocabulary
 
 TURNS = "array<struct<role: string, text: string>>"
 PAIRS = f"no int, chosen {TURNS}, rejected {TURNS}"
+TURN_ROWS = "conv_id bigint, turn bigint, role string, text string"
 
 OPENING = [("system", "Be brief."), ("user", "2+2?"), ("assistant", "4"), ("user", "And 100%s of é?")]
 GOOD, BAD, THANKS = ("assistant", "\nAll of it."), ("assistant", "No idea."), ("user", "Thanks")
@@ -68,9 +71,29 @@ def test_a_typed_marker_opens_no_turn(spark):
 def test_turns_are_gathered_in_order(spark):
     rows = [(1, 10, "user", "c"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, None, None, None)]
     rows += [(None, 0, "user", "x"), (None, 1, "user", "y")]
-    gathered = gather_conversations(frame(spark, rows, "conv_id bigint, turn bigint, role string, text string"))
+    gathered = gather_conversations(frame(spark, rows, TURN_ROWS))
     assert_rows(gathered.select("conv_id", "turns.text"), [(1, [None, "a", "b", "c"]), (None, ["x"]), (None, ["y"])])
 
 
+def test_long_conversations_are_formatted_in_parts_with_the_same_result(spark):
+    talk = [(("user", "assistant")[no % 2], prose(no, 3)) for no in range(300)]
+    pairs = [(talk, [*talk[:fork], BAD, *talk[fork + 1 :]]) for fork in (0, 15, 16, 131, 299)]
+    pairs += [(talk, talk), (talk[:32], talk), (OPENING + [GOOD], OPENING + [BAD])]
+
+    def gathered(side: int, name: str):
+        rows = [(no, 2 * place, *turn) for no, pair in enumerate(pairs) for place, turn in enumerate(pair[side])]
+        turns = frame(spark, rows[::-1] + rows[:400], TURN_ROWS).withColumn("part", F.lit("clash"))
+        return gather_conversations(turns, turns_per_part=16).withColumnRenamed("turns", name)
+
+    parts = gathered(0, "chosen").join(gathered(1, "rejected"), ["conv_id", "part"], "full")
+    parts = sorted(format_preferences(parts, parts_of="conv_id").collect(), key=lambda row: row.part)
+    assert max(len(row.chosen or []) for row in parts) == 16
+    for whole in formatted(spark, pairs):
+        for name in ("n_prompt_turns", "prompt", "prompt_ids", "chosen_ids", "rejected_completion", "rejected_mask"):
+            assert reduce(add, (row[name] for row in parts if row.conv_id == whole.no)) == whole[name]
+
+
 def test_an_empty_table(spark):
     assert formatted(spark, []) == []
+    parts = gather_conversations(frame(spark, [], TURN_ROWS))
+    assert format_preferences(parts, chosen="turns", rejected="turns", parts_of="conv_id").collect() == []
