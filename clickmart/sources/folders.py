@@ -25,10 +25,16 @@ class Folder:
         return self._files.exists(self._locate(name))
 
     def names(self, inside: str = "") -> list[str]:
-        """The names in this folder, or in its subfolder `inside`."""
+        """The names in this folder, or in its subfolder `inside`.
+
+        They leave the JVM as one text. Asking for each by itself takes seconds for the writes of an old stream.
+        """
         if not self.has(inside):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._locate(inside))]
+        statuses = self._files.listStatus(self._locate(inside))
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def size(self, name: str) -> int:
         """The bytes of all files in a subfolder."""

@@ -8,7 +8,7 @@ import pyarrow.dataset as ds
 import pytest
 
 from clickmart.session import concurrently, fresh_folder, shared_folder
-from clickmart.sources.folders import Scratch
+from clickmart.sources.folders import Folder, Scratch
 from clickmart.sources.live import KeyedTable, LiveTable, summed
 from tests.compare import assert_rows
 from tests.stops import stopped_at
@@ -18,6 +18,14 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
+def test_a_folder_lists_its_names_as_they_are(spark, tmp_path):
+    names, folder = ["_COMPLETE", "a b%20c", "line\nbreak", "part=2025-03-01", "x,y#z?"], Folder(spark, tmp_path)
+    assert folder.names() == folder.names("missing") == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(folder.names()) == names
+
+
 def test_an_unwritten_table_is_empty(warehouse):
     table = warehouse.table("t", "id bigint")
     assert not table.exists()
