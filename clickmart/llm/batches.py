@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+# Array code takes up to some 30 times the size of its slice. Code that loops over distinct words gains from large ones.
 SLICE_BYTES = 1 << 20
+LARGE_SLICE_BYTES = 10 << 20
 
-# Spark ends a batch just after the limit. Code that gains from repeated words takes such a batch in one slice.
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
-LARGE_SLICE_BYTES = 10 << 20
 
 
 def whole_text(column: str | Column) -> Column:
@@ -27,13 +26,13 @@ def unused_name(purpose: str) -> str:
     return f"_{purpose}_{uuid.uuid4().int % 10**18}"
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few megabytes at a time, unless the session says how much.
+def limit_batches(spark: SparkSession, slice_bytes: int = SLICE_BYTES) -> None:
+    """Have Spark send Python about one slice at a time, unless the session says how much already.
 
     By default a batch is 10,000 documents, of which each task holds several copies outside the heap.
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+        spark.conf.set(_BATCH_LIMIT, slice_bytes * 4 // 5)  # Spark ends a batch just after the limit.
 
 
 def per_worker(spark: SparkSession, make: Callable[[], object]) -> Callable[[], object]:
@@ -65,7 +64,7 @@ def with_computed(
 
     Only the inputs travel to Python, and nothing is shuffled.
     """
-    limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession, slice_bytes)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 

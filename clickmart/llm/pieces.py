@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from clickmart.llm.arrays import cut_bytes, cut_list, flat_bytes, offsets_of, places
-from clickmart.llm.batches import LARGE_SLICE_BYTES, whole_text, with_computed
+from clickmart.llm.batches import whole_text, with_computed
 from clickmart.llm.merge_rounds import MergeTable
 from clickmart.llm.tables import vocabulary_file
 
@@ -38,7 +38,7 @@ def encode_pieces(
         return [ids, codec.decode(ids)] if round_trip else [ids]
 
     schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return with_computed(docs, [whole_text(text)], encode, schema, LARGE_SLICE_BYTES)
+    return with_computed(docs, [whole_text(text)], encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model: str | os.PathLike | None = None, ids: str = "ids") -> DataFrame:
