@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickmart.feeds import ARRIVAL, BROWSER, DEVICE, LOCATION
 from clickmart.functions.pages import is_confirmation, is_product
 from clickmart.operators.joins import lookup
+from clickmart.operators.sieve import sieve
 from clickmart.plans.clickstream import Clickstream
 from clickmart.sources.folders import Scratch
 from clickmart.sources.live import KeyedTable, summed
@@ -55,7 +56,7 @@ def _apply(warehouse: Warehouse, load: Clickstream, tag: str) -> None:
     with Scratch(warehouse.spark) as scratch:
         delivered = scratch.stage(_latest_halves(_halves(load)))
         counted = scratch.stage(events.matching(delivered))
-        recounted = _tallies(_latest_halves(counted.unionByName(delivered)), 1).unionByName(_tallies(counted, -1))
+        recounted = _tallies(_merged_halves(counted, delivered), 1).unionByName(_tallies(counted, -1))
         devices = load.history(DEVICE).selectExpr("click_id", "'device' AS kind", "1 AS row_cnt")
         changes = scratch.stage(_SUM_TALLIES(recounted.unionByName(devices, allowMissingColumns=True)))
         moves = scratch.stage(_purchase_moves(scratch.stage(tallies.matching(changes)), changes))
@@ -93,6 +94,12 @@ def _latest_halves(halves: DataFrame) -> DataFrame:
     return halves.groupBy("event_id").agg(F.max("browser").alias("browser"), F.max("location").alias("location"))
 
 
+def _merged_halves(counted: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The latest halves of both, each of which has one row per event. Events that are surely new skip the shuffle."""
+    again, new = sieve(delivered, counted, "event_id", counted.count())
+    return _latest_halves(counted.unionByName(again)).unionByName(new)
+
+
 def _tallies(events: DataFrame, sign: int) -> DataFrame:
     views = events.select("browser.*", "location.*").drop(*ARRIVAL).dropna()
     group = [F.when(F.col("kind") == "product", F.col(name)).alias(name) for name in _GROUP]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.numbers import is_among, sums
+from clickmart.operators.sieve import sieve
 from clickmart.sources.tables import StoredTable
 from clickmart.sources.warehouse import Warehouse
 
@@ -55,6 +56,7 @@ class KeyedTable(LiveTable):
     """A live table in which a batch looks up its own keys.
 
     Files are sorted by a hash bucket of the key, so Parquet skips the row groups that hold none of the wanted ones.
+    A large batch wants every bucket, so the rows that are read are sieved, lest each batch shuffle the whole table.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, key: str, fold: Fold):
@@ -62,11 +64,13 @@ class KeyedTable(LiveTable):
         self._key = key
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The up-to-date rows of the keys that occur in `rows`, which is read twice."""
+        """The up-to-date rows of the keys that occur in `rows`, which is read three times."""
         keys = rows.select(self._key)
-        buckets = keys.agg(F.collect_set(self._bucket())).first()[0] if self.table.exists() else []
+        census = keys.agg(F.collect_set(self._bucket()), F.count("*"))
+        buckets, key_cnt = census.first() if self.table.exists() else ([], 0)
         nearby = self.table.read().where(is_among(_KEY_BUCKET, buckets)).drop(_KEY_BUCKET)
-        return self._fold(nearby.join(keys.distinct(), self._key, "left_semi"))
+        candidates = sieve(nearby, keys, self._key, key_cnt).candidates
+        return self._fold(candidates.join(keys.distinct(), self._key, "left_semi"))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self._key), F.lit(_KEY_BUCKETS))

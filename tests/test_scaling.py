@@ -1,17 +1,20 @@
 """What keeps the jobs fast on a cluster: narrow single scans, shared shuffles, and hot keys that are spread out."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.jobs import incremental
 from clickmart.operators.joins import lookup, salted_lookup
 from clickmart.operators.sequences import with_running
 from clickmart.plans import marts, sketches
 from clickmart.plans.bucketed import BucketedClickstream
 from clickmart.plans.clickstream import Clickstream
 from clickmart.sources.folders import Scratch
+from clickmart.sources.live import KeyedTable, summed
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -43,6 +46,18 @@ def busiest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a plan that is not adaptive, and count the rows that all of its shuffles write."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(children.apply(child)) for child in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def test_the_funnel_reads_few_columns_and_shuffles_each_feed_once(spark, small_dir, final_plan):
     plan = final_plan(marts.hourly_funnel(Clickstream.from_folder(spark, small_dir)))
     scanned = set(re.findall(r"(\w+)#", ",".join(re.findall(r"FileScan parquet \[(.*?)\]", plan))))
@@ -83,6 +98,39 @@ def test_a_bucketed_clickstream_joins_views_without_a_shuffle(spark, messy_dir,
     assert spark.catalog.listTables() == []
 
 
+def test_a_batch_that_wants_most_buckets_does_not_shuffle_the_stored_table(spark, warehouse, settings):
+    keyed = KeyedTable(warehouse, "t", "id bigint, n bigint", "id", summed("n"))
+    keyed.apply(spark.range(400_000).selectExpr("id", "1 AS n"), "large")
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = keyed.matching(spark.range(399_000, 419_000))
+    assert shuffled_rows(found) < 3 * 20_000
+    assert_rows(found, [(key, 1) for key in range(399_000, 400_000)])
+
+
+def test_a_load_of_new_events_is_counted_with_one_shuffle_of_them(spark, warehouse, settings, monkeypatch):
+    views = spark.range(40_000).selectExpr(
+        "string(id) AS event_id",
+        "string(id div 1000) AS click_id",
+        "TIMESTAMP_NTZ '2025-01-06' AS event_timestamp",
+        "if(id % 1000 = 0, '/confirmation', '/product_a') AS page_url_path",
+        "'mail' AS utm_source",
+        "'promo' AS utm_campaign",
+        "1L AS load_id",
+        "id AS row_seq",
+    )
+    stage, shuffled = Scratch.stage, []
+
+    def counting_stage(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        shuffled.append(shuffled_rows(rows))
+        return stage(scratch, rows)
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(Scratch, "stage", counting_stage)
+    incremental.apply_new_loads(warehouse, Clickstream(lambda feed: views))
+    assert 2 * 40_000 <= sum(shuffled) < 2.1 * 40_000
+    assert_rows(incremental.daily_campaign_purchases(warehouse).read(), [(date(2025, 1, 6), "mail", "promo", 39_960)])
+
+
 def test_spark_splits_the_hot_key_of_a_lookup_but_not_of_a_plain_join(skewed, settings, final_plan):
     settings(
         {
