Work out waiting loads together in incremental_campaign_refresh

Symptom: Catching up on eight loads read 31.5M rows for 2.2M rows of input, and every further load added another scan of the feeds and of both stored tables.
Evidence: The event log at ten times sf0.1 shows the same 12 queries for each load; one scans the browser and location feeds whole (1.9M rows) to keep an eighth of them.
Fix: Compute the changes of all waiting loads in one pass, each marked with the load it takes effect in, and look up stored events and tallies once. The mart, tallies and events are still written and recorded load by load, and only dates that move are rewritten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 611 s, shuffle 4.38 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 11.81 -> 3.71 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 171 -> 201 MB; at 6 GB of input CPU 3496 -> 2229 s, shuffle 26.86 -> 23.23 GB, spill 0.00 -> 0.00 GB, read 70.79 -> 22.55 GB, longest task 4 -> 12 s, peak JVM execution memory of a task 260 -> 403 MB; with hot keys, at 1 GB of input CPU 1349 -> 626 s, shuffle 4.27 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 3.54 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 172 -> 201 MB.

@@ -2,12 +2,18 @@
 
 The job keeps what it has counted in two tables of its own: each event's latest halves, and each click's tallies.
 From history it reads only the rows of new loads, so compacting history at any time does not disturb it.
+
+What the waiting loads change is worked out for all of them together, as rows with the `load_id` in which they take
+effect. Rows that were counted before have no `load_id`, and so come first in its order.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.feeds import ARRIVAL, BROWSER, DEVICE, LOCATION
+from clickmart.functions.numbers import is_among
 from clickmart.functions.pages import is_confirmation, is_product
 from clickmart.operators.joins import lookup
 from clickmart.operators.sieve import sieve
@@ -45,27 +51,40 @@ def apply_new_loads(warehouse: Warehouse, shop: Clickstream | None = None) -> li
     applied = last_applied_load(warehouse)
     unapplied = shop if applied is None else shop.where(F.col("load_id") > applied)
     pending = unapplied.load_ids(BROWSER, LOCATION, DEVICE)
-    for load_id in pending:
-        _apply(warehouse, shop.where(F.col("load_id") == load_id), load_tag(load_id))
+    if pending:
+        _apply(warehouse, shop.where(is_among("load_id", pending)), pending)
     return pending
 
 
-def _apply(warehouse: Warehouse, load: Clickstream, tag: str) -> None:
+def _apply(warehouse: Warehouse, loads: Clickstream, load_ids: list[int]) -> None:
     """A table is written before those that its changes come from, so a rerun after a stop finds the same inputs."""
     mart, tallies, events = daily_campaign_purchases(warehouse), _click_tallies(warehouse), _counted_events(warehouse)
+    is_backlog = len(load_ids) > 1
     with Scratch(warehouse.spark) as scratch:
-        delivered = scratch.stage(_latest_halves(_halves(load)))
+        stage_by_load = partial(scratch.stage_partitioned, column="load_id") if is_backlog else scratch.stage
+        delivered = stage_by_load(_latest_halves(_halves(loads), "load_id"))
         counted = scratch.stage(events.matching(delivered))
-        recounted = _tallies(_merged_halves(counted, delivered), 1).unionByName(_tallies(counted, -1))
-        devices = load.history(DEVICE).selectExpr("click_id", "'device' AS kind", "1 AS row_cnt")
-        changes = scratch.stage(_SUM_TALLIES(recounted.unionByName(devices, allowMissingColumns=True)))
-        moves = scratch.stage(_purchase_moves(scratch.stage(tallies.matching(changes)), changes))
+        recurring = scratch.stage(_recurring_events(counted, delivered)) if is_backlog else counted
+        recounted = _tallies(_merged_halves(counted, delivered, recurring))
+        devices = loads.history(DEVICE).selectExpr("load_id", "click_id", "'device' AS kind", "1 AS row_cnt")
+        changes = stage_by_load(_SUM_TALLIES(recounted.unionByName(devices, allowMissingColumns=True)))
+
+        # A stop can leave a load in the mart and the tallies, but not yet in the events.
+        untallied = [load_id for load_id in load_ids if not tallies.table.holds(load_tag(load_id))]
+        due = changes.where(is_among("load_id", untallied))
+        moves = stage_by_load(_purchase_moves(scratch.stage(tallies.matching(due)), due))
+        moved_dates = dict(moves.groupBy("load_id").agg(F.collect_set("event_date")).collect())
+
+        for load_id in load_ids:
+            tag, dates = load_tag(load_id), moved_dates.get(load_id, [])
+            updated = _SUM_PURCHASES(mart.read(dates).unionByName(_of_load(moves, load_id)))
+            mart.replace_partitions(updated.hint("rebalance", "event_date"), dates, tag)
+            tallies.apply(_of_load(changes, load_id), tag)
+            events.apply(_of_load(delivered, load_id), tag)
 
-        dates = moves.agg(F.collect_set("event_date")).first()[0]
-        updated = _SUM_PURCHASES(mart.read(dates).unionByName(moves))
-        mart.replace_partitions(updated.hint("rebalance", "event_date"), dates, tag)
-        tallies.apply(changes, tag)
-        events.apply(delivered, tag)
+
+def _of_load(rows: DataFrame, load_id: int) -> DataFrame:
+    return rows.where(F.col("load_id") == load_id).drop("load_id")
 
 
 def _counted_events(warehouse: Warehouse) -> KeyedTable:
@@ -82,37 +101,65 @@ def _click_tallies(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "derived/campaign_tallies", schema, "click_id", _SUM_TALLIES)
 
 
-def _halves(load: Clickstream) -> DataFrame:
+def _halves(loads: Clickstream) -> DataFrame:
     kind = F.when(is_product(), "product").when(is_confirmation(), "confirmation").alias("kind")
     browser = F.struct(*ARRIVAL, "click_id", F.to_date("event_timestamp").alias("event_date")).alias("browser")
     location = F.struct(*ARRIVAL, kind, "utm_source", "utm_campaign").alias("location")
-    pages = load.history(LOCATION).select("event_id", location)
-    return load.history(BROWSER).select("event_id", browser).unionByName(pages, allowMissingColumns=True)
+    pages = loads.history(LOCATION).select("load_id", "event_id", location)
+    return loads.history(BROWSER).select("load_id", "event_id", browser).unionByName(pages, allowMissingColumns=True)
+
 
+def _latest_halves(halves: DataFrame, *by: str) -> DataFrame:
+    return halves.groupBy(*by, "event_id").agg(F.max("browser").alias("browser"), F.max("location").alias("location"))
 
-def _latest_halves(halves: DataFrame) -> DataFrame:
-    return halves.groupBy("event_id").agg(F.max("browser").alias("browser"), F.max("location").alias("location"))
 
+def _recurring_events(counted: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered events that were counted before, or that come in several loads."""
+    event_ids = counted.select("event_id").unionByName(delivered.select("event_id"))
+    return event_ids.groupBy("event_id").count().where("count > 1").select("event_id")
 
-def _merged_halves(counted: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The latest halves of both, each of which has one row per event. Events that are surely new skip the shuffle."""
-    again, new = sieve(delivered, counted, "event_id", counted.count())
-    return _latest_halves(counted.unionByName(again)).unionByName(new)
 
+def _merged_halves(counted: DataFrame, delivered: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Each event's latest halves as counted and after each of its loads, with the load that they are `replaced_in`.
 
-def _tallies(events: DataFrame, sign: int) -> DataFrame:
-    views = events.select("browser.*", "location.*").drop(*ARRIVAL).dropna()
+    An event has at most one row per load. Those that are surely not `recurring` skip the shuffle.
+    """
+    again, new = sieve(delivered, recurring, "event_id", recurring.count())
+    so_far = Window.partitionBy("event_id").orderBy("load_id")
+    versions = counted.unionByName(again, allowMissingColumns=True).select(
+        "load_id",
+        "event_id",
+        F.max("browser").over(so_far).alias("browser"),
+        F.max("location").over(so_far).alias("location"),
+        F.lead("load_id").over(so_far).alias("replaced_in"),
+    )
+    return versions.unionByName(new, allowMissingColumns=True)
+
+
+def _tallies(versions: DataFrame) -> DataFrame:
+    """A view counts 1 in the load that brings it, and -1 in the load that replaces it."""
+    view = ("browser.click_id", "browser.event_date", "location.kind", "location.utm_source", "location.utm_campaign")
+    signed = versions.selectExpr(*view, "stack(2, load_id, 1, replaced_in, -1) AS (load_id, row_cnt)").dropna()
     group = [F.when(F.col("kind") == "product", F.col(name)).alias(name) for name in _GROUP]
-    return views.select("click_id", "kind", *group, F.lit(sign).alias("row_cnt"))
+    return signed.select("load_id", "click_id", "kind", *group, "row_cnt")
 
 
 def _purchase_moves(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """The purchases of the changed clicks as they stand now, less those that they had."""
-    both = before.withColumn("old_cnt", F.col("row_cnt")).unionByName(changes.withColumn("old_cnt", F.lit(0)))
+    """Per load, the purchases of the changed clicks as they stand after it, less those that they had.
 
-    def weight(count: str) -> str:
-        return f"sum(if(kind = 'confirmation', {count}, 0)) * int(any(kind = 'device' AND {count} > 0))"
-
-    weights = both.groupBy("click_id").agg(F.expr(f"{weight('old_cnt')} AS old"), F.expr(f"{weight('row_cnt')} AS new"))
-    products = lookup(both.where("kind = 'product'"), weights, "click_id")
-    return _SUM_PURCHASES(products.selectExpr(*_GROUP, "row_cnt * new - old_cnt * old AS user_buy_cnt"))
+    A click's weight is its number of confirmations, once it has a device row. Purchases are product views times
+    weight, so each change of the views meets each step of the weight, and takes effect with the later of the two.
+    """
+    both, kind = before.unionByName(changes, allowMissingColumns=True), F.col("kind")
+    so_far = Window.partitionBy("click_id").orderBy("load_id")
+    confirm_cnt = F.sum(F.when(kind == "confirmation", F.col("row_cnt")).otherwise(0)).over(so_far)
+    steps = (
+        both.where(kind != "product")  # at most two rows per click and load
+        .withColumn("weight", F.when(F.bool_or(kind == "device").over(so_far), confirm_cnt).otherwise(0))
+        .withColumn("step", F.col("weight") - F.lag("weight", 1, 0).over(so_far))
+        .where("step != 0")
+        .selectExpr("click_id", "load_id AS step_load_id", "step")
+    )
+    products = lookup(both.where(kind == "product"), steps, "click_id")
+    moves = products.selectExpr("greatest(load_id, step_load_id) AS load_id", *_GROUP, "row_cnt * step AS user_buy_cnt")
+    return _SUM_PURCHASES(moves.where("load_id IS NOT NULL"))

@@ -75,6 +75,12 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def stage_partitioned(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like `stage`, as one folder per value of `column`, so that a filter on it reads only the rows it keeps."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(column).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def stage_bucketed(self, rows: DataFrame, key: str, bucket_cnt: int) -> DataFrame:
         """Like `stage`, as one sorted file per bucket. Spark knows of buckets only through a catalog entry."""
         name = f"clickmart_scratch_{uuid.uuid4().hex}"

@@ -13,10 +13,12 @@ from clickmart.plans import queries as reports
 from clickmart.plans.clickstream import Clickstream
 from clickmart.plans.marts import MARTS, count_purchases
 from clickmart.sources.inputs import folder_feeds
-from clickmart.sources.warehouse import Load
+from clickmart.sources.tables import StoredTable
+from clickmart.sources.warehouse import Load, tagged_load
 from tests.compare import assert_matches_sql, assert_rows, select
 from tests.exports import json_lines, write_bucket, zipped
-from tests.shops import at, golden_shop, uid
+from tests.reads import CountedFeeds
+from tests.shops import Shop, at, golden_shop, uid
 from tests.stops import stopped_at
 
 
@@ -78,6 +80,41 @@ def test_the_daily_mart_stays_right_when_every_load_is_compacted_first(spark, me
             report(spark, warehouse.root)
 
 
+def test_a_backlog_is_read_together_and_published_load_by_load(spark, messy_dir, warehouse, monkeypatch):
+    shop, group = Clickstream.from_folder(spark, messy_dir), ("event_date", "utm_source", "utm_campaign")
+    replace_partitions, published = StoredTable.replace_partitions, {}
+
+    def publish(mart: StoredTable, rows, dates, tag: str) -> None:
+        replace_partitions(mart, rows, dates, tag)
+        published[tagged_load(tag)] = set(dates), mart.read().collect()
+
+    monkeypatch.setattr(StoredTable, "replace_partitions", publish)
+    feeds = CountedFeeds(spark, messy_dir)
+    assert incremental.apply_new_loads(warehouse, shop.where(F.col("load_id") == 2)) == [2]
+    assert incremental.apply_new_loads(warehouse, Clickstream(feeds)) == [3, 5, 10]
+    assert list(published) == [2, 3, 5, 10]
+
+    before = []
+    for load_id, (rewritten, after) in published.items():
+        purchases = shop.where(F.col("load_id") <= load_id).purchases(*group, joined=[DEVICE])
+        assert_rows(after, count_purchases(purchases, *group))
+        assert rewritten == {row.event_date for row in set(before) ^ set(after)}
+        before = after
+    assert [feeds.passes(feed) for feed in FEEDS] == [2, 2, 2, 0]  # one for the load numbers, one for the rows
+
+
+def test_a_backlog_counts_null_keys_copies_and_loads_without_views(opened, warehouse):
+    shop = Shop()
+    shop.add(BROWSER, 1)
+    shop.add(LOCATION, 2, page_url_path="/product_a")
+    shop.add(LOCATION, 2, event_id=uid(1), page_url_path="/confirmation")
+    shop.tables[BROWSER.name].append(shop.add(BROWSER, 2, event_id=uid(1)))
+    shop.add(DEVICE, 3)
+    shop.add(BROWSER, 4, event_id=uid(1))
+    assert incremental.apply_new_loads(warehouse, opened(shop)) == [1, 2, 3, 4]
+    assert_rows(incremental.daily_campaign_purchases(warehouse).read(), [(date(1970, 1, 1), "", "", 1)])
+
+
 def test_each_different_import_is_stored_once(spark, golden_dir, messy_dir, warehouse):
     golden, messy = folder_feeds(spark, golden_dir), folder_feeds(spark, messy_dir)
     for delivered in (golden, messy, golden):
