Read each feed once for all loads in append_history

Symptom: Appending eight loads read 21.3M rows to store 2.4M, and every further load added another scan of all four feeds.
Evidence: The event log at ten times sf0.1 shows 32 writes that each scan a whole feed for one load_id; where files mix loads, Parquet can skip next to nothing.
Fix: append_history takes further loads, writes those that a table lacks in one pass as a folder per load, and appends the folders in order. Each load is still a tagged write of its own, so a retry stores it once. A single load is written directly, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 626 -> 506 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 1.69 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2040 -> 1489 s, shuffle 5.03 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 44.21 -> 9.96 GB, longest task 8 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 646 -> 467 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 1.67 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,17 +1,20 @@
 """The history tables: every snapshot is appended whole, and readers take each key's last row."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.feeds import ARRIVAL, FEEDS, FEED_NAMES, Feed
+from clickmart.functions.numbers import is_among
 from clickmart.functions.times import insert_time
 from clickmart.plans.marts import MARTS, Mart
 from clickmart.plans.quality import keyed_rows
-from clickmart.session import concurrently
+from clickmart.session import concurrently, unsorted_writes
 from clickmart.sources.inputs import FeedReader
+from clickmart.sources.tables import Part, SplitTable
 from clickmart.sources.warehouse import Load, Warehouse
 
 
@@ -36,17 +39,30 @@ def init_history(warehouse: Warehouse, snapshot: FeedReader, load: Load) -> None
     append_history(warehouse, warehouse.read_raw, load)
 
 
-def append_history(warehouse: Warehouse, snapshot: FeedReader, load: Load) -> None:
+def append_history(warehouse: Warehouse, snapshot: FeedReader, load: Load, *later: Load) -> None:
     """Append the rows of `load` to the four history tables, stamped with its time. A load is stored only once.
 
+    `later` loads follow in turn, each once the one before is in all four tables. A feed is read once for all of them.
     Nothing is shuffled, and the existing history is not read.
     """
+    loads = (load, *later)
+    tables = {feed: SplitTable(warehouse.history(feed)) for feed in FEEDS}
+    stamp = F.coalesce(*[F.when(F.col("load_id") == each.load_id, insert_time(each.loaded_at)) for each in loads])
 
-    def append(feed: Feed) -> None:
-        rows = _rows_of(snapshot(feed), load).withColumn("insert_time", insert_time(load.loaded_at))
-        warehouse.history(feed).append(rows, load.tag)
+    def split(feed: Feed) -> dict[Load, DataFrame | Part]:
+        due = [each for each in loads if not tables[feed].holds(each.tag)]
+        rows = _rows_of(snapshot(feed), *due).withColumn("insert_time", stamp)
+        found = tables[feed].split(rows, "load_id", [each.load_id for each in due])
+        return {each: found.get(each.load_id, rows.limit(0)) for each in loads}
 
-    concurrently(warehouse.spark, append, FEEDS)
+    with unsorted_writes(warehouse.spark):
+        parts = dict(zip(FEEDS, concurrently(warehouse.spark, split, FEEDS)))
+
+    def append(each: Load, feed: Feed) -> None:
+        tables[feed].append(parts[feed][each], each.tag)
+
+    for each in loads:
+        concurrently(warehouse.spark, partial(append, each), FEEDS)
 
 
 def import_history(warehouse: Warehouse, delivered: FeedReader) -> None:
@@ -140,5 +156,5 @@ def _stored_rows(warehouse: Warehouse) -> DataFrame:
     return keyed_rows(lambda feed: feed.normalize(warehouse.history(feed).read()), "load_id", "insert_time")
 
 
-def _rows_of(rows: DataFrame, load: Load) -> DataFrame:
-    return rows.where(F.col("load_id") == load.load_id)
+def _rows_of(rows: DataFrame, *loads: Load) -> DataFrame:
+    return rows.where(is_among("load_id", [load.load_id for load in loads]))

@@ -28,8 +28,8 @@ def append_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Append each listed load to history in turn, and show how the tables grew."""
     warehouse = Warehouse(spark, warehouse_dir)
     loads = listed_loads(spark, data_dir)
-    for load in loads:
-        history.append_history(warehouse, folder_feeds(spark, data_dir), load)
+    if loads:
+        history.append_history(warehouse, folder_feeds(spark, data_dir), *loads)
     return history.history_growth(warehouse, loads)
 
 

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,11 @@ def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task that writes a few partitions keeps a file open for each instead of sorting its rows."""
+    return unless_set(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process, without a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

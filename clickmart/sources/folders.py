@@ -43,6 +43,10 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._locate(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        if self.has(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.path}.")
+
     def make_marker(self, name: str) -> None:
         """Create an empty file. That is atomic on object stores too, where renaming a folder is not."""
         self._files.create(self._locate(name), False).close()

@@ -182,5 +182,37 @@ class StoredTable:
         return self._folder.has(f"{write.name}/{_MARKER}")
 
 
+class Part(NamedTuple):
+    """Rows that are written already, but lie out of sight in the subfolder `name` of their table."""
+
+    name: str
+
+
+class SplitTable(StoredTable):
+    """An unpartitioned table for which one pass writes the files of several appends. `append` takes a `Part` too."""
+
+    def __init__(self, table: StoredTable):
+        super().__init__(table.spark, table.path, table.schema.toDDL())
+
+    def split(self, rows: DataFrame, column: str, values: Collection[int]) -> dict[int, DataFrame | Part]:
+        """Split `rows` by `column`, which holds nothing but `values`. A value without rows may be left out.
+
+        The parts lie in a write that is never completed, so those that a stop leaves behind become superseded files.
+        """
+        if len(values) < 2:
+            return dict.fromkeys(values, rows)
+        partitioned = StoredTable(self.spark, self.path, self.schema.toDDL(), partition_by=column)
+        name = partitioned._write_files(rows, "append", "parts")
+        folders, written = {value: _partition_folder(value) for value in values}, self._folder.names(name)
+        return {value: Part(f"{name}/{folder}") for value, folder in folders.items() if folder in written}
+
+    def _write_files(self, rows: DataFrame | Part, mode: str, tag: str = "") -> str:
+        if not isinstance(rows, Part):
+            return super()._write_files(rows, mode, tag)
+        name = f"{self._writes()[-1].number + 1:08d}-{mode}-{tag}"
+        self._folder.move(rows.name, name)
+        return name
+
+
 def _partition_folder(value) -> str:
     return f"{_PARTITION}={value}"

@@ -53,6 +53,22 @@ def test_a_job_resumes_after_a_stop_and_can_be_repeated(spark, messy_dir, wareho
         assert_matches_sql(job(spark, messy_dir, warehouse.root), name, messy_dir)
 
 
+def test_several_loads_are_appended_from_one_pass_as_they_are_one_by_one(spark, messy_dir, warehouse):
+    # Load 5 is left out, load 3 is given twice and load 11 has no rows. The rows have null keys and copies.
+    loads = [Load(load_id, at(f"{day} 08:00:00.9")) for day, load_id in enumerate((2, 3, 3, 10, 11), 20)]
+    stamps = {2: at("20 08:00"), 3: at("21 08:00"), 10: at("23 08:00"), 11: at("24 08:00")}
+    feeds = CountedFeeds(spark, messy_dir)
+    for _ in range(2):
+        history.append_history(warehouse, feeds, *loads)
+
+    for feed in FEEDS:
+        table, delivered = warehouse.history(feed), folder_feeds(spark, messy_dir)(feed).collect()
+        assert feeds.passes(feed) == 1
+        assert [tagged_load(write.tag) for write in table.live_writes()] == list(stamps)
+        for (load_id, stamp), folder in zip(stamps.items(), table.live_folders()):
+            assert_rows(spark.read.parquet(folder), [(*row, stamp) for row in delivered if row.load_id == load_id])
+
+
 def test_compaction_keeps_whole_current_rows_and_survives_a_stop(spark, messy_dir, warehouse):
     shop = Clickstream.from_folder(spark, messy_dir)
     history.import_history(warehouse, shop.delivered)
