@@ -11,7 +11,7 @@ from clickmart.ingest.loads import register_load
 from clickmart.ingest.parsing import check_lines
 from clickmart.operators.joins import lookup
 from clickmart.operators.sequences import with_sum_before
-from clickmart.session import concurrently
+from clickmart.session import concurrently, unsorted_writes
 from clickmart.sources.archives import LINE, MEMBER, is_heading, unpack_bucket
 from clickmart.sources.bucket import Bucket
 from clickmart.sources.folders import Scratch
@@ -28,9 +28,14 @@ class RejectedMembersError(Exception):
 
 
 def stage_entries(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """Unpack and parse each archive once, and keep the result as columns for the report and the four tables."""
-    checked = check_lines(entries)
-    return scratch.stage(checked.withColumn("digest", F.xxhash64(*LINE, "line")).drop("line", "member_name"))
+    """Unpack and parse each archive once, and keep the result as columns for the report and the four tables.
+
+    It is partitioned by `known_feed`, which is null for archives of any other name, so each table reads only its own.
+    """
+    checked = check_lines(entries).withColumn("digest", F.xxhash64(*LINE, "line")).drop("line", "member_name")
+    known_feed = F.when(F.col("feed").isin(*FEED_NAMES), F.col("feed"))
+    with unsorted_writes(entries.sparkSession):
+        return scratch.stage_partitioned(checked.withColumn("known_feed", known_feed), "known_feed")
 
 
 def member_report(checked: DataFrame) -> DataFrame:
@@ -63,9 +68,9 @@ def member_report(checked: DataFrame) -> DataFrame:
 
 def loaded_rows(checked: DataFrame, members: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows of the loaded members of `feed`, defaults filled, each with the columns of its member."""
-    is_own = F.col("feed") == feed.name
-    rows = feed.normalize(checked.where(is_own & ~is_heading()).select(*LINE, *feed.columns))
-    return lookup(rows, members.where(is_own & (F.col("status") == LOADED)), MEMBER)
+    lines = checked.where((F.col("known_feed") == feed.name) & ~is_heading())
+    loaded = members.where((F.col("feed") == feed.name) & (F.col("status") == LOADED))
+    return lookup(feed.normalize(lines.select(*LINE, *feed.columns)), loaded, MEMBER)
 
 
 def load_raw_snapshot(

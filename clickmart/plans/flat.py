@@ -10,6 +10,7 @@ from clickmart.functions.numbers import sums
 from clickmart.functions.pages import FUNNEL_COLUMNS, funnel_counts, is_confirmation, is_product
 from clickmart.operators.joins import salted_lookup
 from clickmart.plans.clickstream import Clickstream
+from clickmart.session import unsorted_writes
 from clickmart.sources.folders import Scratch
 
 # The columns that at least one mart uses.
@@ -38,23 +39,28 @@ class FlatClickstream(Clickstream):
     """A clickstream for computing all marts in one run.
 
     Deduplication and joins happen once, and one pass over the joined views sums them to the `_GRAINS`, which are
-    kept in `scratch`. Each mart is then a single aggregation over one of these.
+    kept in `scratch`. Each mart is then a single aggregation over one of these, and reads only its files.
     """
 
     def __init__(self, shop: Clickstream, scratch: Scratch):
         super().__init__(shop.delivered)
-        views = scratch.stage(shop.views.select("click_id", F.hash("event_id").alias("salt"), *_MART_VIEW_COLUMNS))
-        clicks = views.where(is_confirmation()).groupBy("click_id").agg(F.count("*").alias("confirm_cnt"))
+        views = shop.views.select("click_id", F.hash("event_id").alias("salt"), *_MART_VIEW_COLUMNS)
+        with unsorted_writes(scratch.spark):
+            views = scratch.stage_partitioned(views.withColumn("confirms", is_confirmation()), "confirms")
+        clicks = views.where("confirms").groupBy("click_id").agg(F.count("*").alias("confirm_cnt"))
         for feed, columns in _MART_CLICK_COLUMNS.items():
             clicks = clicks.join(shop.current(feed).select("click_id", *columns), "click_id", "full")
         keys = {grain: F.struct(*columns) for grain, columns in _GRAINS.items()}
         keys["purchase"] = F.when(is_product() & (F.col("confirm_cnt") > 0), keys["purchase"])
-        self._totals = scratch.stage(
+        totals = (
             salted_lookup(views, clicks, "click_id", ["salt"], "left")
             .withColumns(keys)
             .groupingSets([[grain] for grain in _GRAINS], *_GRAINS)
             .agg(F.count("*").alias("view_cnt"), F.sum("confirm_cnt").alias("purchase_cnt"), *funnel_counts())
+            .withColumn("grain", F.coalesce(*[F.when(F.col(grain).isNotNull(), grain) for grain in _GRAINS]))
         )
+        with unsorted_writes(scratch.spark):
+            self._totals = scratch.stage_partitioned(totals, "grain")
 
     def funnel(self, *by: str) -> DataFrame:
         return self._totals_by("traffic").groupBy(*by).agg(*sums(*FUNNEL_COLUMNS))
@@ -67,6 +73,6 @@ class FlatClickstream(Clickstream):
 
     def _totals_by(self, grain: str, feeds: Sequence[Feed] = ()) -> DataFrame:
         """The totals of clicks with a row in each of `feeds`. Defaults are filled, so only a missing row is null."""
-        rows = self._totals.where(F.col(grain).isNotNull())
+        rows = self._totals.where(F.col("grain") == grain)
         totals = rows.select(f"{grain}.*", "view_cnt", "purchase_cnt", *FUNNEL_COLUMNS)
         return totals.dropna(subset=[_MART_CLICK_COLUMNS[feed][0] for feed in feeds])

@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.feeds import FEEDS, GEO
+from clickmart.ingest.snapshot import loaded_rows, member_report, stage_entries
 from clickmart.jobs import incremental
 from clickmart.operators.joins import lookup, salted_lookup
 from clickmart.operators.sequences import with_running
 from clickmart.plans import marts, sketches
 from clickmart.plans.bucketed import BucketedClickstream
 from clickmart.plans.clickstream import Clickstream
+from clickmart.plans.flat import FlatClickstream
+from clickmart.sources.archives import unpack_objects
 from clickmart.sources.folders import Scratch
+from clickmart.sources.inputs import read_input
 from clickmart.sources.live import KeyedTable, summed
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -98,6 +103,27 @@ def test_a_bucketed_clickstream_joins_views_without_a_shuffle(spark, messy_dir,
     assert spark.catalog.listTables() == []
 
 
+def test_a_refreshed_mart_reads_only_the_totals_of_its_own_grain(spark, empty_dir, messy_dir, final_plan):
+    with Scratch(spark) as scratch:
+        empty, messy = (FlatClickstream(Clickstream.from_folder(spark, at), scratch) for at in (empty_dir, messy_dir))
+        assert re.search(r"PartitionFilters: \[[^]]*= purchase", final_plan(messy.purchases()))
+        for mart in (marts.hourly_funnel, marts.user_share_by_source, marts.buyer_profile):
+            assert_matches_sql(mart(empty), mart.__name__, empty_dir)
+            assert_matches_sql(mart(messy), mart.__name__, messy_dir)
+
+
+def test_a_raw_table_reads_only_the_parsed_lines_of_its_own_feed(spark, messy_dir, final_plan):
+    with Scratch(spark) as scratch:
+        entries = unpack_objects(read_input(spark, messy_dir, "bucket_objects"))
+        checked = stage_entries(entries, scratch)
+        rows = loaded_rows(checked, scratch.stage(member_report(checked)), GEO)
+        assert re.search(r"PartitionFilters: \[[^]]*= geo_events", final_plan(rows))
+
+        entry_cnts = entries.groupBy("feed").count().collect()
+        assert len(entry_cnts) > len(FEEDS)
+        assert_rows(checked.groupBy("feed").count(), entry_cnts)
+
+
 def test_a_batch_that_wants_most_buckets_does_not_shuffle_the_stored_table(spark, warehouse, settings):
     keyed = KeyedTable(warehouse, "t", "id bigint, n bigint", "id", summed("n"))
     keyed.apply(spark.range(400_000).selectExpr("id", "1 AS n"), "large")
